@@ -1,18 +1,28 @@
 """The plain-SQL statements of the queries, in DuckDB's dialect, for checking their results.
 
-A file ``<name>.sql`` may build on other files, which it lists on a line ``-- needs: a, b``. The
-name ``follow_up_<name>`` stands for the same statement read from the follow-up delivery.
+A file ``<name>.sql`` builds on the statements it lists on a line ``-- needs: a, b``. It may narrow
+a source table for all of them with a line ``-- <table> where: <condition>``. Two prefixes rerun a
+statement on other input: ``follow_up_`` on the follow-up delivery alone, and ``merged_`` on the
+star schema after both deliveries.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from pathlib import Path
 
 from tallyhouse.sources.delivery import SOURCE_SCHEMAS
 
-_FOLLOW_UP = "follow_up_"
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
+_STAND_INS = {
+    "follow_up_": {f"{source}_raw": f"{source}_update" for source in SOURCE_SCHEMAS},
+    "merged_": {
+        **{f"dim_{name}": f"extend_dim_{name}" for name in ("election", "station", "candidate")},
+        **{f"fact_{source}": f"upsert_fact_{source}" for source in SOURCE_SCHEMAS},
+        "rank_candidates": "recounted_ranking",
+    },
+}
 
 
 def _needs(statement: str) -> list[str]:
@@ -20,27 +30,32 @@ def _needs(statement: str) -> list[str]:
 
 
 def _statement(name: str) -> str:
-    if not name.startswith(_FOLLOW_UP):
+    prefix = next((prefix for prefix in _STAND_INS if name.startswith(prefix)), None)
+    if prefix is None:
         return _FILES[name].read_text(encoding="utf-8")
-    statement = _statement(name.removeprefix(_FOLLOW_UP))
-    renamed = {need: _FOLLOW_UP + need for need in _needs(statement)}
-    renamed |= {f"{source}_raw": f"{source}_update" for source in SOURCE_SCHEMAS}
+    statement = _statement(name.removeprefix(prefix))
+    renamed = {need: prefix + need for need in _needs(statement)} | _STAND_INS[prefix]
     return re.sub(r"\w+", lambda word: renamed.get(word[0], word[0]), statement)
 
 
 def standalone(statement: str) -> str:
     """Put everything that a statement needs in front of it, so it reads only source tables."""
-    parts: dict[str, str] = {}
+    conditions = defaultdict(list)
+    for table, condition in re.findall(r"^-- (\w+) where:(.*)", statement, re.MULTILINE):
+        conditions[table].append(condition)
+    parts = {
+        table: f"SELECT * FROM {table} WHERE{' AND'.join(tests)}" for table, tests in conditions.items()
+    }
 
     def gather(text: str) -> None:
         for name in _needs(text):
             if name not in parts:
                 gather(needed := _statement(name))
-                parts[name] = f"{name} AS (\n{needed})"
+                parts[name] = needed
 
     gather(statement)
-    opening = "WITH " + ",\n".join(parts.values()) if parts else ""
-    return f"{opening}\nSELECT * FROM (\n{statement})"
+    named = ",\n".join(f"{name} AS MATERIALIZED (\n{part})" for name, part in parts.items())
+    return f"WITH {named}\nSELECT * FROM (\n{statement})" if parts else statement
 
 
 def definition(name: str) -> str:
