@@ -98,9 +98,9 @@ def _classify(draft: Draft, rows: DataFrame, settings: StudySettings) -> Figures
     training = TrainingSet.prepare(rows, available(rows, config.MODEL_FEATURES))
 
     def compare() -> None:
-        scores = classification.cross_validate(training, settings.models)
-        scores = _store(draft, "compare_models", scores)
-        _store(draft, "model_accuracy_boxes", classification.accuracy_boxes(scores))
+        comparison = classification.Comparison.run(training, settings.models)
+        _store(draft, "compare_models", comparison.scores)
+        _store(draft, "model_accuracy_boxes", comparison.boxes)
 
     def evaluate() -> None:
         holdout = Holdout.run(training, settings.forest)

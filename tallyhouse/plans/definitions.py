@@ -14,7 +14,7 @@ from pathlib import Path
 
 from tallyhouse.sources.delivery import SOURCE_SCHEMAS
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
+STATED = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 _STAND_INS = {
     "follow_up_": {f"{source}_raw": f"{source}_update" for source in SOURCE_SCHEMAS},
     "merged_": {
@@ -32,7 +32,7 @@ def _needs(statement: str) -> list[str]:
 def _statement(name: str) -> str:
     prefix = next((prefix for prefix in _STAND_INS if name.startswith(prefix)), None)
     if prefix is None:
-        return _FILES[name].read_text(encoding="utf-8")
+        return STATED[name].read_text(encoding="utf-8")
     statement = _statement(name.removeprefix(prefix))
     renamed = {need: prefix + need for need in _needs(statement)} | _STAND_INS[prefix]
     return re.sub(r"\w+", lambda word: renamed.get(word[0], word[0]), statement)
