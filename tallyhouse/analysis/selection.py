@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.config import SOCIO_COLUMNS, STUDY_YEARS, VOTE_COLUMNS
+from tallyhouse.config import ANALYSIS_COLUMNS, STUDY_YEARS
 from tallyhouse.operators.columns import available
 from tallyhouse.operators.constraints import null_counts
 from tallyhouse.operators.joins import lookup
@@ -41,4 +41,4 @@ def new_election_features(before: Release, after: Release) -> DataFrame:
 
 def coverage(features: DataFrame) -> DataFrame:
     """Per year and analysis column, the rows that lack it and the rows that lack none."""
-    return null_counts(features, available(features, SOCIO_COLUMNS + VOTE_COLUMNS), ["annee"])
+    return null_counts(features, available(features, ANALYSIS_COLUMNS), ["annee"])

@@ -63,6 +63,7 @@ VOTE_COLUMNS = (
     "winner_ratio_exprimes",
     "margin_ratio_exprimes",
 )
+ANALYSIS_COLUMNS = (*SOCIO_COLUMNS, *VOTE_COLUMNS)
 CLUSTER_FEATURES = (*SOCIO_COLUMNS, "taux_participation", "taux_abstention")
 MODEL_FEATURES = (
     "inscrits",

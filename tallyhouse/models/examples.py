@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 LABEL = "label_index"
 PREDICTION = "predicted_index"
 
-# A fit runs hundreds of jobs. Smaller tasks cost more to start than they save; larger ones
-# strain an executor's memory.
-FEWEST_TASK_ROWS = 20_000
-MOST_TASK_ROWS = 500_000
+# A fit runs hundreds of jobs, so tasks must be worth starting, yet fit an executor's memory.
+# Between these two sizes, the number of tasks and their rows grow at the same rate.
+SMALL_TASK_ROWS = 10_000
+LARGE_TASK_ROWS = 500_000
 
 
 def as_vector(columns: Iterable[Column | str]) -> Column:
@@ -33,8 +33,7 @@ def arranged(rows: DataFrame, keys: Sequence[str], row_count: int) -> Iterator[D
     MLlib draws its random numbers per partition and position, so a seed repeats a fit only on
     the same layout. A lost partition is also rebuilt exactly as it was.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, row_count // FEWEST_TASK_ROWS), math.ceil(row_count / MOST_TASK_ROWS))
+    tasks = math.ceil(max(1, math.sqrt(row_count / SMALL_TASK_ROWS), row_count / LARGE_TASK_ROWS))
     cached = rows.repartition(tasks, *keys).sortWithinPartitions(*keys).drop(*keys).persist()
     try:
         cached.count()

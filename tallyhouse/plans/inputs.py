@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analysis.selection import latest_star
 from tallyhouse.config import COUNTRY, Scope
+from tallyhouse.schemas import RESULT_KEY
 from tallyhouse.scratch import scratch_path
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.warehouse import marts
@@ -53,9 +54,19 @@ def recent_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.features(latest_star(feature_star(spark, data_dir)))
 
 
-def recent_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The final features of the most recent election years."""
-    return marts.final_features(latest_star(feature_star(spark, data_dir)))
+def _features(source: Star, columns: Sequence[str]) -> DataFrame:
+    outcome = [name for name in marts.OUTCOME_COLUMNS if name in columns]
+    return marts.final_features(source, outcome=outcome).select(*RESULT_KEY, *columns)
+
+
+def all_features(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """The keys and some columns of the feature table."""
+    return _features(feature_star(spark, data_dir), columns)
+
+
+def recent_features(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """The keys and some columns of the feature table in the most recent election years."""
+    return _features(latest_star(feature_star(spark, data_dir)), columns)
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:

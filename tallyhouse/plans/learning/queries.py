@@ -17,11 +17,12 @@ from tallyhouse.schemas import RESULT_KEY
 from tallyhouse.scratch import materialize
 from tallyhouse.session import side_by_side
 from tallyhouse.warehouse.load import quick_load
+from tallyhouse.warehouse.model import DIMENSIONS, FACT_CRIME, FACT_JOBSEEKERS
 
 
 def _training(spark: SparkSession, data_dir: str) -> TrainingSet:
-    features = inputs.recent_features(spark, data_dir)
-    return TrainingSet.prepare(materialize(features.select(*RESULT_KEY, TARGET, *MODEL_FEATURES)))
+    features = inputs.recent_features(spark, data_dir, [TARGET, *MODEL_FEATURES])
+    return TrainingSet.prepare(materialize(features))
 
 
 def _training_labels(spark: SparkSession, data_dir: str) -> TrainingSet:
@@ -30,13 +31,11 @@ def _training_labels(spark: SparkSession, data_dir: str) -> TrainingSet:
 
 
 def _points(spark: SparkSession, data_dir: str) -> Points:
-    # Without the winning label, the votes need not be read.
-    features = inputs.recent_features(spark, data_dir)
-    return Points.prepare(features.select(*RESULT_KEY, *CLUSTER_FEATURES))
+    return Points.prepare(inputs.recent_features(spark, data_dir, CLUSTER_FEATURES))
 
 
 def _labelled_points(spark: SparkSession, data_dir: str) -> Points:
-    return Points.prepare(inputs.recent_features(spark, data_dir))
+    return Points.prepare(inputs.recent_features(spark, data_dir, [TARGET, *CLUSTER_FEATURES]))
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +103,8 @@ def score_new_election(spark: SparkSession, data_dir: str) -> DataFrame:
         return training, training.fit(RandomForest())
 
     def new_features() -> DataFrame:
-        before = inputs.loaded(spark, data_dir)
+        # A new election has no turnout or votes in the first delivery, so those are not loaded.
+        before = inputs.loaded(spark, data_dir, [*DIMENSIONS, FACT_CRIME, FACT_JOBSEEKERS])
         after = quick_load(before.warehouse, inputs.follow_up(data_dir))
         return selection.new_election_features(before, after)
 

@@ -52,7 +52,7 @@ def mart_features_final(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows of the three most recent election years."""
-    return inputs.recent_features(spark, data_dir)
+    return marts.final_features(selection.latest_star(inputs.feature_star(spark, data_dir)))
 
 
 def rank_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,27 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.analysis import correlations
-from tallyhouse.config import CLUSTER_FEATURES, TARGET
+from tallyhouse.config import ANALYSIS_COLUMNS, CLUSTER_FEATURES, TARGET
 from tallyhouse.operators import quantiles, tabulation
 from tallyhouse.plans import inputs
-from tallyhouse.plans.marts.queries import mart_features_final, mart_turnout
+from tallyhouse.plans.marts.queries import mart_turnout
 
 OVERVIEW_PERCENTILES = (10, 25, 50, 75, 90)
 
 
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear correlation of each voting measure with each context measure."""
-    return correlations.pearson_matrix(inputs.recent_features(spark, data_dir))
+    return correlations.pearson_matrix(inputs.recent_features(spark, data_dir, ANALYSIS_COLUMNS))
 
 
 def spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rank correlation of the same pairs, which outliers cannot sway."""
-    return correlations.spearman_matrix(inputs.recent_features(spark, data_dir))
+    return correlations.spearman_matrix(inputs.recent_features(spark, data_dir, ANALYSIS_COLUMNS))
 
 
 def approx_spearman_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank correlations over all years, from quantiles in place of exact ranks."""
-    return correlations.spearman_matrix(mart_features_final(spark, data_dir), exact=False)
+    features = inputs.all_features(spark, data_dir, ANALYSIS_COLUMNS)
+    return correlations.spearman_matrix(features, exact=False)
 
 
 def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,12 +36,14 @@ def top_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlations_by_election(spark: SparkSession, data_dir: str) -> DataFrame:
     """The linear correlations within each election of any year."""
-    return correlations.pearson_by(mart_features_final(spark, data_dir), ["id_election"])
+    features = inputs.all_features(spark, data_dir, ANALYSIS_COLUMNS)
+    return correlations.pearson_by(features, ["id_election"])
 
 
 def linear_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of turnout against unemployment and against the burglary rate."""
-    return correlations.linear_trends(inputs.recent_features(spark, data_dir))
+    columns = sorted({name for trend in correlations.TRENDS for name in trend.columns})
+    return correlations.linear_trends(inputs.recent_features(spark, data_dir, columns))
 
 
 def trend_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +67,7 @@ def approx_turnout_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean context and turnout of the stations that each political label won."""
-    features = inputs.recent_features(spark, data_dir)
+    features = inputs.recent_features(spark, data_dir, [TARGET, *CLUSTER_FEATURES])
     return tabulation.group_profiles(features, TARGET, CLUSTER_FEATURES)
 
 

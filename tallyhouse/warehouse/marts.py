@@ -9,7 +9,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -146,24 +146,31 @@ def with_context(rows: DataFrame, context: DataFrame, lag: int = config.CONTEXT_
     return join_lagged(rows, context, ["code_commune"], "annee", lag)
 
 
-def features(star: Star) -> DataFrame:
+def features(star: Star, outcome: Sequence[str] = OUTCOME_COLUMNS) -> DataFrame:
     """Turnout and outcome per election and station.
 
     This equals ``with_outcome(turnout(star), winners(star))``, but joins the two facts while
-    they are still partitioned alike, before any dimension lookup moves them.
+    they are still partitioned alike, before any dimension lookup moves them. Asking for fewer
+    ``outcome`` columns spares the candidates, or the votes altogether.
     """
-    result = [*star.link(model.ELECTION), *star.link(model.STATION)]
-    rows = star.facts(model.FACT_TURNOUT).join(_station_leaders(star), result, "left")
-    rows = star.describe(rows, model.CANDIDATE, ["nuance"], prefix="winner_")
-    return _flatten(star, rows, *OUTCOME_COLUMNS)
+    rows = star.facts(model.FACT_TURNOUT)
+    if outcome:
+        rows = rows.join(_station_leaders(star), star.result_key, "left")
+    if "winner_nuance" in outcome:
+        rows = star.describe(rows, model.CANDIDATE, ["nuance"], prefix="winner_")
+    return _flatten(star, rows, *outcome)
 
 
-def features_with_crime(star: Star, lag: int = config.CONTEXT_LAG) -> DataFrame:
+def features_with_crime(
+    star: Star, lag: int = config.CONTEXT_LAG, outcome: Sequence[str] = OUTCOME_COLUMNS
+) -> DataFrame:
     """Turnout, outcome and earlier crime per election and station."""
-    return with_context(features(star), crime_by_year(star.years_before(lag)), lag)
+    return with_context(features(star, outcome), crime_by_year(star.years_before(lag)), lag)
 
 
-def final_features(star: Star, lag: int = config.CONTEXT_LAG) -> DataFrame:
+def final_features(
+    star: Star, lag: int = config.CONTEXT_LAG, outcome: Sequence[str] = OUTCOME_COLUMNS
+) -> DataFrame:
     """The feature table: turnout, outcome, and earlier crime and unemployment."""
     jobseekers = jobseekers_by_year(star.years_before(lag))
-    return with_context(features_with_crime(star, lag), jobseekers, lag)
+    return with_context(features_with_crime(star, lag, outcome), jobseekers, lag)

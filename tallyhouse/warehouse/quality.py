@@ -88,7 +88,7 @@ def unknown_keys(staging: Staging) -> DataFrame:
 
 def unbalanced_ballots(star: Star) -> DataFrame:
     """The station results whose counts do not add up. A rule with a null term is skipped."""
-    result = [*star.link(model.ELECTION), *star.link(model.STATION)]
+    result = star.result_key
     votes = merge_repeats(star.reports(model.FACT_VOTES), result, ["voix"], summed=["voix"])
     rows = star.facts(model.FACT_TURNOUT).join(votes, result, "left")
     rules = {

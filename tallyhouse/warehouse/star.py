@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.periods import election_parts
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import Groups
-from tallyhouse.schemas import RESULT_KEY
 from tallyhouse.warehouse.model import (
     CANDIDATE,
     DELIVERY,
@@ -47,6 +46,11 @@ class Star(ABC):
         """The same star, moved back to the years that give the context of its own."""
         return self if self.years is None else self.in_years([year - lag for year in self.years])
 
+    @property
+    def result_key(self) -> list[str]:
+        """The columns that identify an election and a station in the voting facts."""
+        return [*self.link(ELECTION), *self.link(STATION)]
+
     @property
     def candidate(self) -> str:
         """The column that identifies a candidate in the vote facts. Ties go to its lower value."""
@@ -107,7 +111,7 @@ class StoredStar(Star):
         return self.release.read(fact.name, self.years)
 
     def contests(self) -> Groups:
-        return Groups.of(self.facts(FACT_VOTES), [ELECTION.id_column, STATION.id_column])
+        return Groups.of(self.facts(FACT_VOTES), self.result_key)
 
     def with_natural_keys(self, fact: Fact) -> DataFrame:
         """A fact's rows with the natural keys in place of the surrogate ids."""
@@ -147,7 +151,7 @@ class DeliveryStar(Star):
 
     def contests(self) -> Groups:
         # Building the keys is most of the work, and is spread most evenly after the shuffle.
-        return Groups.of(self.reports(FACT_VOTES).drop("candidate_nk"), RESULT_KEY).transform(
+        return Groups.of(self.reports(FACT_VOTES).drop("candidate_nk"), self.result_key).transform(
             lambda rows: FACT_VOTES.merge(rows.withColumn("candidate_nk", candidate_key()))
         )
 
