@@ -123,6 +123,12 @@ def _show(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_log.read(warehouse) if args.table == "run_log" else warehouse.read(args.table)
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the data folders that only older releases refer to. Nothing is deleted."""
+    for folder in Warehouse(spark, args.warehouse).unused_folders(args.releases_kept):
+        print(folder)
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of source tables."""
     return catalog.queries()[args.name](spark, args.data_dir)
@@ -157,6 +163,7 @@ def build_parser() -> ArgumentParser:
     command(_audit).add_argument("paths", nargs="+")
     command(_init, "warehouse")
     _add_delivery_options(loading := command(_load, "warehouse"))
+    loading.add_argument("--strict", action="store_true", help="refuse it if any row is invalid")
     for sub in (loading, command(_resume, "warehouse"), command(_marts, "warehouse")):
         sub.add_argument("--lag", type=int, default=config.CONTEXT_LAG, help="age of the context")
     _add_delivery_options(command(_import, "warehouse"))
@@ -176,6 +183,7 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--interval", help='such as "1 minute"; without one, stop when done')
 
     command(_show, "warehouse", "table")
+    command(_unused, "warehouse").add_argument("--releases-kept", type=int, default=1)
     sub = command(_query)
     sub.add_argument("name", choices=sorted(catalog.queries()), metavar="name", help="%(choices)s")
     sub.add_argument("data_dir")

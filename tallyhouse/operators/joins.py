@@ -21,16 +21,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join on equal keys, in a shape that lets adaptive execution split a hot key.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and the next
-    operator does not rely on the join's partitioning. An aggregation by the same keys just
-    before or after the join breaks that. Matching on the keys' hash as well changes no result,
-    but gives the join a partitioning of its own.
+    operator does not rely on the join's partitioning. An aggregation, or a join of another kind,
+    on the same keys just before or after breaks that. Also matching on a hash of the keys
+    changes no result, but gives the join a partitioning of its own.
     """
+    if rows.select(*keys).dtypes != table.select(*keys).dtypes:
+        raise TypeError(f"The keys {list(keys)} must have the same types on both sides.")
     theirs = [f"_their_{key}" for key in keys]
     matches = [F.col(ours) == F.col(other) for ours, other in zip(keys, theirs)]
-    matches.append(F.hash(*keys) == F.hash(*theirs))
-    types = dict(rows.dtypes)
-    if any(types[key] != kind for key, kind in table.select(*keys).dtypes):
-        raise TypeError(f"The keys {list(keys)} must have the same types on both sides.")
+    matches.append(F.hash(F.lit(how), *keys) == F.hash(F.lit(how), *theirs))
     return rows.join(table.withColumnsRenamed(dict(zip(keys, theirs))), matches, how).drop(*theirs)
 
 

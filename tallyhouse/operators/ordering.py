@@ -28,7 +28,8 @@ def top_ranked(rows: DataFrame, ascending: Order, count: int, name: str) -> Data
     first = rows.orderBy(*ascending).limit(count)
     entry = F.struct(F.struct(*ascending).alias("order"), F.struct(*rows.columns).alias("row"))
     listed = first.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return listed.select(F.posexplode("entries")).select((F.col("pos") + 1).alias(name), "col.row.*")
+    rank = (F.col("pos") + 1).alias(name)
+    return listed.select(F.posexplode("entries")).select(rank, "col.row.*")
 
 
 def _sorted_slices(rows: DataFrame, order: Order) -> DataFrame:

@@ -18,7 +18,11 @@ STATED = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
 _STAND_INS = {
     "follow_up_": {f"{source}_raw": f"{source}_update" for source in SOURCE_SCHEMAS},
     "merged_": {
-        **{f"dim_{name}": f"extend_dim_{name}" for name in ("election", "station", "candidate")},
+        "dim_election": "extend_dim_election",
+        "dim_station": "extend_dim_station",
+        "dim_candidate": "extend_dim_candidate",
+        "dim_offence": "upsert_dim_offence",
+        "dim_segment": "extend_dim_segment",
         **{f"fact_{source}": f"upsert_fact_{source}" for source in SOURCE_SCHEMAS},
         "rank_candidates": "recounted_ranking",
     },
@@ -35,7 +39,7 @@ def _statement(name: str) -> str:
         return STATED[name].read_text(encoding="utf-8")
     statement = _statement(name.removeprefix(prefix))
     renamed = {need: prefix + need for need in _needs(statement)} | _STAND_INS[prefix]
-    return re.sub(r"\w+", lambda word: renamed.get(word[0], word[0]), statement)
+    return re.sub(r"'?\w+", lambda word: renamed.get(word[0], word[0]), statement)
 
 
 def standalone(statement: str) -> str:
@@ -44,7 +48,8 @@ def standalone(statement: str) -> str:
     for table, condition in re.findall(r"^-- (\w+) where:(.*)", statement, re.MULTILINE):
         conditions[table].append(condition)
     parts = {
-        table: f"SELECT * FROM {table} WHERE{' AND'.join(tests)}" for table, tests in conditions.items()
+        table: f"SELECT * FROM {table} WHERE{' AND'.join(tests)}"
+        for table, tests in conditions.items()
     }
 
     def gather(text: str) -> None:

@@ -76,7 +76,9 @@ def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.table_shapes(release, mart_tables.MARTS)
 
 
-def city_feature_table(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_CITY) -> DataFrame:
+def city_feature_table(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_CITY
+) -> DataFrame:
     """Load one city into a warehouse, build its marts, and give its stored feature table."""
     warehouse = inputs.empty_warehouse(spark)
     load.load(warehouse, inputs.first_delivery(data_dir), scope)

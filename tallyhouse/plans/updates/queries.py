@@ -71,7 +71,8 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changed_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station results to which the follow-up gave another winner."""
-    before, delivery = inputs.loaded(spark, data_dir, [model.FACT_VOTES]), inputs.follow_up(data_dir)
+    before = inputs.loaded(spark, data_dir, [model.FACT_VOTES])
+    delivery = inputs.follow_up(data_dir)
     after = load.quick_load(before.warehouse, delivery, [model.FACT_VOTES])
     return results.changed_winners(before, after, delivery.number)
 

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import files
 
+_short_lived: ContextVar[list[files.TemporaryFolder] | None] = ContextVar("scratch", default=None)
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -22,8 +26,26 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str = "rows") -> str:
     """Return an unused path inside a new folder that is removed when the application ends."""
-    folder = files.join(_shared_folder(spark), f"tallyhouse-{uuid.uuid4().hex}")
-    return files.join(files.make_temporary_folder(spark, folder), name)
+    folder = files.TemporaryFolder(spark, _shared_folder(spark))
+    if (folders := _short_lived.get()) is not None:
+        folders.append(folder)
+    return files.join(folder.path, name)
+
+
+@contextmanager
+def scratch_scope(keep: bool = False) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes inside the block, once it ends.
+
+    With ``keep`` they last as long as the application, even inside an outer scope.
+    """
+    folders: list[files.TemporaryFolder] = []
+    token = _short_lived.set(None if keep else folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:

@@ -101,7 +101,8 @@ def _probe_parquet(spark: SparkSession, path: str) -> tuple:
 def _probe_text(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
     """Probe all the listed text files of one folder in a single scan."""
     in_folder = set(files.list_names(spark, folder))
-    listed = small_table(spark, [(name, name in in_folder, None, None) for name in names], _FINDINGS)
+    unread = [(name, name in in_folder, None, None) for name in names]
+    listed = small_table(spark, unread, _FINDINGS)
     present = in_folder.intersection(names)
     if not present:
         return listed

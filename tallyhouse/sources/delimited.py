@@ -25,9 +25,14 @@ CSV_OPTIONS = {
 
 
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    # Without enforceSchema, a file whose columns are ordered differently fails the read
-    # instead of being matched by position.
-    return spark.read.options(**CSV_OPTIONS, multiLine=multiline, enforceSchema=False)
+    return spark.read.options(
+        **CSV_OPTIONS,
+        multiLine=multiline,
+        # A file whose columns come in another order fails instead of being matched by position.
+        enforceSchema=False,
+        # Any other marker than empty text keeps a quoted empty field apart from a missing one.
+        nullValue="\0",
+    )
 
 
 def read_by_header(

@@ -43,14 +43,20 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> str:
-    """Create a new folder that lasts until the application ends, and return its full path."""
-    system, location = _locate(spark, folder)
-    if system.exists(location):
-        raise FileExistsError(folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
+class TemporaryFolder:
+    """A new folder under a unique name, removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        name = f"tallyhouse-{uuid.uuid4().hex}"
+        self._system, self._location = _locate(spark, join(parent, name))
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+        self.path = self._system.makeQualified(self._location).toString()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -37,7 +37,9 @@ LIVE_TURNOUT = _live_table(
     fields(INT, *schemas.TURNOUT_COUNTS),
     fields(DOUBLE, *schemas.TURNOUT_RATIOS),
 )
-LIVE_VOTES = _live_table("live_votes", fields(TEXT, *FACT_VOTES.natural_key), fields(BIGINT, "voix"))
+LIVE_VOTES = _live_table(
+    "live_votes", fields(TEXT, *FACT_VOTES.natural_key), fields(BIGINT, "voix")
+)
 LIVE_WINNERS = _live_table(
     "live_winners",
     fields(TEXT, *RESULT_KEY),
@@ -108,10 +110,10 @@ def follow_jobseeker_files(
 
     Files that lack a required header are listed in ``skipped_jobseeker_files``.
     """
-    coverage, key = Coverage(raw_turnout), ["code_commune", "annee"]
+    coverage = Coverage(raw_turnout)
 
     def greatest(counts: DataFrame) -> DataFrame:
-        return merge_repeats(counts, key, list(config.AGE_BANDS))
+        return merge_repeats(counts, marts.CONTEXT_KEY, list(config.AGE_BANDS))
 
     def apply_batch(draft: Draft, arrivals: DataFrame) -> None:
         paths = [files.literal(unquote(path)) for (path,) in arrivals.collect()]
@@ -121,7 +123,7 @@ def follow_jobseeker_files(
         if arrived.skipped_count:
             draft.append(SKIPPED_FILES, arrived.skipped_files())
         staged = staging.JOBSEEKERS.stage(coverage.screen(staging.JOBSEEKERS, arrived.rows()))
-        absorb(draft, LIVE_JOBSEEKERS, marts.year_end_counts(staged), key, greatest)
+        absorb(draft, LIVE_JOBSEEKERS, marts.year_end_counts(staged), marts.CONTEXT_KEY, greatest)
 
     # The stream yields only the paths of a batch, at most ``files_per_batch`` of them.
     arrivals = pace.reader(warehouse.spark).load(inbox, "binaryFile", _BINARY_FILE_SCHEMA)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tallyhouse.operators.merging import absent_from
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, scratch_scope
 from tallyhouse.warehouse.store import Draft, Table, Warehouse, rows_per_year
 
 
@@ -33,7 +33,9 @@ class Pace:
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A file stream reader at this pace that skips no file for its age."""
-        return spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+        return spark.readStream.options(
+            maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d"
+        )
 
 
 def absorb(
@@ -78,7 +80,8 @@ def start(
         if number < applied:
             raise RuntimeError(f"{name} is ahead of its stream, whose checkpoint must be lost.")
         if number > applied:
-            apply_batch(draft, batch)
+            with scratch_scope():
+                apply_batch(draft, batch)
             draft.annotate(name, batch=number)
             draft.publish()
 

@@ -21,6 +21,7 @@ from tallyhouse.schemas import RESULT_KEY
 from tallyhouse.warehouse import model
 from tallyhouse.warehouse.star import Star
 
+CONTEXT_KEY = ["code_commune", "annee"]
 ROLES = ("winner", "runnerup")
 STATION_COLUMNS = (
     "id_brut_miom",
@@ -96,9 +97,9 @@ def winners(star: Star) -> DataFrame:
     )
 
 
-def _side_by_side(rows: DataFrame, by: str, cells: Mapping[str, tuple[str, str]]) -> DataFrame:
+def _pivot(rows: DataFrame, by: str, cells: Mapping[str, tuple[str, str]]) -> DataFrame:
     """Pivot per municipality and year; each cell names a value of ``by`` and a measure."""
-    return rows.groupBy("code_commune", "annee").agg(
+    return rows.groupBy(*CONTEXT_KEY).agg(
         *(
             F.max(F.when(F.col(by) == value, F.col(measure))).alias(name)
             for name, (value, measure) in cells.items()
@@ -114,7 +115,7 @@ def crime_by_year(star: Star, offences: Mapping[str, str] = config.OFFENCES) ->
         for prefix, offence in offences.items()
         for kind, measure in (("taux", "taux_pour_mille"), ("nombre", "nombre"))
     }
-    return _side_by_side(rows, "indicateur", cells)
+    return _pivot(rows, "indicateur", cells)
 
 
 def year_end_counts(counts: DataFrame, bands: Mapping[str, str] = config.AGE_BANDS) -> DataFrame:
@@ -125,7 +126,7 @@ def year_end_counts(counts: DataFrame, bands: Mapping[str, str] = config.AGE_BAN
         & (F.col("sexe") == config.BOTH_SEXES)
     )
     cells = {name: (band, "nb_demandeurs") for name, band in bands.items()}
-    return _side_by_side(year_end, "tranche_age", cells)
+    return _pivot(year_end, "tranche_age", cells)
 
 
 def jobseekers_by_year(star: Star, bands: Mapping[str, str] = config.AGE_BANDS) -> DataFrame:
@@ -161,16 +162,16 @@ def features(star: Star, outcome: Sequence[str] = OUTCOME_COLUMNS) -> DataFrame:
     return _flatten(star, rows, *outcome)
 
 
-def features_with_crime(
-    star: Star, lag: int = config.CONTEXT_LAG, outcome: Sequence[str] = OUTCOME_COLUMNS
-) -> DataFrame:
+def features_with_crime(star: Star, lag: int = config.CONTEXT_LAG) -> DataFrame:
     """Turnout, outcome and earlier crime per election and station."""
-    return with_context(features(star, outcome), crime_by_year(star.years_before(lag)), lag)
+    return with_context(features(star), crime_by_year(star.years_before(lag)), lag)
 
 
 def final_features(
     star: Star, lag: int = config.CONTEXT_LAG, outcome: Sequence[str] = OUTCOME_COLUMNS
 ) -> DataFrame:
     """The feature table: turnout, outcome, and earlier crime and unemployment."""
-    jobseekers = jobseekers_by_year(star.years_before(lag))
-    return with_context(features_with_crime(star, lag, outcome), jobseekers, lag)
+    earlier = star.years_before(lag)
+    # The two small tables are joined first, so that the feature rows are looked up only once.
+    context = crime_by_year(earlier).join(jobseekers_by_year(earlier), CONTEXT_KEY, "full")
+    return with_context(features(star, outcome), context, lag)

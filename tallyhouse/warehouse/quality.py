@@ -135,7 +135,11 @@ def election_sizes(staged_votes: DataFrame, sketch_bits: int = 14) -> DataFrame:
     An estimate is exact up to ``2 ** sketch_bits`` values, and beyond that within about
     ``2 ** -(sketch_bits / 2)`` of the truth. Neither row order nor repeats affect it.
     """
-    counted = {"station": "id_brut_miom", "municipality": "code_commune", "candidate": "candidate_nk"}
+    counted = {
+        "station": "id_brut_miom",
+        "municipality": "code_commune",
+        "candidate": "candidate_nk",
+    }
     estimates = (
         F.theta_sketch_estimate(F.theta_sketch_agg(column, sketch_bits)).alias(f"{name}_estimate")
         for name, column in counted.items()

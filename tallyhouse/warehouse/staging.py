@@ -23,6 +23,7 @@ from tallyhouse.functions.numbers import finite_or_null, lenient_count
 from tallyhouse.functions.periods import is_election_id, is_quarter, quarter_parts
 from tallyhouse.functions.text import empty_as_null, identity_key, pad_code
 from tallyhouse.operators.joins import KeySet
+from tallyhouse.scratch import scratch_scope
 from tallyhouse.sources.delivery import Delivery
 from tallyhouse.warehouse.store import Table
 
@@ -216,7 +217,7 @@ class Coverage:
 
     def known(self, column: str) -> KeySet:
         """The elections, stations or municipalities of the staged turnout, found only once."""
-        with self._locks[column]:
+        with self._locks[column], scratch_scope(keep=True):
             if column not in self._known:
                 self._known[column] = KeySet(self.turnout, column)
         return self._known[column]

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import posixpath
 import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
 from typing import Any
@@ -189,6 +189,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._last_seen = 0
 
     def path(self, *names: str) -> str:
         """A location under the root."""
@@ -204,8 +205,12 @@ class Warehouse:
 
     def latest(self) -> Release:
         """The last complete state of the tables."""
-        published = self._listings(self.path("_releases"))
-        return self.release(int(published[-1].removesuffix(".json")) if published else 0)
+        # After one listing it is enough to look ahead, which keeps a long stream's batches cheap.
+        if not self._last_seen and (published := self._listings(self.path("_releases"))):
+            self._last_seen = int(published[-1].removesuffix(".json"))
+        while files.exists(self.spark, self.release_path(self._last_seen + 1)):
+            self._last_seen += 1
+        return self.release(self._last_seen)
 
     def read(self, name: str) -> DataFrame:
         """Read a table as last published."""
@@ -228,6 +233,30 @@ class Warehouse:
             written |= self._versions(files.join(journal, entry))
         return Draft(base, journal, written)
 
+    def unused_folders(self, releases_kept: int = 1) -> list[str]:
+        """The data folders that neither the last releases nor an unfinished draft refer to.
+
+        Nothing here deletes stored data. A retention job may delete these while no job writes.
+        """
+        latest = self.latest()
+        first_kept = max(1, latest.number - releases_kept + 1)
+        states = [*map(self.release, range(first_kept, latest.number)), latest]
+        states += filter(None, [self.unfinished_draft()])
+        versions = [version for state in states for version in state.versions.values()]
+        used = {self.path(version.folder, part) for version in versions for part in version.parts}
+        partly_used = set(map(posixpath.dirname, used))
+
+        def unused_within(folder: str) -> Iterator[str]:
+            for name in files.list_names(self.spark, folder):
+                path = files.join(folder, name)
+                if path in partly_used:
+                    yield from unused_within(path)
+                elif name.startswith(("write=", "annee=")) and path not in used:
+                    yield path
+
+        tables = sorted({self.path(version.folder) for version in versions})
+        return [path for table in tables for path in unused_within(table)]
+
     def _drafts_after(self, base: Release) -> str:
         return self.path("_drafts", f"{base.number + 1:09d}")
 

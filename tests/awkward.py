@@ -23,10 +23,10 @@ ELECTIONS = (
 )
 BAD_ELECTIONS = (None, "", " 2022_legi_t1", "2031_legi_T1", "2022_legi_t1\n", "2022_a_1234567890")
 PLACES = ("69001", "69002", "1004", "01004", "2A004", "971011", "", None)
-NAMES = ("ROUX", "roux", "\tRoux ", "Émile", "Émile", "a|b", "\U0001f600", "￮", "", None)
+NAMES = ("ROUX", "roux", "\tRoux\xa0", "Éa", "E\u0301a", "a|b", "\U0001f600", "\uffee", "", None)
 LABELS = ("AZU", "azu", "AZU ", "BRU", "CEL", "", None)
 PERIODS = ("2019-T4", "2020-T4", " 2021-T4\t", "2021-T4", "2021-T7", "2021-Q4", "2021", "", None)
-COUNTS = ("12", " 7 ", "12.7", "-3.9", "1e3", ".5e2", "+4.", "12d", "1 234", "3e10", "NA", "", None)
+COUNTS = ("12", " 7\xa0", "12.7", "-3.9", ".5e2", "+4.", "12d", "1 234", "3e10", "NA", "", None)
 
 
 def _sources(rng: random.Random, elections: tuple, stations: list) -> dict[str, list[dict]]:

@@ -44,7 +44,7 @@ def configure(spark):
 
 @pytest.fixture
 def at_scale(configure):
-    """Plans small inputs like large ones: many partitions, and nothing small enough to broadcast."""
+    """Plans small inputs like large ones: many partitions and no broadcasts."""
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": False,

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from tallyhouse.analysis import results, selection
 from tallyhouse.operators.columns import SchemaMismatch
 from tallyhouse.session import small_table
-from tallyhouse.warehouse import direct_import, integrity, load, mart_tables, model, reports, run_log
+from tallyhouse.warehouse import (
+    direct_import,
+    integrity,
+    load,
+    mart_tables,
+    model,
+    reports,
+    run_log,
+)
 from tallyhouse.warehouse.staging import CRIME
 from tallyhouse.warehouse.star import StoredStar
 from tallyhouse.warehouse.store import Warehouse
@@ -69,9 +77,12 @@ def contents(release, tables=reports.STAR_TABLES) -> dict:
     return {table.name: rows_of(release.read(table.name)) for table in tables}
 
 
+def by_table(report) -> dict:
+    return {name: tuple(figures) for name, *figures in report.collect()}
+
+
 def test_first_load_fills_every_table(history):
-    totals = {name: (rows, total) for name, rows, total in rows_of(reports.table_totals(history["loaded"]))}
-    assert totals == {
+    assert by_table(reports.table_totals(history["loaded"])) == {
         "stage_turnout": (3, 270),
         "stage_votes": (4, 109),
         "stage_crime": (2, 7),
@@ -95,8 +106,7 @@ def test_votes_add_up_while_shares_do_not(history):
 
 
 def test_follow_up_is_counted_as_matched_or_inserted(history):
-    counts = {name: tuple(rest) for name, *rest in rows_of(reports.merge_counts(history["reloaded"]))}
-    assert counts == {
+    assert by_table(reports.merge_counts(history["reloaded"])) == {
         "dim_election": (2, 1, 1, 3),
         "dim_station": (1, 1, 1, 2),
         "dim_candidate": (2, 1, 1, 3),
@@ -135,7 +145,7 @@ def test_refresh_rebuilds_only_stale_years_and_equals_a_full_build(history):
     assert contents(refreshed, mart_tables.MARTS) == contents(rebuilt, mart_tables.MARTS)
 
 
-def test_a_revised_figure_reaches_the_next_years_features_without_any_vote(warehouse, first, tmp_path):
+def test_a_revised_figure_alone_reaches_the_next_years_features(warehouse, first, tmp_path):
     load.quick_load(warehouse, first)
     mart_tables.refresh_features(warehouse)
     revision = write_delivery(tmp_path, 2, turnout=[turnout()], crime=[crime(2016, nombre=99)])
@@ -233,7 +243,7 @@ def test_staging_batches_are_appended_by_name(spark, warehouse):
     assert rows_of(warehouse.read("stage_crime")) == [("69001", 2021, *[None] * 11)] * 2
 
 
-def test_quick_import_keeps_every_row_of_the_area_under_the_files_headers(warehouse, first, tmp_path):
+def test_quick_import_keeps_the_areas_rows_under_the_files_headers(warehouse, first, tmp_path):
     path = tmp_path / "jobseekers.csv"
     lines = ["69001;Brutes;ABC;1", "69001;Brutes;A;2", "1004;Brutes;ABC;3"]
     path.write_text("\n".join(["Code commune;Type de données;Catégorie;Nombre", *lines]), "utf-8")

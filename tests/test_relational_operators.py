@@ -55,7 +55,8 @@ def test_key_set_keeps_the_same_rows_whichever_way_it_filters(table, few, strang
 
 def test_lagged_join_takes_exactly_the_earlier_year(table):
     rows = table("place string, year int", ("a", 2022), ("a", 2021), (None, 2021))
-    context = table("place string, year int, x int", ("a", 2020, 1), ("a", 2022, 2), (None, 2020, 3))
+    figures = [("a", 2020, 1), ("a", 2022, 2), (None, 2020, 3)]
+    context = table("place string, year int, x int", *figures)
     joined = joins.join_lagged(rows, context, ["place"], "year", 1)
     assert rows_of(joined) == [("a", 2021, 1), ("a", 2022, None), (None, 2021, None)]
 
@@ -83,8 +84,9 @@ def test_ids_are_unique_and_follow_the_key_across_partitions(spark, at_scale):
 
 
 def test_upsert_replaces_with_nulls_and_deletes_nothing(table):
-    stored, batch = table("k string, x int", ("a", 5), ("b", 6)), table("k string, x int", ("a", None))
-    assert rows_of(merging.upsert(stored, batch, ["k"])) == [("a", None), ("b", 6)]
+    stored = table("k string, x int", ("a", 5), ("b", 6))
+    batch = table("k string, x int", ("a", None), ("c", 7))
+    assert rows_of(merging.upsert(stored, batch, ["k"])) == [("a", None), ("b", 6), ("c", 7)]
 
 
 @pytest.fixture(scope="module")

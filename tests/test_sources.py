@@ -41,8 +41,10 @@ def test_other_physical_types_are_converted_on_request(spark, tmp_path):
 
 
 def test_delimited_columns_are_picked_by_header(spark, tmp_path):
-    (path,) = lay_out(tmp_path, {"a.csv": 'Tranche d\'âge;x.y;Code commune\n"a;""b""";1; 01\n;2;NA\n'})
-    assert rows_of(delimited.read_by_header(spark, path, HEADERS)) == [(" 01", 'a;"b"'), ("NA", None)]
+    text = "Tranche d'âge;x.y;Code commune\n" + '"a;""b""";1; 01\n;2;NA\n"";3;03\n'
+    (path,) = lay_out(tmp_path, {"a.csv": text})
+    rows = delimited.read_by_header(spark, path, HEADERS)
+    assert rows_of(rows) == [(" 01", 'a;"b"'), ("03", ""), ("NA", None)]
     with pytest.raises(SchemaMismatch, match="Date"):
         delimited.read_by_header(spark, path, {"period": "Date"})
 
@@ -58,7 +60,7 @@ def test_archive_reads_each_file_by_its_own_header(spark, tmp_path):
         tmp_path,
         {
             "plain.csv": f"{header}\n01;a\n01;a\n{header}\n;\n",
-            "é +1.csv": f'{MARK}\r\nNote;"Tranche d\'âge";Code commune\r\n\r\nx;"b;""c"""; 2 ;more\r\n',
+            "é +1.csv": f'{MARK}\r\nN;"Tranche d\'âge";Code commune\r\n\r\nx;"b;""c"""; 2 ;y\r\n',
             "short.csv": f'{MARK}{header}\n03\nNA;""',
             "commas.csv": "Code commune,Tranche d'âge\n04,d\n",
             "lacking.csv": "Code commune\n05\n",

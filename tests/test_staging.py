@@ -25,7 +25,11 @@ def test_only_rows_that_pass_the_filters_can_be_rejected(spark, tmp_path):
         turnout=[turnout(), turnout("bad", "69002_0001"), turnout("bad", code_departement="01")],
         votes=[vote("A", 1, "other"), vote("A", 1, None), vote("A", 1, None, "69002_0001")],
         crime=[crime(), crime(None, nombre=4), crime(None, "69002")],
-        jobseekers=[jobseekers("1"), jobseekers("1", "2021-Q4"), jobseekers("1", "", sexe="Femmes")],
+        jobseekers=[
+            jobseekers("1"),
+            jobseekers("1", "2021-Q4"),
+            jobseekers("1", "", sexe="Femmes"),
+        ],
     )
     staging = Staging(spark, delivery, Scope(department="69"))
     assert {row[2:] for row in rows_of(quality.row_accounts(staging))} == {(3, 1, 1, 1)}

@@ -60,3 +60,20 @@ def test_an_unfinished_draft_is_found_until_something_is_published(warehouse, fi
     warehouse.unfinished_draft().publish()
     assert rows_of(warehouse.read("flat")) == [(2020, "kept")]
     assert warehouse.unfinished_draft() is None
+
+
+def test_unused_folders_are_those_that_no_kept_release_reads(warehouse, figures):
+    draft = warehouse.draft()
+    draft.replace(YEARLY, figures((2019, "a"), (2020, "b")))
+    draft.replace(FLAT, figures((2019, "a")))
+    first = draft.publish()
+    draft = warehouse.draft()
+    draft.replace_years(YEARLY, figures((2020, "c")), [2020])
+    draft.replace(FLAT, figures((2020, "c")))
+    assert warehouse.unused_folders() == []
+    draft.publish()
+    assert warehouse.unused_folders(releases_kept=2) == []
+    assert warehouse.unused_folders() == [
+        warehouse.path(FLAT.folder, first.parts("flat")[0]),
+        warehouse.path(YEARLY.folder, first.parts("yearly")[1]),
+    ]
