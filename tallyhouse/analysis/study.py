@@ -90,6 +90,7 @@ def _correlate(draft: Draft, rows: DataFrame, settings: StudySettings) -> Figure
     if trends := [each for each in correlations.TRENDS if set(each.columns) <= set(rows.columns)]:
         lines = _store(draft, "linear_trends", correlations.linear_trends(rows, trends))
         _store(draft, "trend_points", correlations.trend_points(lines))
+        _store(draft, "trend_scatter", correlations.trend_scatter(rows, trends))
     rows_correlated, strongest_r = matrix.agg(F.max("n"), F.max(F.abs("r"))).first()
     return {"rows_correlated": rows_correlated, "strongest_r": strongest_r}
 
@@ -131,6 +132,7 @@ def _cluster(draft: Draft, rows: DataFrame, settings: StudySettings) -> Figures:
         cluster_label_mix=clusters.label_mix,
         pca_components=axes.loadings,
         pca_projection=axes.projection,
+        cluster_map=lambda: axes.cluster_map(clusters),
     )
     return {
         "rows_clustered": points.scaler.row_count,

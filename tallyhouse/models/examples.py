@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -12,6 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.scratch import checkpoint
+
 LABEL = "label_index"
 PREDICTION = "predicted_index"
 
@@ -26,25 +27,19 @@ def as_vector(columns: Iterable[Column | str]) -> Column:
     return array_to_vector(F.array(*columns)).alias("features")
 
 
-@contextmanager
-def arranged(rows: DataFrame, keys: Sequence[str], row_count: int) -> Iterator[DataFrame]:
-    """Cache rows in a layout that their keys alone decide.
+def arranged(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Checkpoint rows, without their keys, in a layout that those keys alone decide.
 
     MLlib draws its random numbers per partition and position, so a seed repeats a fit only on
-    the same layout. A lost partition is also rebuilt exactly as it was.
+    the same layout. The checkpoint also spares every iteration from shipping the whole plan.
     """
     tasks = math.ceil(max(1, math.sqrt(row_count / SMALL_TASK_ROWS), row_count / LARGE_TASK_ROWS))
-    cached = rows.repartition(tasks, *keys).sortWithinPartitions(*keys).drop(*keys).persist()
-    try:
-        cached.count()
-        yield cached
-    finally:
-        cached.unpersist()
+    return checkpoint(rows.repartition(tasks, *keys).sortWithinPartitions(*keys).drop(*keys))
 
 
 @dataclass(frozen=True)
 class Examples:
-    """Cached training rows: non-null double features and a ``label_index`` from 0."""
+    """Arranged training rows: non-null double features and a ``label_index`` from 0."""
 
     rows: DataFrame
     features: Sequence[str]

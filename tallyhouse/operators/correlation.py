@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-import math
-from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.ml.feature import Bucketizer
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tallyhouse.functions.numbers import count_nulls
 from tallyhouse.operators.columns import melt
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_running_total
+from tallyhouse.schemas import DOUBLE, fields
 from tallyhouse.scratch import materialize
 
 
-def varies(column: Column | str) -> Column:
+def varies(column: str) -> Column:
     """Aggregate: whether a column has two distinct values.
 
     A variance cannot tell, since rounding leaves it slightly above zero for a constant.
@@ -25,8 +25,8 @@ def varies(column: Column | str) -> Column:
     return F.min(column) < F.max(column)
 
 
-def coefficient(x: Column | str, y: Column | str) -> Column:
-    """Aggregate: Pearson's r of two columns that are null together; null if one is constant."""
+def coefficient(x: str, y: str) -> Column:
+    """Aggregate: Pearson's r of two columns without nulls; null if either is constant."""
     r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
     return F.when(varies(x) & varies(y), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
 
@@ -66,45 +66,33 @@ def average_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def approximate_ranks(rows: DataFrame, columns: Sequence[str], steps: int = 200) -> DataFrame:
     """Replace the values of complete rows by their mean rank among evenly spaced quantiles.
 
-    Nothing is shuffled. Each quantile is a bucket of its own, apart from the values between
-    two of them, so that a column dominated by one value still keeps its few others distinct.
-    Correlations of these ranks lie within about ``2 / steps`` of Spearman's.
+    Nothing is shuffled. A value equal to a quantile ranks apart from those just above and below,
+    so a column dominated by one value still keeps its few others distinct. Correlations of
+    these ranks lie within about ``2 / steps`` of Spearman's.
     """
     complete = materialize(rows.select(*columns).dropna())
     shares = [step / steps for step in range(steps + 1)]
     grids = complete.approxQuantile(list(columns), shares, 0.2 / steps)
-    if not all(grids):
-        return complete
-    starts = [
-        [-math.inf, *sorted({*grid, *(math.nextafter(value, math.inf) for value in grid)})]
-        for grid in grids
-    ]
-    buckets = [f"_bucket_{name}" for name in columns]
-    bucketed = Bucketizer(
-        splitsArray=[[*lows, math.inf] for lows in starts],
-        inputCols=list(columns),
-        outputCols=buckets,
-    ).transform(complete)
-
-    def rank(bucket: str, lows: list[float], grid: list[float]) -> str:
-        doubled = ", ".join(str(bisect_left(grid, low) + bisect_right(grid, low)) for low in lows)
-        return f"array({doubled})[int(`{bucket}`)] / 2"
-
-    return bucketed.selectExpr(*map(rank, buckets, starts, grids)).toDF(*columns)
-
-
-def least_squares(x: str, y: str, required: Sequence[str] = ()) -> Column:
-    """Aggregate: a struct that describes the line of y on x, which needs two distinct x.
-
-    Rows count only if they have x, y and every required column.
-    """
-    usable = count_nulls([x, y, *required]) == 0
-    xs, ys = (F.when(usable, F.col(name).cast("double")) for name in (x, y))
-    return F.struct(
-        F.count(xs).alias("n"),
-        F.min(xs).alias("x_min"),
-        F.max(xs).alias("x_max"),
-        F.when(varies(xs), F.regr_slope(ys, xs)).alias("slope"),
-        F.when(varies(xs), F.regr_intercept(ys, xs)).alias("intercept"),
-        coefficient(xs, ys).alias("r"),
+
+    def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranks = [
+                (np.searchsorted(grid, values, "left") + np.searchsorted(grid, values, "right")) / 2
+                for grid, values in zip(grids, batch.columns)
+            ]
+            yield pa.record_batch(ranks, names=batch.column_names)
+
+    return complete.mapInArrow(rank, StructType(fields(DOUBLE, *columns)))
+
+
+def least_squares(rows: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
+    """The line of y on x per group, over the rows that have both. It needs two distinct x."""
+    groups = rows.dropna(subset=[x, y]).groupBy(*by)
+    return groups.agg(
+        F.count("*").alias("n"),
+        F.min(x).cast("double").alias("x_min"),
+        F.max(x).cast("double").alias("x_max"),
+        F.when(varies(x), F.regr_slope(y, x)).alias("slope"),
+        F.when(varies(x), F.regr_intercept(y, x)).alias("intercept"),
+        coefficient(x, y).alias("r"),
     )

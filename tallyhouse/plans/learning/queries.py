@@ -148,6 +148,13 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return _points(spark, data_dir).axes().projection()
 
 
+def cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station result's cluster next to its coordinates on those axes."""
+    points = _points(spark, data_dir)
+    axes, clusters = side_by_side(spark, points.axes, points.cluster)
+    return axes.cluster_map(clusters)
+
+
 def run_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole study on the stored feature table, and give its one-row summary."""
     features = materialize(mart_features_final(spark, data_dir))

@@ -11,6 +11,7 @@ from tallyhouse.plans import inputs
 from tallyhouse.plans.marts.queries import mart_turnout
 
 OVERVIEW_PERCENTILES = (10, 25, 50, 75, 90)
+TREND_COLUMNS = sorted({name for trend in correlations.TRENDS for name in trend.columns})
 
 
 def pearson_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +43,12 @@ def correlations_by_election(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of turnout against unemployment and against the burglary rate."""
-    columns = sorted({name for trend in correlations.TRENDS for name in trend.columns})
-    return correlations.linear_trends(inputs.recent_features(spark, data_dir, columns))
+    return correlations.linear_trends(inputs.recent_features(spark, data_dir, TREND_COLUMNS))
+
+
+def trend_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points around those lines, gathered on a grid."""
+    return correlations.trend_scatter(inputs.recent_features(spark, data_dir, TREND_COLUMNS))
 
 
 def trend_points(spark: SparkSession, data_dir: str) -> DataFrame:

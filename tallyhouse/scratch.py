@@ -58,3 +58,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a reliable checkpoint, which keeps their partitions and order."""
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        with scratch_scope(keep=True):
+            spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+    return rows.checkpoint()

@@ -17,11 +17,13 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 16
 
-# No job depends on these for its result; they only affect speed.
+# No job depends on these for its result.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

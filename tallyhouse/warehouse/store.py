@@ -206,11 +206,13 @@ class Warehouse:
     def latest(self) -> Release:
         """The last complete state of the tables."""
         # After one listing it is enough to look ahead, which keeps a long stream's batches cheap.
-        if not self._last_seen and (published := self._listings(self.path("_releases"))):
-            self._last_seen = int(published[-1].removesuffix(".json"))
-        while files.exists(self.spark, self.release_path(self._last_seen + 1)):
-            self._last_seen += 1
-        return self.release(self._last_seen)
+        number = self._last_seen
+        if not number and (published := self._listings(self.path("_releases"))):
+            number = int(published[-1].removesuffix(".json"))
+        while files.exists(self.spark, self.release_path(number + 1)):
+            number += 1
+        self._last_seen = number
+        return self.release(number)
 
     def read(self, name: str) -> DataFrame:
         """Read a table as last published."""

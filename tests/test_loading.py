@@ -135,8 +135,8 @@ def test_refresh_rebuilds_only_stale_years_and_equals_a_full_build(history):
     assert mart_tables.stale_years(refreshed, mart_tables.FINAL, lag=2) is None
     final = mart_tables.FINAL.name
     assert refreshed.read(final, [2017]).inputFiles() == built.read(final, [2017]).inputFiles()
-    columns = ("annee", "votants", "winner_nuance", "delinq_cambriolages_nombre", "chomage_abc_total")
-    assert rows_of(refreshed.read(final), *columns) == [
+    context = ("delinq_cambriolages_nombre", "chomage_abc_total")
+    assert rows_of(refreshed.read(final), "annee", "votants", "winner_nuance", *context) == [
         (2017, None, None, 2, None),
         (2022, None, "BRU", None, 0),
         (2025, None, None, None, None),
