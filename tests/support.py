@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -13,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyhouse.plans import catalog
 from tallyhouse.session import build_session
 from tallyhouse.sources.delivery import SOURCE_SCHEMAS, Delivery
 
@@ -106,8 +109,21 @@ def run_sql(folder: str, statement: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(statement)
 
 
-def assert_matches_sql(result: DataFrame, folder: str, statement: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, folder: str, statement: str) -> None:
     """Compare a result with that of a statement, in column names, their order and rows."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
     expected = run_sql(folder, statement)
-    assert result.columns == expected.columns
-    assert_same_rows(result.collect(), expected.fetchall())
+    assert table.column_names == expected.columns
+    assert_same_rows(zip(*table.to_pydict().values()), expected.fetchall())
+
+
+@contextmanager
+def running(spark: SparkSession, folder: str, names: Sequence[str]) -> Iterator[dict[str, Future]]:
+    """Start some ready-made queries, a few at a time; each future gives an Arrow table."""
+
+    def run(name: str) -> pa.Table:
+        return catalog.queries()[name](spark, folder).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
