@@ -149,6 +149,9 @@ def build_parser() -> ArgumentParser:
     """The parser of all commands; each command's help is its function's docstring."""
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets one")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+    )
     parser.add_argument("--save", metavar="PATH", help="write the whole result as Parquet")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -195,8 +198,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
+    spark = build_session(args.master, dict(setting.split("=", 1) for setting in args.conf))
     try:
-        result = args.run(build_session(args.master), args)
+        result = args.run(spark, args)
     except (load.DeliveryRefused, load.NothingToResume) as refusal:
         log.error("%s", refusal)
         return 1

@@ -26,6 +26,7 @@ MISSING_MARKERS = ("", "NA")
 INFERRED_TYPES = ("empty", "integer", "decimal", "text")
 SKIPPED_FILES = StructType(fields(TEXT, "file_name") + fields(ArrayType(TEXT), "missing_headers"))
 
+_FILES_IN_LOG = 20
 _FIELD_PATTERN = rf'("(?:[^"]++|"")*+"|[^{SEPARATOR}]*){SEPARATOR}'
 
 
@@ -97,7 +98,8 @@ class Archive:
         ).first()
         self._width = width or 1
         if self.skipped_count:
-            log.warning("Skipping %d files that lack a required header.", self.skipped_count)
+            first = dict(self.skipped_files().orderBy("file_name").take(_FILES_IN_LOG))
+            log.warning("Skipping %d files that lack headers: %s", self.skipped_count, list(first))
 
     def skipped_files(self) -> DataFrame:
         """The files that give no rows because of their ``missing_headers``."""
