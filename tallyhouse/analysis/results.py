@@ -32,9 +32,8 @@ def candidate_ranking(star: Star) -> DataFrame:
 def municipality_winners(star: Star) -> DataFrame:
     """Each municipality's leading candidate and margin once its stations' votes are added up."""
     area = [*star.link(ELECTION), "code_commune"]
-    # A vote counts where the station dimension places its station, whatever its own row says.
-    votes = star.reports(FACT_VOTES).drop("code_commune")
-    votes = star.describe(votes, STATION, ["code_commune"]).where(F.isnotnull("code_commune"))
+    votes = star.describe(star.reports(FACT_VOTES), STATION, ["code_commune"])
+    votes = votes.where(F.isnotnull("code_commune"))
     sums = materialize(merge_repeats(votes, [*area, star.candidate], ["voix"], summed=["voix"]))
     totals = votes.groupBy(*area).agg(
         F.count_distinct(*star.link(STATION)).alias("nb_stations"),

@@ -141,17 +141,14 @@ class DeliveryStar(Star):
         return dimension.key
 
     def reports(self, fact: Fact) -> DataFrame:
-        if fact.source.anchor and not self.known_only:
-            return self._of_years(fact.source.stage(self.staging.selected(fact.source)))
-        rows = self._of_years(self.staging.staged(fact.source))
-        return self.staging.coverage.of_known_elections(rows) if fact is FACT_VOTES else rows
+        return self._staged(fact).select(*fact.natural_key, *fact.measures)
 
     def facts(self, fact: Fact) -> DataFrame:
         return fact.merge(self.reports(fact))
 
     def contests(self) -> Groups:
         # Building the keys is most of the work, and is spread most evenly after the shuffle.
-        return Groups.of(self.reports(FACT_VOTES).drop("candidate_nk"), self.result_key).transform(
+        return Groups.of(self._staged(FACT_VOTES).drop("candidate_nk"), self.result_key).transform(
             lambda rows: FACT_VOTES.merge(rows.withColumn("candidate_nk", candidate_key()))
         )
 
@@ -169,6 +166,12 @@ class DeliveryStar(Star):
         narrowed = replace(dimension, attributes=dimension.attributes[: last + 1])
         return narrowed.members(self.staging.staged(dimension.source))
 
+    def _staged(self, fact: Fact) -> DataFrame:
+        if fact.source.anchor and not self.known_only:
+            return self._of_years(fact.source.stage(self.staging.selected(fact.source)))
+        rows = self._of_years(self.staging.staged(fact.source))
+        return self.staging.coverage.of_known_elections(rows) if fact is FACT_VOTES else rows
+
     def _of_years(self, staged: DataFrame) -> DataFrame:
         if self.years is None:
             return staged
