@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.operators.columns import melt
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_running_total
+from tallyhouse.operators.quantiles import quantile_grids
 from tallyhouse.schemas import DOUBLE, fields
 from tallyhouse.scratch import materialize
 
@@ -71,8 +72,7 @@ def approximate_ranks(rows: DataFrame, columns: Sequence[str], steps: int = 200)
     these ranks lie within about ``2 / steps`` of Spearman's.
     """
     complete = materialize(rows.select(*columns).dropna())
-    shares = [step / steps for step in range(steps + 1)]
-    grids = complete.approxQuantile(list(columns), shares, 0.2 / steps)
+    grids = quantile_grids(complete, columns, steps)
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -17,11 +17,15 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 16
 
+# Unless this is capped, a file stream starts one listing task for every file of a batch.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # No job depends on these for its result.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    LISTING_TASKS: "64",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -27,6 +27,7 @@ INFERRED_TYPES = ("empty", "integer", "decimal", "text")
 SKIPPED_FILES = StructType(fields(TEXT, "file_name") + fields(ArrayType(TEXT), "missing_headers"))
 
 _FILES_IN_LOG = 20
+_PATH = "_metadata.file_path"
 _FIELD_PATTERN = rf'("(?:[^"]++|"")*+"|[^{SEPARATOR}]*){SEPARATOR}'
 
 
@@ -52,7 +53,7 @@ def opening_lines(lines: DataFrame) -> DataFrame:
     Blank lines do not count, so a file that has no others gives no row.
     """
     placed = lines.where(F.col("value").rlike(r"[^\x00-\x20]")).select(
-        F.col("_metadata.file_path").alias("path"),
+        F.col(_PATH).alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         "value",
@@ -72,20 +73,24 @@ class Archive:
     Byte-order marks, blank lines and surplus fields are ignored, and lines may end in CRLF.
 
     Args:
-        paths: Files or folders.
+        folder: Where the files lie.
         headers: The header of each wanted column, by the name it gets.
+        only: Read just these files of the folder, named by the paths that Spark reports.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        paths: Sequence[str],
+        folder: str,
         headers: Mapping[str, str] = JOBSEEKER_HEADERS,
+        only: Sequence[str] | None = None,
     ):
-        self._spark, self._paths, self._columns = spark, list(paths), list(headers)
+        self._spark, self._folder, self._columns = spark, folder, list(headers)
+        # Spark applies this to the folder's listing, much faster than it looks up single files.
+        self._chosen = F.lit(True) if only is None else F.col(_PATH).isin(list(only))
         wanted = F.lit(list(headers.values()))
         self._layouts = materialize(
-            opening_lines(spark.read.text(self._paths)).select(
+            opening_lines(spark.read.text(folder).where(self._chosen)).select(
                 "path",
                 file_name("path").alias("file_name"),
                 F.transform(wanted, lambda name: F.array_position("header", name)).alias("places"),
@@ -111,10 +116,10 @@ class Archive:
         Empty fields, ``NA`` and fields missing from a short line are null.
         """
         by_position = StructType(fields(TEXT, *(f"_{n}" for n in range(self._width))))
-        lines = self._spark.read.options(**CSV_OPTIONS).csv(self._paths, by_position)
+        lines = self._spark.read.options(**CSV_OPTIONS).csv(self._folder, by_position)
         cleaned = (F.when(~F.col(n).isin(*MISSING_MARKERS), F.col(n)) for n in by_position.names)
-        lines = lines.select(
-            F.col("_metadata.file_path").alias("path"), F.array(*cleaned).alias("fields")
+        lines = lines.where(self._chosen).select(
+            F.col(_PATH).alias("path"), F.array(*cleaned).alias("fields")
         )
         picks = (
             f"element_at(fields, int(places[{index}])) AS `{name}`"

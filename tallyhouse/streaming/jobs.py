@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import cache
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -116,10 +115,8 @@ def follow_jobseeker_files(
         return merge_repeats(counts, marts.CONTEXT_KEY, list(config.AGE_BANDS))
 
     def apply_batch(draft: Draft, arrivals: DataFrame) -> None:
-        paths = [files.literal(unquote(path)) for (path,) in arrivals.collect()]
-        if not paths:
-            return
-        arrived = archive.Archive(warehouse.spark, paths)
+        paths = [path for (path,) in arrivals.collect()]
+        arrived = archive.Archive(warehouse.spark, inbox, only=paths)
         if arrived.skipped_count:
             draft.append(SKIPPED_FILES, arrived.skipped_files())
         staged = staging.JOBSEEKERS.stage(coverage.screen(staging.JOBSEEKERS, arrived.rows()))

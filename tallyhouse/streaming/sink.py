@@ -28,7 +28,7 @@ class Pace:
             stream takes in what is there and stops.
     """
 
-    files_per_batch: int = 1_000
+    files_per_batch: int = 10_000
     interval: str | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:

@@ -68,7 +68,7 @@ def test_archive_reads_each_file_by_its_own_header(spark, tmp_path):
             "empty.csv": "",
         },
     )
-    folder = archive.Archive(spark, [str(tmp_path)], HEADERS)
+    folder = archive.Archive(spark, str(tmp_path), HEADERS)
     assert rows_of(folder.rows()) == [
         ("plain.csv", "01", "a"),
         ("plain.csv", "01", "a"),
@@ -88,7 +88,8 @@ def test_a_large_archived_file_is_read_whole_by_many_tasks(spark, tmp_path, conf
     configure({"spark.sql.files.maxPartitionBytes": "1k"})
     lines = [(f"{n:05}", f"band {n}") for n in range(1_000)]
     text = "\n".join(["Tranche d'âge;Code commune", *(f"{age};{code}" for code, age in lines)])
-    rows = archive.Archive(spark, lay_out(tmp_path, {"large.csv": text}), HEADERS).rows()
+    lay_out(tmp_path, {"large.csv": text})
+    rows = archive.Archive(spark, str(tmp_path), HEADERS).rows()
     assert rows.selectExpr("spark_partition_id()").distinct().count() > 10
     assert rows_of(rows, "code", "age") == lines
 
