@@ -47,12 +47,17 @@ def file_name(path: Column | str) -> Column:
     return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
+def without_blanks(lines: DataFrame) -> DataFrame:
+    """Drop from a text scan the lines that Spark's CSV source takes for blank."""
+    return lines.where(F.col("value").rlike(r"[^\x00-\x20]"))
+
+
 def opening_lines(lines: DataFrame) -> DataFrame:
     """Per file of a text scan: its ``path``, its ``header`` fields and its ``first_row``.
 
     Blank lines do not count, so a file that has no others gives no row.
     """
-    placed = lines.where(F.col("value").rlike(r"[^\x00-\x20]")).select(
+    placed = without_blanks(lines).select(
         F.col(_PATH).alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),

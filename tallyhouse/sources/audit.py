@@ -42,6 +42,9 @@ VOTES_SAMPLE = (
     "voix",
 )
 
+# Up to this many text files of a folder are opened one by one, which reads only their start.
+FEW_FILES = 32
+
 _FINDINGS = "file_name string, present boolean, header array<string>, first_row string"
 
 
@@ -86,20 +89,31 @@ def inspect_voting_sources(spark: SparkSession, turnout_path: str, votes_path: s
     return union_all(profiles)
 
 
-def _probe_parquet(spark: SparkSession, path: str) -> tuple:
-    name = posixpath.basename(path)
-    if not files.exists(spark, path):
-        return name, False, None, None
-    try:
-        rows = spark.read.parquet(path)
-        return name, True, rows.columns, next(iter(preview(rows, rows.columns, 1)), None)
-    except (PySparkException, Py4JJavaError) as error:
-        log.warning("Cannot read %s: %s", path, str(error).partition("\n")[0])
-        return name, True, None, None
+def _parquet_opening(spark: SparkSession, path: str) -> tuple[list[str], str] | None:
+    rows = spark.read.parquet(path)
+    first = preview(rows, rows.columns, 1)
+    return (rows.columns, first[0]) if first else None
+
+
+def _text_opening(spark: SparkSession, path: str) -> tuple[list[str], str] | None:
+    lines = archive.without_blanks(spark.read.text(path))
+    first = lines.select(archive.split_fields("value"), "value").take(2)
+    return (first[0][0], first[1][1]) if len(first) == 2 else None
+
+
+def _probe_file(spark: SparkSession, path: str) -> tuple:
+    name, opening = posixpath.basename(path), None
+    if present := files.exists(spark, path):
+        read = _parquet_opening if is_parquet(path) else _text_opening
+        try:
+            opening = read(spark, files.literal(path))
+        except (PySparkException, Py4JJavaError) as error:
+            log.warning("Cannot read %s: %s", path, str(error).partition("\n")[0])
+    return name, present, *(opening or (None, None))
 
 
-def _probe_text(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
-    """Probe all the listed text files of one folder in a single scan."""
+def _probe_folder(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
+    """Probe many text files of one folder in a single scan."""
     in_folder = set(files.list_names(spark, folder))
     unread = [(name, name in in_folder, None, None) for name in names]
     listed = small_table(spark, unread, _FINDINGS)
@@ -120,15 +134,20 @@ def audit_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     that is corrupt or has no data row is unreadable, and never stops the audit. Readable files
     come with their columns and first row.
     """
-    paths = [path.rstrip("/") for path in paths]
-    text_files = defaultdict(list)
+    singles, text_files, findings = [], defaultdict(list), []
     for path in paths:
-        if not is_parquet(path):
-            folder, name = posixpath.split(path)
+        if is_parquet(path):
+            singles.append(path.rstrip("/"))
+        else:
+            folder, name = posixpath.split(path.rstrip("/"))
             text_files[folder or "."].append(name)
-    parquet = for_each(spark, lambda path: _probe_parquet(spark, path), filter(is_parquet, paths))
-    findings = [small_table(spark, parquet, _FINDINGS)]
-    findings += [_probe_text(spark, folder, names) for folder, names in text_files.items()]
+    for folder, names in text_files.items():
+        if len(names) > FEW_FILES:
+            findings.append(_probe_folder(spark, folder, names))
+        else:
+            singles += [files.join(folder, name) for name in names]
+    probed = for_each(spark, lambda path: _probe_file(spark, path), singles)
+    findings.append(small_table(spark, probed, _FINDINGS))
 
     readable = F.col("first_row").isNotNull()
     status = F.when(readable, "readable").when(F.col("present"), "unreadable").otherwise("missing")

@@ -105,7 +105,9 @@ def test_types_are_inferred_from_every_value(spark):
     ]
 
 
-def test_audit_carries_on_past_missing_and_broken_files(spark, tmp_path):
+@pytest.mark.parametrize("few", [0, 100], ids=["in one scan", "one by one"])
+def test_audit_carries_on_past_missing_and_broken_files(spark, tmp_path, monkeypatch, few):
+    monkeypatch.setattr(audit, "FEW_FILES", few)
     texts = {
         "good[1].csv": f"{MARK}a;b;\n\n1;2;3\n",
         "commas.txt": "a,b\n1,2",
