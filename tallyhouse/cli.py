@@ -13,7 +13,7 @@ from tallyhouse import config, schemas
 from tallyhouse.analysis import clustering, study
 from tallyhouse.plans import catalog
 from tallyhouse.session import build_session
-from tallyhouse.sources import audit
+from tallyhouse.sources import archive, audit
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.delivery import SOURCE_SCHEMAS, Delivery
 from tallyhouse.sources.parquet import read_declared
@@ -117,6 +117,14 @@ def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     return audit.audit_files(spark, args.paths)
 
 
+def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read a folder of job-seeker files that each have their own column layout."""
+    folder = archive.Archive(spark, args.folder)
+    if args.report == "skipped":
+        return folder.skipped_files()
+    return archive.infer_types(folder.rows()) if args.report == "types" else folder.rows()
+
+
 def _show(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show a stored table, or the run log."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -164,6 +172,9 @@ def build_parser() -> ArgumentParser:
 
     command(_inspect, "turnout", "votes")
     command(_audit).add_argument("paths", nargs="+")
+    command(_archive, "folder").add_argument(
+        "--report", choices=["types", "skipped"], help="give this instead of the rows"
+    )
     command(_init, "warehouse")
     _add_delivery_options(loading := command(_load, "warehouse"))
     loading.add_argument("--strict", action="store_true", help="refuse it if any row is invalid")

@@ -1,6 +1,7 @@
 """Readers and writers. All file contents here are made up, some of them broken on purpose."""
 
 import math
+import random
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from tallyhouse.operators.columns import SchemaMismatch
 from tallyhouse.session import small_table
 from tallyhouse.sources import archive, audit, delimited, files, parquet
 from tallyhouse.sources.database import embedded_database
-from tests.support import rows_of, turnout, vote, write_delivery
+from tests.support import assert_same_rows, rows_of, turnout, vote, write_delivery
 
 HEADERS = {"code": "Code commune", "age": "Tranche d'âge"}
 MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -84,6 +85,28 @@ def test_archive_reads_each_file_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_archived_fields_survive_any_layout_and_quoting(spark, tmp_path):
+    rng, headers, expected = random.Random(2), {"a": "A", "b": "B;1", "c": 'C "x"'}, []
+
+    def written(value: str) -> str:
+        quote = {";", '"'} & set(value) or rng.random() < 0.2
+        return '"' + value.replace('"', '""') + '"' if quote else value
+
+    def random_value() -> str:
+        pieces = [";", '"', " ", "\t", "\\", "#", "é", "0", "NA"]
+        return "".join(rng.choices(pieces, k=rng.randrange(4)))
+
+    for name in (f"{number}.csv" for number in range(20)):
+        order = rng.sample([*headers.values(), "Extra"], 4)
+        rows = [{header: random_value() for header in order} for _ in range(200)]
+        lines = [";".join(map(written, values)) for values in [order, *map(dict.values, rows)]]
+        lay_out(tmp_path, {name: rng.choice(["\n", "\r\n"]).join(lines)})
+        for row in rows:
+            values = (row[header] for header in headers.values())
+            expected.append((name, *(None if value in ("", "NA") else value for value in values)))
+    assert_same_rows(archive.Archive(spark, str(tmp_path), headers).rows().collect(), expected)
+
+
 def test_a_large_archived_file_is_read_whole_by_many_tasks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "1k"})
     lines = [(f"{n:05}", f"band {n}") for n in range(1_000)]
