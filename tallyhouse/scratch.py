@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources import files
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _short_lived: ContextVar[list[files.TemporaryFolder] | None] = ContextVar("scratch", default=None)
 
 
@@ -48,6 +50,20 @@ def scratch_scope(keep: bool = False) -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete each query's shuffle files as soon as the query ends, inside the block.
+
+    Otherwise they stay until a garbage collection. Use it around queries whose results are stored.
+    """
+    previous = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, previous)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once and read them back from Parquet, in another session if one is given.
 
