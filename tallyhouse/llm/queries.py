@@ -8,25 +8,52 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import licenses, recipe, simhash
+from tallyhouse.llm import extraction, licenses, recipe, simhash
+from tallyhouse.llm.language_model import LanguageModel
+from tallyhouse.llm.neighbours import VantageIndex
 from tallyhouse.llm.recipe import read_table
 from tallyhouse.llm.sharding import ShardTable
 
+SHARDS = 256
+SHARD_SLOTS = 65_537
+
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+PRUNING_FACTOR = 1.2
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without its site's template, and that text's length."""
+    texts = extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, their strictest terms and the evidence."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, and digests of the ids and of their decoding."""
+    return recipe.tokenized(read_table(spark, data_dir, "documents")).drop("ids")
+
+
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents drawn for a mixture balanced by source, language and topic, with their rate."""
     docs = read_table(spark, data_dir, "documents")
     return recipe.fit_mixture(docs).sample(docs)
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    rows = read_table(spark, data_dir, "embeddings")
+    queries = rows.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return VantageIndex.build(rows).search(queries, NEIGHBOURS, PRUNING_FACTOR)
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its slot in the lookup table and the shard that owns the slot."""
-    table = ShardTable.fill(range(recipe.SHARDS), recipe.SHARD_SLOTS)
+    table = ShardTable.fill(range(SHARDS), SHARD_SLOTS)
     return table.assign(read_table(spark, data_dir, "documents"))
 
 
@@ -34,4 +61,29 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id among its near-duplicates."""
     docs = read_table(spark, data_dir, "documents")
     groups = simhash.near_duplicates(docs, recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
+    return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether training held it out."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = recipe.held_out_of_toxicity().alias("held_out")
+    scored = docs.select("doc_id", held_out, recipe.toxicity_score(docs, labels).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= recipe.TOXIC_FROM).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a trigram model of nine tenths of the corpus."""
+    docs, held_out = read_table(spark, data_dir, "documents"), recipe.in_fold(10, 0)
+    model = LanguageModel.fit(docs.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.numberer.unigrams.total).cast("long")
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        train_tokens.alias("train_tokens"),
+        "base_score",
+        "score",
+    )

@@ -1,17 +1,24 @@
-"""The settings with which the ready-made queries and the corpus pipeline call the operators."""
+"""The settings and steps that the ready-made queries and the corpus pipeline have in common."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.llm import pieces
 from tallyhouse.llm.mixing import Margin, Mixture, keyword_topic, token_count
+from tallyhouse.llm.piece_model import PieceModel
+from tallyhouse.llm.toxicity import fit_toxicity
 from tallyhouse.sources import files
 
+TOXIC_FROM = 0.7
+
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
 
-SHARDS = 256
-SHARD_SLOTS = 65_537
+PIECE_MODEL = "piece_bpe_32k.model"
 
 # The share of the corpus's tokens that the mixture takes.
 MIXTURE_BUDGET = 0.5
@@ -29,6 +36,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(files.join(data_dir, f"{name}.parquet"))
 
 
+def in_fold(folds: int, fold: int) -> Column:
+    """Whether a row's ``doc_id`` falls into one of some folds. A null id falls into none."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def held_out_of_toxicity() -> Column:
+    """The third of the documents that the toxicity model never sees, to measure it on."""
+    return in_fold(3, 1)
+
+
+def toxicity_score(docs: DataFrame, labels: DataFrame) -> Column:
+    """The score of ``text`` under a model fitted on the documents that are not held out."""
+    seen = ~held_out_of_toxicity()
+    return fit_toxicity(docs.where(seen), labels.where(seen)).score("text")
+
+
 def fit_mixture(docs: DataFrame) -> Mixture:
     """Half English, with large sources, languages and topics damped, and no document repeated."""
     margins = {
@@ -37,3 +60,19 @@ def fit_mixture(docs: DataFrame) -> Mixture:
         "topic": Margin(keyword_topic("text", TOPIC_KEYWORDS, "general"), exponent=0.9),
     }
     return Mixture.fit(docs, margins, token_count("text"), MIXTURE_BUDGET)
+
+
+def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's piece ``ids`` and their number, with digests of the ids and their decoding.
+
+    The model is read from ``tokenizer_dir``, by default the folder in ``TOKENIZER_DIR``.
+    """
+    model = PieceModel.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+    encoded = docs.select("doc_id", pieces.encode("text", model).alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode("ids", model), 256).alias("decoded_sha256"),
+        "ids",
+    )
