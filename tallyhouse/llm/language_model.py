@@ -87,7 +87,9 @@ def _chunks(questions: Iterable[dict]) -> Iterator[tuple[np.ndarray, np.ndarray]
         yield np.hstack(grams), np.hstack(owners)
 
 
-def _answers(batches: Iterator[pa.RecordBatch], unigrams: Unigrams) -> Iterator[pa.RecordBatch]:
+def _answers(
+    batches: Iterator[pa.RecordBatch], unigrams: Unigrams, smoothing: Smoothing
+) -> Iterator[pa.RecordBatch]:
     """Answer questions that are sorted by shard, each shard's trie coming before them."""
     rows = (row for batch in batches for at in range(len(batch)) for row in batch[at : at + 1].to_pylist())
     opened: dict[int, Trie] = {}
@@ -97,7 +99,7 @@ def _answers(batches: Iterator[pa.RecordBatch], unigrams: Unigrams) -> Iterator[
             opened = {shard: Trie(stored["image"] or np.memmap(stored["path"], mode="r"))}
             continue
         for grams, (high, low, variants, sizes) in _chunks(group):
-            values = token_values(opened.get(shard), grams, unigrams)
+            values = token_values(opened.get(shard), grams, unigrams, smoothing)
             yield pa.record_batch(
                 {
                     "key": high.astype(np.int64) << 32 | low.view(np.uint32),
@@ -140,6 +142,7 @@ class LanguageModel:
     vocabulary: Vocabulary
     tries: DataFrame
     shards: int
+    smoothing: Smoothing
 
     @classmethod
     def fit(
@@ -188,7 +191,7 @@ class LanguageModel:
             .mapInArrow(build, "shard bigint, tokens bigint, path string, image binary")
         )
         with shuffles_released(docs.sparkSession):
-            return cls(vocabulary, materialize(tries), shards)
+            return cls(vocabulary, materialize(tries), shards, smoothing)
 
     def _partial_sums(self, texts: DataFrame) -> DataFrame:
         """The ``quanta`` that each shard adds to each text."""
@@ -199,14 +202,13 @@ class LanguageModel:
         questions = texts.mapInArrow(ask, "shard bigint, grams binary, owners binary")
         lane = F.pmod(F.xxhash64("owners"), F.coalesce("lanes", F.lit(self.shards)))
         routed = lookup(questions, materialize(tries.select("shard", "lanes")), ["shard"])
+        answer = partial(_answers, unigrams=numberer.unigrams, smoothing=self.smoothing)
         return (
             tries.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
             .unionByName(routed.withColumn("lane", lane), allowMissingColumns=True)
             .repartition(self.shards, "shard", "lane")
             .sortWithinPartitions("shard", F.isnotnull("grams"))
-            .mapInArrow(
-                partial(_answers, unigrams=numberer.unigrams), "key bigint, variant int, quanta bigint"
-            )
+            .mapInArrow(answer, "key bigint, variant int, quanta bigint")
         )
 
     def score(self, docs: DataFrame) -> DataFrame:

@@ -5,10 +5,10 @@ Probabilities are smoothed with Dirichlet priors (MacKay and Peto 1995). For a w
     P(w | v)    = (c(v, w) + m(v) P(w)) / (c(v) + m(v))
     P(w | u, v) = (c(u, v, w) + m P(w | v)) / (c(u, v) + m)
 
-The second is the back-off weight m / (c(u, v) + m) times P(w | v) + c(u, v, w) / m. The weight is
-folded into the value of the token before, which ends in u, v (Heafield et al. 2012). A text's
-probability stays the same, and all that a token needs then lies with its last two words. N-grams
-are sharded by those, and each shard's trie is walked from the last word backwards.
+The back-off weight of a context, m / (c + m), is folded into the value of the token that ends in
+it, and divided out of the next token's (Heafield et al. 2012). A text's probability stays the same,
+and all that a token needs then lies with its last two words. N-grams are sharded by those, and each
+shard's trie is walked from the last word backwards.
 """
 
 from __future__ import annotations
@@ -103,6 +103,12 @@ def _quantised(probability: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(probability) / QUANTUM).astype(np.int32)
 
 
+def _single_words(ids: np.ndarray, unigrams: Unigrams, smoothing: Smoothing) -> tuple:
+    """The probability of each word on its own, and its back-off weight as a context."""
+    counts = unigrams.count(ids)
+    return unigrams.probability(counts), smoothing.bigram / (np.sqrt(counts) + smoothing.bigram)
+
+
 def build_trie(counted: np.ndarray, unigrams: Unigrams, end: int, smoothing: Smoothing) -> bytes:
     """The trie of one shard's tallied trigrams."""
     last, previous, earlier, counts = counted
@@ -112,25 +118,29 @@ def build_trie(counted: np.ndarray, unigrams: Unigrams, end: int, smoothing: Smo
     last, previous = last[pairs], previous[pairs]
     words, word_of = np.unique(last, return_inverse=True)
 
-    alone = unigrams.probability(unigrams.count(words))
+    alone, word_weight = _single_words(words, unigrams, smoothing)
     context = unigrams.count(previous)
     worth = smoothing.bigram * np.sqrt(context)
     after_one = (pair_counts + worth * alone[word_of]) / (context + worth)
-    # Nothing follows an end token, and a text's first word has no context of two.
-    back_off = np.where(last == end, 1, smoothing.trigram / (pair_counts + smoothing.trigram))
+    # A text's first word has the end token, whose weight it shares, as its only context.
+    pair_weight = np.where(last == end, 1, smoothing.trigram / (pair_counts + smoothing.trigram))
+    already_paid = worth / (context + worth)
+    weights = word_weight[word_of] * pair_weight / already_paid
     inner = (previous != end)[pair_of]
     pair_of = pair_of[inner]
-    after_two = (after_one[pair_of] + counts[inner] / smoothing.trigram) * back_off[pair_of]
+    after_two = after_one[pair_of] + counts[inner] / smoothing.trigram
     return Trie.encode(
         [
-            (np.zeros(len(words), np.int64), words, _quantised(alone)),
-            (word_of, previous, _quantised(after_one * back_off)),
-            (pair_of, earlier[inner], _quantised(after_two)),
+            (np.zeros(len(words), np.int64), words, _quantised(alone * word_weight)),
+            (word_of, previous, _quantised(after_one * weights)),
+            (pair_of, earlier[inner], _quantised(after_two * weights[pair_of])),
         ]
     )
 
 
-def token_values(trie: Trie | None, grams: np.ndarray, unigrams: Unigrams) -> np.ndarray:
+def token_values(
+    trie: Trie | None, grams: np.ndarray, unigrams: Unigrams, smoothing: Smoothing
+) -> np.ndarray:
     """Each token's value in quanta. A shard that training never reached has no trie."""
-    alone = _quantised(unigrams.probability(unigrams.count(grams[0])))
+    alone = _quantised(np.multiply(*_single_words(grams[0], unigrams, smoothing)))
     return trie.longest_match(grams, alone) if trie else alone
