@@ -36,7 +36,7 @@ def scratch_path(spark: SparkSession, name: str = "rows") -> str:
 
 @contextmanager
 def scratch_scope(keep: bool = False) -> Iterator[None]:
-    """Remove the scratch folders that this thread makes inside the block, once it ends.
+    """Remove the scratch folders made inside the block, also by ``for_each``, once it ends.
 
     With ``keep`` they last as long as the application, even inside an outer scope.
     """
@@ -76,6 +76,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def store_report(rows: DataFrame, name: str, path: str | None = None) -> str:
+    """Write a report whole as Parquet, to a new path or else a scratch one, and tell where."""
+    path = path or scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return path
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into a reliable checkpoint, which keeps their partitions and order."""
     spark = rows.sparkSession
