@@ -8,6 +8,7 @@ holds which column. Files stay splittable, so a very large one is still read by
 from __future__ import annotations
 
 import logging
+import posixpath
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +18,8 @@ from pyspark.sql.types import ArrayType, StructType
 from tallyhouse.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import JOBSEEKER_HEADERS, TEXT, fields
-from tallyhouse.scratch import materialize
+from tallyhouse.scratch import materialize, scratch_path, store_report
+from tallyhouse.sources import files
 from tallyhouse.sources.delimited import CSV_OPTIONS, SEPARATOR
 
 log = logging.getLogger(__name__)
@@ -26,7 +28,11 @@ MISSING_MARKERS = ("", "NA")
 INFERRED_TYPES = ("empty", "integer", "decimal", "text")
 SKIPPED_FILES = StructType(fields(TEXT, "file_name") + fields(ArrayType(TEXT), "missing_headers"))
 
-_FILES_IN_LOG = 20
+# A line without any such character is blank to Spark's CSV source.
+NOT_BLANK = r"[^\x00-\x20]"
+
+# Spark passes over files named ``_…`` or ``.…``, so those are read from copies with this prefix.
+_UNHIDDEN = "tallyhouse-copy-of-"
 _PATH = "_metadata.file_path"
 _FIELD_PATTERN = rf'("(?:[^"]++|"")*+"|[^{SEPARATOR}]*){SEPARATOR}'
 
@@ -44,32 +50,32 @@ def split_fields(line: Column | str) -> Column:
 
 def file_name(path: Column | str) -> Column:
     """The plain name of a file, from the percent-encoded path that Spark reports for it."""
-    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-
+    name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(name, f"^{_UNHIDDEN}", "")
 
-def without_blanks(lines: DataFrame) -> DataFrame:
-    """Drop from a text scan the lines that Spark's CSV source takes for blank."""
-    return lines.where(F.col("value").rlike(r"[^\x00-\x20]"))
 
+def _readable_paths(spark: SparkSession, source: str | Sequence[str]) -> list[str]:
+    """What to give Spark's readers so that they see all of a folder, or all the listed files."""
+    paths = [source, *files.hidden_files(spark, source)] if isinstance(source, str) else [*source]
+    for at, path in enumerate(paths):
+        if path != source and (name := posixpath.basename(path)).startswith(("_", ".")):
+            paths[at] = scratch_path(spark, _UNHIDDEN + name)
+            files.copy(spark, path, paths[at])
+    return list(map(files.literal, paths))
 
-def opening_lines(lines: DataFrame) -> DataFrame:
-    """Per file of a text scan: its ``path``, its ``header`` fields and its ``first_row``.
 
-    Blank lines do not count, so a file that has no others gives no row.
-    """
-    placed = without_blanks(lines).select(
+def _headers(lines: DataFrame) -> DataFrame:
+    """Per file of a text scan: its ``path``, and the fields of its first line that is not blank."""
+    placed = lines.where(F.col("value").rlike(NOT_BLANK)).select(
         F.col(_PATH).alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),
         "value",
     )
-    # Spark applies this rank limit before the shuffle too, so only two lines per block move.
+    # Spark applies this rank limit before the shuffle too, so only one line per block moves.
     number = F.row_number().over(Window.partitionBy("path").orderBy("block", "serial"))
-    opening = placed.withColumn("number", number).where(F.col("number") <= 2)
-    first, second = (F.max(F.when(F.col("number") == n, F.col("value"))) for n in (1, 2))
-    return opening.groupBy("path").agg(
-        split_fields(first).alias("header"), second.alias("first_row")
-    )
+    first = placed.withColumn("number", number).where(F.col("number") == 1)
+    return first.select("path", split_fields("value").alias("header"))
 
 
 class Archive:
@@ -78,24 +84,23 @@ class Archive:
     Byte-order marks, blank lines and surplus fields are ignored, and lines may end in CRLF.
 
     Args:
-        folder: Where the files lie.
+        source: A folder, or a list of files.
         headers: The header of each wanted column, by the name it gets.
-        only: Read just these files of the folder, named by the paths that Spark reports.
+        report_path: Where to store the list of skipped files; by default a scratch folder.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        folder: str,
+        source: str | Sequence[str],
         headers: Mapping[str, str] = JOBSEEKER_HEADERS,
-        only: Sequence[str] | None = None,
+        report_path: str | None = None,
     ):
-        self._spark, self._folder, self._columns = spark, folder, list(headers)
-        # Spark applies this to the folder's listing, much faster than it looks up single files.
-        self._chosen = F.lit(True) if only is None else F.col(_PATH).isin(list(only))
+        self._spark, self._columns = spark, list(headers)
+        self._paths = _readable_paths(spark, source)
         wanted = F.lit(list(headers.values()))
         self._layouts = materialize(
-            opening_lines(spark.read.text(folder).where(self._chosen)).select(
+            _headers(spark.read.text(self._paths)).select(
                 "path",
                 file_name("path").alias("file_name"),
                 F.transform(wanted, lambda name: F.array_position("header", name)).alias("places"),
@@ -108,8 +113,8 @@ class Archive:
         ).first()
         self._width = width or 1
         if self.skipped_count:
-            first = dict(self.skipped_files().orderBy("file_name").take(_FILES_IN_LOG))
-            log.warning("Skipping %d files that lack headers: %s", self.skipped_count, list(first))
+            path = store_report(self.skipped_files(), "skipped_files", report_path)
+            log.warning("%d files lack headers; all are listed in %s", self.skipped_count, path)
 
     def skipped_files(self) -> DataFrame:
         """The files that give no rows because of their ``missing_headers``."""
@@ -121,11 +126,9 @@ class Archive:
         Empty fields, ``NA`` and fields missing from a short line are null.
         """
         by_position = StructType(fields(TEXT, *(f"_{n}" for n in range(self._width))))
-        lines = self._spark.read.options(**CSV_OPTIONS).csv(self._folder, by_position)
+        lines = self._spark.read.options(**CSV_OPTIONS).csv(self._paths, by_position)
         cleaned = (F.when(~F.col(n).isin(*MISSING_MARKERS), F.col(n)) for n in by_position.names)
-        lines = lines.where(self._chosen).select(
-            F.col(_PATH).alias("path"), F.array(*cleaned).alias("fields")
-        )
+        lines = lines.select(F.col(_PATH).alias("path"), F.array(*cleaned).alias("fields"))
         picks = (
             f"element_at(fields, int(places[{index}])) AS `{name}`"
             for index, name in enumerate(self._columns)

@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
-import logging
+import io
+import json
 import posixpath
-from collections import defaultdict
-from collections.abc import Sequence
-
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+import re
+import sys
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.operators.columns import available, literal_name
 from tallyhouse.operators.merging import union_all
-from tallyhouse.session import for_each, side_by_side, small_table
-from tallyhouse.sources import archive, files
-from tallyhouse.sources.delivery import is_parquet, table_name
+from tallyhouse.session import side_by_side, small_table
+from tallyhouse.sources import files
+from tallyhouse.sources.archive import NOT_BLANK, split_fields
+from tallyhouse.sources.delivery import table_name
 
-log = logging.getLogger(__name__)
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The columns shown in the sample rows of each voting source.
 TURNOUT_SAMPLE = (
@@ -42,10 +49,15 @@ VOTES_SAMPLE = (
     "voix",
 )
 
-# Up to this many text files of a folder are opened one by one, which reads only their start.
-FEW_FILES = 32
-
-_FINDINGS = "file_name string, present boolean, header array<string>, first_row string"
+_FINDINGS = pa.schema(
+    {
+        "file_name": pa.string(),
+        "status": pa.string(),
+        "columns": pa.list_(pa.string()),
+        "header": pa.string(),
+        "first_row": pa.string(),
+    }
+)
 
 
 def _as_json(columns: Sequence[str]) -> Column:
@@ -89,72 +101,74 @@ def inspect_voting_sources(spark: SparkSession, turnout_path: str, votes_path: s
     return union_all(profiles)
 
 
-def _parquet_opening(spark: SparkSession, path: str) -> tuple[list[str], str] | None:
-    rows = spark.read.parquet(path)
-    first = preview(rows, rows.columns, 1)
-    return (rows.columns, first[0]) if first else None
-
-
-def _text_opening(spark: SparkSession, path: str) -> tuple[list[str], str] | None:
-    lines = archive.without_blanks(spark.read.text(path))
-    first = lines.select(archive.split_fields("value"), "value").take(2)
-    return (first[0][0], first[1][1]) if len(first) == 2 else None
-
-
-def _probe_file(spark: SparkSession, path: str) -> tuple:
-    name, opening = posixpath.basename(path), None
-    if present := files.exists(spark, path):
-        read = _parquet_opening if is_parquet(path) else _text_opening
-        try:
-            opening = read(spark, files.literal(path))
-        except (PySparkException, Py4JJavaError) as error:
-            log.warning("Cannot read %s: %s", path, str(error).partition("\n")[0])
-    return name, present, *(opening or (None, None))
-
-
-def _probe_folder(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
-    """Probe many text files of one folder in a single scan."""
-    in_folder = set(files.list_names(spark, folder))
-    unread = [(name, name in in_folder, None, None) for name in names]
-    listed = small_table(spark, unread, _FINDINGS)
-    present = in_folder.intersection(names)
-    if not present:
-        return listed
-    # Spark lists one folder much faster than the same files one by one.
-    paths = [folder] if present == in_folder else [files.join(folder, name) for name in present]
-    lines = spark.read.option("ignoreCorruptFiles", True).text(list(map(files.literal, paths)))
-    found = archive.opening_lines(lines).withColumn("file_name", archive.file_name("path"))
-    return listed.select("file_name", "present").join(found.drop("path"), "file_name", "left")
-
-
-def audit_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Tell of each file whether it is ``missing``, ``unreadable`` or ``readable``.
-
-    Parquet is known by its extension; anything else is read as semicolon-separated text. A file
-    that is corrupt or has no data row is unreadable, and never stops the audit. Readable files
-    come with their columns and first row.
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    """The file system and the path of a location in Hadoop's notation, which escapes nothing."""
+    scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(?://([^/]*))?(.*)", uri).groups("")
+    if scheme == "file":
+        return LocalFileSystem(), path
+    system, root = FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}://{authority}/")
+    return system, root.rstrip("/") + path
+
+
+def _data_files(system: FileSystem, path: str) -> Iterator[str]:
+    """A file itself, or those of a folder that Spark would read, in order."""
+    if system.get_file_info(path).is_file:
+        yield path
+        return
+    for entry in sorted(system.get_file_info(FileSelector(path)), key=lambda entry: entry.path):
+        if not entry.base_name.startswith(("_", ".")):
+            yield from _data_files(system, entry.path)
+
+
+def _parquet_opening(system: FileSystem, path: str) -> dict | None:
+    with pq.ParquetFile(path, filesystem=system, buffer_size=2**20, pre_buffer=False) as source:
+        for batch in source.iter_batches(batch_size=1):
+            row = json.dumps(batch.to_pylist()[0], separators=",:", ensure_ascii=False, default=str)
+            return {"columns": batch.column_names, "first_row": row}
+    return None
+
+
+def _text_opening(system: FileSystem, path: str) -> dict | None:
+    with io.TextIOWrapper(system.open_input_stream(path), "utf-8-sig", "replace") as lines:
+        filled = (line.removesuffix("\n") for line in lines if re.search(NOT_BLANK, line))
+        opening = dict(zip(("header", "first_row"), filled))
+    return opening if "first_row" in opening else None
+
+
+def _probe(uri: str) -> dict:
+    read = _parquet_opening if uri.lower().endswith(".parquet") else _text_opening
+    system, path = _locate(uri)
+    try:
+        if system.get_file_info(path).type == FileType.NotFound:
+            return {"status": "missing"}
+        for file in _data_files(system, path):
+            if opening := read(system, file):
+                return {"status": "readable", **opening}
+    except (OSError, ValueError, OverflowError, pa.ArrowException):
+        pass
+    return {"status": "unreadable"}
+
+
+def _probe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        uris = (uri.rstrip("/") for uri in batch[0].to_pylist())
+        findings = [{"file_name": posixpath.basename(uri), **_probe(uri)} for uri in uris]
+        yield pa.RecordBatch.from_pylist(findings, _FINDINGS)
+
+
+def audit_files(spark: SparkSession, paths: Sequence[str] | DataFrame) -> DataFrame:
+    """Tell of each file or folder of files whether it is ``missing``, ``unreadable`` or ``readable``.
+
+    The paths come as a list or as a one-column table. Parquet is known by its extension; anything
+    else is read as semicolon-separated text. A source that is corrupt or has no data row is
+    unreadable, and never stops the audit. Readable ones come with their columns and first row.
+
+    The executors open the files, through Arrow's file systems, and read only their start.
     """
-    singles, text_files, findings = [], defaultdict(list), []
-    for path in paths:
-        if is_parquet(path):
-            singles.append(path.rstrip("/"))
-        else:
-            folder, name = posixpath.split(path.rstrip("/"))
-            text_files[folder or "."].append(name)
-    for folder, names in text_files.items():
-        if len(names) > FEW_FILES:
-            findings.append(_probe_folder(spark, folder, names))
-        else:
-            singles += [files.join(folder, name) for name in names]
-    probed = for_each(spark, lambda path: _probe_file(spark, path), singles)
-    findings.append(small_table(spark, probed, _FINDINGS))
-
-    readable = F.col("first_row").isNotNull()
-    status = F.when(readable, "readable").when(F.col("present"), "unreadable").otherwise("missing")
-    return union_all(findings).select(
-        "file_name",
-        status.alias("status"),
-        F.when(readable, F.size("header")).alias("column_count"),
-        F.when(readable, F.col("header")).alias("column_names"),
-        "first_row",
-    )
+    listed = paths if isinstance(paths, DataFrame) else small_table(spark, zip(paths), "path string")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    uris = listed.toDF("path").dropna().select(files.qualified(spark, F.col("path")).alias("uri"))
+    findings = uris.repartition(tasks, "uri").mapInArrow(_probe_all, from_arrow_schema(_FINDINGS))
+    names = F.coalesce("columns", split_fields("header"))
+    count = F.array_size(names).alias("column_count")
+    return findings.select("file_name", "status", count, names.alias("column_names"), "first_row")

@@ -7,7 +7,8 @@ import re
 import uuid
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 join = posixpath.join
 
@@ -23,6 +24,15 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def qualified(spark: SparkSession, path: Column) -> Column:
+    """Complete paths with the file system and the working folder that Spark would assume."""
+    system, here = _locate(spark, ".")
+    here = system.makeQualified(here)
+    root = here.toString().removesuffix(here.toUri().getPath())
+    start = F.when(path.startswith("/"), root).otherwise(f"{here.toString().rstrip('/')}/")
+    return F.when(path.rlike("^[A-Za-z][A-Za-z0-9+.-]*:/"), path).otherwise(F.concat(start, path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is there."""
     system, location = _locate(spark, path)
@@ -37,6 +47,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The non-empty files of a folder whose names Spark's readers pass over."""
+    system, pattern = _locate(spark, join(folder, "[_.]*"))
+    entries = system.globStatus(pattern) or []
+    return [entry.getPath().toString() for entry in entries if entry.isFile() and entry.getLen()]
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a file to a new path."""
+    places = (*_locate(spark, source), *_locate(spark, target))
+    copier = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    copier.copy(*places, False, False, spark._jsc.hadoopConfiguration())
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, if absent."""
     system, location = _locate(spark, folder)

@@ -1,6 +1,7 @@
 """Readers and writers. All file contents here are made up, some of them broken on purpose."""
 
 import math
+import os
 import random
 from pathlib import Path
 
@@ -85,6 +86,17 @@ def test_archive_reads_each_file_by_its_own_header(spark, tmp_path):
     ]
 
 
+def test_archive_reads_hidden_names_and_reports_every_skipped_file(spark, tmp_path, caplog):
+    (folder := tmp_path / "files").mkdir()
+    lacking = {f"{number:02}.csv": "Code commune\n1" for number in range(21)}
+    hidden = dict.fromkeys([".2011.csv", "_2012.csv"], "Code commune;Tranche d'âge\n01;a")
+    lay_out(folder, {**lacking, **hidden, "_SUCCESS": ""})
+    read = archive.Archive(spark, str(folder), HEADERS, path := str(tmp_path / "report"))
+    assert rows_of(read.rows()) == [(name, "01", "a") for name in hidden]
+    assert rows_of(spark.read.parquet(path)) == [(name, ["Tranche d'âge"]) for name in lacking]
+    assert path in caplog.text
+
+
 def test_archived_fields_survive_any_layout_and_quoting(spark, tmp_path):
     rng, headers, expected = random.Random(2), {"a": "A", "b": "B;1", "c": 'C "x"'}, []
 
@@ -128,9 +140,7 @@ def test_types_are_inferred_from_every_value(spark):
     ]
 
 
-@pytest.mark.parametrize("few", [0, 100], ids=["in one scan", "one by one"])
-def test_audit_carries_on_past_missing_and_broken_files(spark, tmp_path, monkeypatch, few):
-    monkeypatch.setattr(audit, "FEW_FILES", few)
+def test_audit_carries_on_past_missing_and_broken_files(spark, tmp_path):
     texts = {
         "good[1].csv": f"{MARK}a;b;\n\n1;2;3\n",
         "commas.txt": "a,b\n1,2",
@@ -154,6 +164,19 @@ def test_audit_carries_on_past_missing_and_broken_files(spark, tmp_path, monkeyp
     }
 
 
+@pytest.mark.parametrize("count", [32, 33, 500])
+def test_audit_reads_folders_and_hidden_names_among_any_number_of_paths(spark, tmp_path, count):
+    spark.range(9).write.csv(str(tmp_path / "parts.csv"), header=True)
+    spark.range(3, numPartitions=6).write.parquet(str(tmp_path / "parts.parquet"))
+    names = ["_2012.csv", *(f"{number} %20.csv" for number in range(count - 3))]
+    paths = lay_out(tmp_path, dict.fromkeys(names, "id\n1"))
+    paths += [f"file://{tmp_path}/parts.csv/", os.path.relpath(tmp_path / "parts.parquet")]
+    expected = [(name, "readable", ["id"]) for name in sorted([*names, "parts.csv", "parts.parquet"])]
+    for given in (paths, small_table(spark, zip(paths), "location string")):
+        report = audit.audit_files(spark, given)
+        assert rows_of(report, "file_name", "status", "column_names") == expected
+
+
 def test_inspection_lists_the_first_elections_and_skips_absent_sample_columns(spark, tmp_path):
     elections = [f"{year}_legi_t1" for year in range(1980, 2020)]
     delivery = write_delivery(
