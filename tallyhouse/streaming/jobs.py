@@ -1,9 +1,13 @@
-"""The four streams. Batch boundaries, arrival order and restarts never change their result."""
+"""The four streams. Batch boundaries, arrival order and restarts never change their result.
+
+A file whose name starts with ``_`` or ``.`` counts as still being written, until it is renamed.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from functools import cache
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,51 +16,60 @@ from pyspark.sql.types import StructType
 
 from tallyhouse import config, schemas
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.merging import merge_latest, merge_repeats, union_all, upsert
+from tallyhouse.operators.merging import merge_latest, union_all
 from tallyhouse.operators.ordering import Groups
 from tallyhouse.schemas import BIGINT, DOUBLE, INT, RESULT_KEY, TEXT, fields
 from tallyhouse.scratch import materialize
 from tallyhouse.sources import archive, files
-from tallyhouse.streaming.sink import Pace, absorb, start
+from tallyhouse.streaming.sink import BATCH, Pace, absorb, start
 from tallyhouse.warehouse import marts, staging
 from tallyhouse.warehouse.model import DELIVERY, FACT_CRIME, FACT_TURNOUT, FACT_VOTES
 from tallyhouse.warehouse.staging import Coverage
-from tallyhouse.warehouse.store import Draft, Table, Warehouse, rows_per_year
+from tallyhouse.warehouse.store import Draft, Table, Warehouse, folded, rows_per_year
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def _live_table(name: str, *columns: list) -> Table:
-    return Table(name, "live", StructType([each for group in columns for each in group]), True)
+def _live_table(name: str, merge: str, keys: list, values: list) -> Table:
+    """A table whose readers merge each key's values by a SQL aggregate of the column ``{0}``."""
+    fold = {
+        "keys": [key.name for key in keys],
+        "values": [f"{merge} AS {{0}}".format(value.name) for value in values],
+    }
+    schema = StructType(keys + values + fields(BIGINT, BATCH))
+    return Table(name, "live", schema, by_year=True, fold=fold)
 
 
 LIVE_TURNOUT = _live_table(
     "live_turnout",
+    "max({0})",
     fields(TEXT, *RESULT_KEY),
-    fields(INT, *schemas.TURNOUT_COUNTS),
-    fields(DOUBLE, *schemas.TURNOUT_RATIOS),
+    fields(INT, *schemas.TURNOUT_COUNTS) + fields(DOUBLE, *schemas.TURNOUT_RATIOS),
 )
 LIVE_VOTES = _live_table(
-    "live_votes", fields(TEXT, *FACT_VOTES.natural_key), fields(BIGINT, "voix")
+    "live_votes", "sum({0})", fields(TEXT, *FACT_VOTES.natural_key), fields(BIGINT, "voix")
 )
 LIVE_WINNERS = _live_table(
     "live_winners",
+    f"max_by({{0}}, {BATCH})",
     fields(TEXT, *RESULT_KEY),
-    fields(BIGINT, "nb_candidates", "total_voix"),
-    fields(TEXT, "winner_candidate_nk"),
-    fields(BIGINT, "winner_voix"),
-    fields(TEXT, "runnerup_candidate_nk"),
-    fields(BIGINT, "margin_voix"),
+    fields(BIGINT, "nb_candidates", "total_voix")
+    + fields(TEXT, "winner_candidate_nk")
+    + fields(BIGINT, "winner_voix")
+    + fields(TEXT, "runnerup_candidate_nk")
+    + fields(BIGINT, "margin_voix"),
 )
 LIVE_CRIME = _live_table(
     "live_crime",
-    fields(TEXT, "indicateur", "code_commune"),
-    fields(INT, "annee"),
-    schemas.CRIME_FIGURES.fields,
-    fields(INT, DELIVERY),
+    f"max(struct({DELIVERY}, {{0}} AS value)).value",
+    fields(TEXT, "indicateur", "code_commune") + fields(INT, "annee"),
+    schemas.CRIME_FIGURES.fields + fields(INT, DELIVERY),
 )
 LIVE_JOBSEEKERS = _live_table(
-    "live_jobseekers_year", fields(TEXT, "code_commune"), fields(INT, "annee", *config.AGE_BANDS)
+    "live_jobseekers_year",
+    "max({0})",
+    fields(TEXT, "code_commune") + fields(INT, "annee"),
+    fields(INT, *config.AGE_BANDS),
 )
 SKIPPED_FILES = Table("skipped_jobseeker_files", "live", archive.SKIPPED_FILES)
 
@@ -64,9 +77,8 @@ SKIPPED_FILES = Table("skipped_jobseeker_files", "live", archive.SKIPPED_FILES)
 def follow_turnout(warehouse: Warehouse, inbox: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep ``live_turnout`` at the greatest value reported so far for each measure."""
 
-    def apply_batch(draft: Draft, raw: DataFrame) -> None:
-        batch = FACT_TURNOUT.merge(staging.TURNOUT.stage(raw))
-        absorb(draft, LIVE_TURNOUT, batch, RESULT_KEY, FACT_TURNOUT.merge)
+    def apply_batch(draft: Draft, raw: DataFrame, number: int) -> None:
+        absorb(draft, LIVE_TURNOUT, FACT_TURNOUT.merge(staging.TURNOUT.stage(raw)), number)
 
     stream = pace.reader(warehouse.spark).schema(schemas.TURNOUT).parquet(inbox)
     return start(stream, warehouse, [LIVE_TURNOUT], apply_batch, pace)
@@ -82,21 +94,20 @@ def follow_station_winners(
     """
     coverage = Coverage(raw_turnout)
 
-    def add_up(votes: DataFrame) -> DataFrame:
-        return merge_repeats(votes, FACT_VOTES.natural_key, ["voix"], summed=["voix"])
-
-    def apply_batch(draft: Draft, raw: DataFrame) -> None:
+    def apply_batch(draft: Draft, raw: DataFrame, number: int) -> None:
         known = coverage.of_known_elections(coverage.screen(staging.VOTES, raw))
-        batch = add_up(staging.VOTES.stage(known))
-        batch = absorb(draft, LIVE_VOTES, batch, FACT_VOTES.natural_key, add_up)
+        counts = staging.VOTES.stage(known).fillna({"voix": 0})
+        batch = materialize(folded(counts, LIVE_VOTES.fold), draft.spark)
+        absorb(draft, LIVE_VOTES, batch, number)
+        stored = draft.read(LIVE_VOTES.name, rows_per_year(batch))
+        for name in RESULT_KEY:
+            stored = stored.where(F.col(name).between(*batch.agg(F.min(name), F.max(name)).first()))
         touched = materialize(batch.select(*RESULT_KEY).distinct())
-        years = rows_per_year(touched)
-        votes = lookup(draft.read(LIVE_VOTES.name, years), touched, RESULT_KEY, "left_semi")
+        votes = materialize(lookup(stored, touched, RESULT_KEY, "left_semi"))
         totals = votes.groupBy(*RESULT_KEY).agg(F.sum("voix").alias("total_voix"))
         leaders = marts.leaders(Groups.of(votes, RESULT_KEY), "candidate_nk")
-        leaders = leaders.join(totals, list(RESULT_KEY)).select(*LIVE_WINNERS.schema.names)
-        rows = upsert(draft.read(LIVE_WINNERS.name, years), materialize(leaders), RESULT_KEY)
-        draft.replace_years(LIVE_WINNERS, rows, years)
+        leaders = leaders.join(totals, list(RESULT_KEY)).drop("runnerup_voix")
+        absorb(draft, LIVE_WINNERS, leaders, number)
 
     stream = pace.reader(warehouse.spark).schema(schemas.VOTES).parquet(inbox)
     return start(stream, warehouse, [LIVE_WINNERS, LIVE_VOTES], apply_batch, pace)
@@ -111,16 +122,13 @@ def follow_jobseeker_files(
     """
     coverage = Coverage(raw_turnout)
 
-    def greatest(counts: DataFrame) -> DataFrame:
-        return merge_repeats(counts, marts.CONTEXT_KEY, list(config.AGE_BANDS))
-
-    def apply_batch(draft: Draft, arrivals: DataFrame) -> None:
-        paths = [path for (path,) in arrivals.collect()]
-        arrived = archive.Archive(warehouse.spark, inbox, only=paths)
+    def apply_batch(draft: Draft, arrivals: DataFrame, number: int) -> None:
+        paths = [unquote(path) for (path,) in arrivals.collect()]
+        arrived = archive.Archive(warehouse.spark, paths)
         if arrived.skipped_count:
             draft.append(SKIPPED_FILES, arrived.skipped_files())
         staged = staging.JOBSEEKERS.stage(coverage.screen(staging.JOBSEEKERS, arrived.rows()))
-        absorb(draft, LIVE_JOBSEEKERS, marts.year_end_counts(staged), marts.CONTEXT_KEY, greatest)
+        absorb(draft, LIVE_JOBSEEKERS, marts.year_end_counts(staged), number)
 
     # The stream yields only the paths of a batch, at most ``files_per_batch`` of them.
     arrivals = pace.reader(warehouse.spark).load(inbox, "binaryFile", _BINARY_FILE_SCHEMA)
@@ -146,10 +154,10 @@ def follow_crime_deliveries(
         known = coverage_of(number).screen(staging.CRIME, raw.where(F.col(DELIVERY) == number))
         return staging.CRIME.stage(known)
 
-    def apply_batch(draft: Draft, raw: DataFrame) -> None:
-        if numbers := [number for (number,) in raw.select(DELIVERY).distinct().collect()]:
-            batch = latest(union_all(facts_of(number, raw) for number in numbers))
-            absorb(draft, LIVE_CRIME, batch, FACT_CRIME.natural_key, latest)
+    def apply_batch(draft: Draft, raw: DataFrame, number: int) -> None:
+        if deliveries := [each for (each,) in raw.select(DELIVERY).distinct().collect()]:
+            batch = latest(union_all(facts_of(each, raw) for each in deliveries))
+            absorb(draft, LIVE_CRIME, batch, number)
 
     reader = pace.reader(warehouse.spark).schema(schemas.CRIME)
     number = F.regexp_extract("_metadata.file_path", r"/delivery-([^/]*)/[^/]*$", 1).cast("int")

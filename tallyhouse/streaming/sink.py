@@ -1,8 +1,9 @@
 """Folding micro-batches into stored tables, exactly once.
 
 No row is ever too late, so a watermark could never release any state. The stored table is the
-state instead: each batch is merged into the years it touches and published together with its
-batch number, by which a batch that Spark replays after a crash is recognised and skipped.
+state instead. Every stream's merge is associative, so a batch is only reduced and appended, and
+readers fold the rows of a key. It is published together with its batch number, by which a batch
+that Spark replays after a crash is recognised and skipped.
 """
 
 from __future__ import annotations
@@ -11,11 +12,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from tallyhouse.operators.merging import absent_from
 from tallyhouse.scratch import materialize, scratch_scope
-from tallyhouse.warehouse.store import Draft, Table, Warehouse, rows_per_year
+from tallyhouse.warehouse.store import Draft, Table, Warehouse, folded
+
+BATCH = "batch"
+
+# Every 16th batch folds the last 16 into one part, every 256th the last 256, and so on. A row is
+# thus rewritten, and a key repeated, only logarithmically often.
+COMPACTION = 16
 
 
 @dataclass(frozen=True)
@@ -38,32 +45,30 @@ class Pace:
         )
 
 
-def absorb(
-    draft: Draft,
-    table: Table,
-    batch: DataFrame,
-    keys: Sequence[str],
-    combine: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Merge a batch that holds each key once into a table, and return the batch as stored.
+def absorb(draft: Draft, table: Table, batch: DataFrame, number: int) -> None:
+    """Append a reduced batch to a table that readers fold, and compact the table when it is due.
 
-    ``combine`` reduces a stored row and a batch row of the same key to one. Stored rows that the
-    batch does not touch are copied along without a shuffle whenever the batch is small.
+    The rows get the batch's number as ``batch``, for folds in which the latest one wins.
     """
-    batch = materialize(batch, draft.spark)
-    if years := rows_per_year(batch):
-        stored = draft.read(table.name, years)
-        touched = stored.join(batch, list(keys), "left_semi")
-        rows = absent_from(stored, batch, keys).unionByName(combine(touched.unionByName(batch)))
-        draft.replace_years(table, rows, years)
-    return batch
+    span = 1
+    while (number + 1) % (span * COMPACTION) == 0:
+        span *= COMPACTION
+    written_in = draft.notes(table.name).get("written_in", {})
+    due = [part for part, when in written_in.items() if when > number - span]
+    if due:
+        earlier = draft.read_parts(table.name, due).withColumn(BATCH, F.lit(number - 1))
+        latest = materialize(batch, draft.spark).withColumn(BATCH, F.lit(number))
+        batch = folded(earlier.unionByName(latest), table.fold)
+    draft.replace_parts(table, batch.withColumn(BATCH, F.lit(number)), due)
+    parts = draft.parts(table.name)
+    draft.annotate(table.name, written_in={part: written_in.get(part, number) for part in parts})
 
 
 def start(
     stream: DataFrame,
     warehouse: Warehouse,
     tables: Sequence[Table],
-    apply_batch: Callable[[Draft, DataFrame], None],
+    apply_batch: Callable[[Draft, DataFrame, int], None],
     pace: Pace,
 ) -> StreamingQuery:
     """Start or resume the stream that maintains the given tables; the first one names it."""
@@ -81,7 +86,7 @@ def start(
             raise RuntimeError(f"{name} is ahead of its stream, whose checkpoint must be lost.")
         if number > applied:
             with scratch_scope():
-                apply_batch(draft, batch)
+                apply_batch(draft, batch, number)
             draft.annotate(name, batch=number)
             draft.publish()
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.config import COUNTRY, Scope
 from tallyhouse.operators.merging import union_all
+from tallyhouse.scratch import scratch_scope
 from tallyhouse.session import for_each, side_by_side
 from tallyhouse.sources import files
 from tallyhouse.sources.delivery import Delivery
@@ -25,7 +26,7 @@ LAYERS = ("raw", "stg", "dwh", "mart")
 
 
 class DeliveryRefused(RuntimeError):
-    """A strict load met invalid rows."""
+    """A delivery was not loaded, as when a strict load meets invalid rows."""
 
 
 class NothingToResume(RuntimeError):
@@ -70,7 +71,7 @@ def load(
     Raises:
         DeliveryRefused: In a strict load, if a row is rejected.
     """
-    with run_log.logged_run(warehouse) as run:
+    with run_log.logged_run(warehouse) as run, scratch_scope():
         staging = Staging(warehouse.spark, delivery, scope)
         draft = warehouse.draft()
 
@@ -96,7 +97,7 @@ def resume(warehouse: Warehouse, on_written: Progress | None = None) -> Release:
     needed = {table.name for source in SOURCES for table in (source.table, source.rejects_table)}
     if draft is None or not needed <= draft.written:
         raise NothingToResume(f"{warehouse.root} holds no fully staged, unfinished load.")
-    with run_log.logged_run(warehouse) as run:
+    with run_log.logged_run(warehouse) as run, scratch_scope():
         return _complete(draft, run, on_written)
 
 
@@ -135,8 +136,9 @@ def quick_load(
     They end up as after ``load``, but staging, rejected rows and the run are not recorded.
     """
     draft = warehouse.draft()
-    staging = Staging(warehouse.spark, delivery, scope)
-    merge_delivery(draft, staging.staged, delivery.number, targets)
+    with scratch_scope():
+        staging = Staging(warehouse.spark, delivery, scope)
+        merge_delivery(draft, staging.staged, delivery.number, targets)
     return draft.publish()
 
 

@@ -13,7 +13,7 @@ from tallyhouse.scratch import materialize
 from tallyhouse.session import for_each
 from tallyhouse.warehouse.model import DELIVERY, DIMENSIONS, FACTS, Dimension, Fact
 from tallyhouse.warehouse.staging import Source
-from tallyhouse.warehouse.store import Draft, rows_per_year, with_year
+from tallyhouse.warehouse.store import Draft, values_of, with_year
 
 Progress = Callable[[str], None]
 
@@ -42,7 +42,7 @@ def merge_dimension(draft: Draft, dimension: Dimension, staged: DataFrame, deliv
 
 
 def merge_fact(draft: Draft, fact: Fact, staged: DataFrame, delivery: int) -> None:
-    """Upsert a fact, rewriting only the years that the staged rows touch.
+    """Upsert a fact, rewriting only the elections, or else years, that the staged rows touch.
 
     Rows whose dimension member is unknown are dropped.
     """
@@ -54,9 +54,11 @@ def merge_fact(draft: Draft, fact: Fact, staged: DataFrame, delivery: int) -> No
         draft.replace(fact.table, batch)
         return
     batch = materialize(batch)
-    years = rows_per_year(batch)
-    rows = upsert(draft.read(fact.name, years), batch, fact.key)
-    draft.replace_years(fact.table, rows, years, offered=sum(years.values()))
+    counted = batch.groupBy(fact.table.divided_by).count().collect()
+    offered = {tuple(values): count for *values, count in counted}
+    touched = [part for part in draft.parts(fact.name) if values_of(part) in offered]
+    rows = upsert(draft.read_parts(fact.name, touched), batch, fact.key)
+    draft.replace_parts(fact.table, rows, touched, offered=sum(offered.values()))
 
 
 def merge_delivery(

@@ -56,7 +56,7 @@ class Dimension:
 
 @dataclass(frozen=True)
 class Fact:
-    """A fact. Stored rows refer to the dimensions by id and are kept by year.
+    """A fact. Stored rows refer to the dimensions by id, and are kept by year and election.
 
     Attributes:
         natural_key: The key as the staged rows spell it.
@@ -90,7 +90,9 @@ class Fact:
             columns += fields(INT, "annee")
         for name in self.own_key + self.measures:
             columns += fields(BIGINT if name in self.summed else staged[name].dataType, name)
-        return Table(self.name, "dwh", StructType(columns + fields(INT, DELIVERY)), by_year=True)
+        election = ELECTION.id_column if ELECTION in self.dimensions else None
+        schema = StructType(columns + fields(INT, DELIVERY))
+        return Table(self.name, "dwh", schema, by_year=True, then_by=election)
 
     def merge(self, staged: DataFrame) -> DataFrame:
         """One row per natural key of the staged rows."""

@@ -8,7 +8,8 @@ is *rejected* with a reason, and all others are *staged*. Repeated rows stay rep
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from contextvars import copy_context
 from functools import reduce
 from operator import or_
 from threading import Lock
@@ -23,8 +24,9 @@ from tallyhouse.functions.numbers import finite_or_null, lenient_count
 from tallyhouse.functions.periods import is_election_id, is_quarter, quarter_parts
 from tallyhouse.functions.text import empty_as_null, identity_key, pad_code
 from tallyhouse.operators.joins import KeySet
-from tallyhouse.scratch import scratch_scope
+from tallyhouse.session import small_table
 from tallyhouse.sources.delivery import Delivery
+from tallyhouse.sources.parquet import read_declared
 from tallyhouse.warehouse.store import Table
 
 
@@ -206,6 +208,13 @@ class _Jobseekers(Source):
 TURNOUT, VOTES, CRIME, JOBSEEKERS = SOURCES = (_Turnout(), _Votes(), _Crime(), _Jobseekers())
 
 
+def extract_crime(spark: SparkSession, path: str, codes: Iterable[str] | KeySet) -> DataFrame:
+    """The staged crime rows whose municipality code, as stored, is one of any number of codes."""
+    if not isinstance(codes, KeySet):
+        codes = KeySet(small_table(spark, zip(codes), "code string"), "code")
+    return CRIME.stage(codes.keep(read_declared(spark, path, schemas.CRIME), CRIME.place()))
+
+
 class Coverage:
     """The elections and places that a turnout table covers, which filter the other sources."""
 
@@ -214,12 +223,14 @@ class Coverage:
         self.turnout = TURNOUT.stage(raw_turnout.where(TURNOUT.wanted(scope)))
         self._known: dict[str, KeySet] = {}
         self._locks = {name: Lock() for name in ("id_election", "id_brut_miom", "code_commune")}
+        # Key sets are found on first use, but must last as long as the scratch scope around this.
+        self._context = copy_context()
 
     def known(self, column: str) -> KeySet:
         """The elections, stations or municipalities of the staged turnout, found only once."""
-        with self._locks[column], scratch_scope(keep=True):
+        with self._locks[column]:
             if column not in self._known:
-                self._known[column] = KeySet(self.turnout, column)
+                self._known[column] = self._context.copy().run(KeySet, self.turnout, column)
         return self._known[column]
 
     def screen(self, source: Source, raw: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ folder, and a numbered *release* file lists the folders that make up each table.
 the latest release: they see all of a load or none of it. One job writes at a time; a second
 one fails when it tries to publish.
 
-    <root>/<layer>/<table>/write=<id>/[annee=<year>/]part-*.parquet
+    <root>/<layer>/<table>/write=<id>/[annee=<year>/[<column>=<value>/]]part-*.parquet
     <root>/_releases/<number>.json
     <root>/_drafts/<number>/<id>/*.json
 """
@@ -13,14 +13,16 @@ one fails when it tries to publish.
 from __future__ import annotations
 
 import json
-import posixpath
+import re
 import uuid
 from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.periods import election_year
@@ -37,18 +39,28 @@ class Table:
         schema: Fixed columns and types. Without one, each replacement brings its own.
         by_year: Keep one folder per year, so that an update rewrites only the years it touches.
             The year is the column ``annee``, or else the year in ``id_election``.
+        then_by: An integer column with few values, by which each year's folder is divided further.
+        fold: For a table that is only appended to, the SQL by which readers merge the rows of one
+            key: the ``keys``, and the aggregates that give the ``values``.
     """
 
     name: str
     layer: str
     schema: StructType | None = None
     by_year: bool = False
+    then_by: str | None = None
+    fold: Mapping[str, list[str]] | None = field(default=None, hash=False)
 
     @property
     def folder(self) -> str:
         """The table's place under the warehouse root."""
         return files.join(self.layer, self.name)
 
+    @property
+    def divided_by(self) -> list[str]:
+        """The columns whose values name the table's parts."""
+        return ["annee", *filter(None, [self.then_by])] if self.by_year else []
+
 
 @dataclass(frozen=True)
 class Version:
@@ -58,6 +70,7 @@ class Version:
     schema: dict[str, Any]
     parts: list[str]
     notes: dict[str, Any] = field(default_factory=dict)
+    fold: Mapping[str, list[str]] | None = None
 
 
 def with_year(rows: DataFrame) -> DataFrame:
@@ -70,9 +83,19 @@ def rows_per_year(rows: DataFrame) -> dict[int, int]:
     return dict(with_year(rows).groupBy("annee").count().collect())
 
 
+def values_of(part: str) -> tuple[int, ...]:
+    """The year, and the value of any further dividing column, that a part of a table holds."""
+    return tuple(map(int, re.findall(r"/\w+=(-?\d+)", part)))
+
+
 def year_of(part: str) -> int:
     """The year that a part of a table stored by year holds."""
-    return int(posixpath.basename(part).removeprefix("annee="))
+    return values_of(part)[0]
+
+
+def folded(rows: DataFrame, fold: Mapping[str, list[str]]) -> DataFrame:
+    """Merge the rows of each key as a table's ``fold`` says."""
+    return rows.groupBy(fold["keys"]).agg(*map(F.expr, fold["values"]))
 
 
 def _new_id() -> str:
@@ -103,17 +126,23 @@ class Release:
 
     def read(self, name: str, years: Collection[int] | None = None) -> DataFrame:
         """Read a table, or only some years of one that is stored by year."""
+        parts = self.parts(name)
+        return self.read_parts(name, [p for p in parts if years is None or year_of(p) in years])
+
+    def read_parts(self, name: str, parts: Collection[str]) -> DataFrame:
+        """Read some of a table's parts."""
         if name not in self.versions:
             raise LookupError(f"{self.warehouse.root} has no table {name}.")
         version = self.versions[name]
         schema = StructType.fromJson(version.schema)
-        parts = [part for part in version.parts if years is None or year_of(part) in years]
-        if not parts:
-            return small_table(self.spark, [], schema)
-        folder = self.warehouse.path(version.folder)
-        reader = self.spark.read.schema(schema).option("basePath", folder)
-        rows = reader.parquet(*(files.join(folder, part) for part in parts))
-        return rows.to(schema.toNullable())
+        if parts:
+            folder = self.warehouse.path(version.folder)
+            reader = self.spark.read.schema(schema).option("basePath", folder)
+            rows = reader.parquet(*(files.join(folder, part) for part in parts))
+            rows = rows.to(schema.toNullable())
+        else:
+            rows = small_table(self.spark, [], schema)
+        return folded(rows, version.fold) if version.fold else rows
 
 
 class Draft(Release):
@@ -144,13 +173,19 @@ class Draft(Release):
         kept = [part for part in self.parts(table.name) if year_of(part) not in years]
         self._write(table, rows, kept, notes)
 
+    def replace_parts(
+        self, table: Table, rows: DataFrame, parts: Collection[str], **notes: Any
+    ) -> None:
+        """Put rows in the place of some of a table's parts."""
+        self._write(table, rows, [p for p in self.parts(table.name) if p not in parts], notes)
+
     def append(self, table: Table, rows: DataFrame, **notes: Any) -> None:
         """Add rows to a table."""
         self._write(table, rows, self.parts(table.name), notes)
 
     def annotate(self, name: str, **notes: Any) -> None:
-        """Replace the notes that will be published with a table."""
-        self.versions[name] = replace(self.versions[name], notes=notes)
+        """Add to the notes that will be published with a table."""
+        self.versions[name] = replace(self.versions[name], notes=self.notes(name) | notes)
         self.written.add(name)
 
     def publish(self, only: Iterable[str] | None = None) -> Release:
@@ -164,19 +199,23 @@ class Draft(Release):
     def _write(self, table: Table, rows: DataFrame, kept: list[str], notes: dict) -> None:
         if table.schema is not None:
             rows = conform(rows, table.schema)
-        part = f"write={_new_id()}"
-        path = self.warehouse.path(table.folder, part)
-        if table.by_year:
-            with_year(rows).write.partitionBy("annee").parquet(path)
-            names = files.list_names(self.spark, path)
-            added = [files.join(part, name) for name in names if name.startswith("annee=")]
-        else:
-            rows.write.parquet(path)
-            added = [part]
+        added = [f"write={_new_id()}"]
+        # Rebalancing gathers each part's rows into files of the advisory size, in as many tasks
+        # as that takes. Without it every task writes a file into every part.
+        columns = table.divided_by
+        sized = with_year(rows).hint("rebalance", *columns) if columns else rows
+        sized.write.partitionBy(columns).parquet(self.warehouse.path(table.folder, *added))
+        for column in columns:
+            added = [
+                files.join(part, name)
+                for part in added
+                for name in files.list_names(self.spark, self.warehouse.path(table.folder, part))
+                if name.startswith(f"{column}=")
+            ]
         self._record(table, rows.schema, kept + added, notes)
 
     def _record(self, table: Table, schema: StructType, parts: list[str], notes: dict) -> None:
-        version = Version(table.folder, schema.jsonValue(), parts, notes)
+        version = Version(table.folder, schema.jsonValue(), parts, notes, table.fold)
         entry = json.dumps({table.name: asdict(version)})
         files.write_new_text(self.spark, files.join(self._journal, f"{_new_id()}.json"), entry)
         self.versions[table.name] = version
@@ -245,18 +284,18 @@ class Warehouse:
         states = [*map(self.release, range(first_kept, latest.number)), latest]
         states += filter(None, [self.unfinished_draft()])
         versions = [version for state in states for version in state.versions.values()]
-        used = {self.path(version.folder, part) for version in versions for part in version.parts}
-        partly_used = set(map(posixpath.dirname, used))
+        used = {files.join(version.folder, part) for version in versions for part in version.parts}
+        partly_used = {str(parent) for path in used for parent in PurePosixPath(path).parents}
 
         def unused_within(folder: str) -> Iterator[str]:
-            for name in files.list_names(self.spark, folder):
+            for name in files.list_names(self.spark, self.path(folder)):
                 path = files.join(folder, name)
                 if path in partly_used:
                     yield from unused_within(path)
-                elif name.startswith(("write=", "annee=")) and path not in used:
-                    yield path
+                elif "=" in name and path not in used:
+                    yield self.path(path)
 
-        tables = sorted({self.path(version.folder) for version in versions})
+        tables = sorted({version.folder for version in versions})
         return [path for table in tables for path in unused_within(table)]
 
     def _drafts_after(self, base: Release) -> str:

@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse import scratch
 from tallyhouse.analysis import results, selection
 from tallyhouse.operators.columns import SchemaMismatch
 from tallyhouse.session import small_table
@@ -154,6 +155,26 @@ def test_a_revised_figure_alone_reaches_the_next_years_features(warehouse, first
     assert rows_of(features, "annee", "delinq_cambriolages_nombre") == [(2017, 99), (2022, 5)]
 
 
+def test_a_recount_leaves_the_files_of_other_elections_alone(warehouse, tmp_path):
+    def load_rounds(number: int, *rounds: str) -> set[str]:
+        votes = [vote("Roux", number, election) for election in rounds]
+        delivery = write_delivery(tmp_path, number, turnout=map(turnout, rounds), votes=votes)
+        release = load.quick_load(warehouse, delivery, [model.FACT_VOTES])
+        return set(release.read("fact_votes").inputFiles())
+
+    before, after = load_rounds(1, "2022_legi_t1", "2022_legi_t2"), load_rounds(2, "2022_legi_t2")
+    assert len(before & after) == len(after - before) == 1
+    assert rows_of(warehouse.read("fact_votes"), "voix") == [(1,), (2,)]
+    assert [folder in min(before - after) for folder in warehouse.unused_folders()] == [True]
+
+
+def test_a_load_leaves_no_scratch_folder(warehouse, first, second, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda spark: str(tmp_path / "shared"))
+    for delivery in (first, second):
+        load.quick_load(warehouse, delivery, [model.FACT_VOTES])
+    assert list((tmp_path / "shared").iterdir()) == []
+
+
 def test_a_tie_goes_to_the_candidate_who_was_known_first(history):
     changes = results.changed_winners(history["loaded"], history["reloaded"], delivery=2)
     columns = ("old_nuance", "old_voix", "new_nuance", "new_voix")

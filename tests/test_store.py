@@ -44,6 +44,16 @@ def test_a_table_without_a_year_column_is_stored_by_its_elections_year(spark, wa
     assert rows_of(draft.read("yearly", [2022])) == [("2022_b",)]
 
 
+def test_files_are_sized_by_their_rows_and_not_by_the_writing_tasks(spark, warehouse, configure):
+    rows = spark.range(60_000, numPartitions=12).selectExpr("int(id % 3) AS annee", "md5(string(id))")
+    draft = warehouse.draft()
+    draft.replace(YEARLY, rows)
+    assert len(draft.read("yearly").inputFiles()) == 3
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "300k"})
+    draft.replace(YEARLY, rows)
+    assert 1 < len(draft.read("yearly", [0]).inputFiles()) < 12
+
+
 def test_the_second_of_two_writers_fails(warehouse, figures):
     first, second = warehouse.draft(), warehouse.draft()
     first.replace(FLAT, figures((2020, "first")))

@@ -8,10 +8,18 @@ import pytest
 from tallyhouse.plans import inputs
 from tallyhouse.plans.definitions import definition, standalone
 from tallyhouse.schemas import JOBSEEKER_HEADERS
-from tallyhouse.streaming import jobs
+from tallyhouse.streaming import jobs, sink
 from tallyhouse.streaming.sink import Pace
 from tallyhouse.warehouse.store import Draft
-from tests.support import assert_matches_sql, jobseekers, rows_of, turnout, write_delivery
+from tests.support import (
+    assert_matches_sql,
+    jobseekers,
+    rows_of,
+    turnout,
+    vote,
+    write_delivery,
+    write_source,
+)
 
 ONE_BY_ONE = Pace(files_per_batch=1)
 
@@ -32,6 +40,30 @@ def test_turnout_reaches_the_fact(warehouse, awkward, tmp_path):
     assert_matches_sql(warehouse.read("live_turnout"), awkward, definition("fact_turnout"))
 
 
+def test_a_one_row_batch_writes_one_row(spark, warehouse, tmp_path):
+    def files_after(name: str, reports: list[dict]) -> set[str]:
+        write_source(tmp_path / "inbox" / name, "turnout", reports)
+        jobs.follow_turnout(warehouse, str(tmp_path / "inbox")).awaitTermination()
+        return set(warehouse.read("live_turnout").inputFiles())
+
+    before = files_after("all", [turnout(station=f"{n:05}", votants=1) for n in range(500)])
+    after = files_after("one", [turnout(station="00000", votants=7)])
+    assert before < after and spark.read.parquet(*after - before).count() == 1
+    assert rows_of(warehouse.read("live_turnout"), "votants") == [(1,)] * 499 + [(7,)]
+
+
+def test_compaction_keeps_the_parts_few_and_the_leader_right(spark, warehouse, tmp_path, monkeypatch):
+    monkeypatch.setattr(sink, "COMPACTION", 2)
+    known, inbox = write_delivery(tmp_path, turnout=[turnout()]).read(spark, "turnout"), tmp_path / "in"
+    states = []
+    for number, instalment in enumerate([("a", 5), ("b", 9), ("a", None), ("a", 6), ("b", 1)]):
+        write_source(inbox / str(number), "votes", [vote(*instalment)])
+        jobs.follow_station_winners(warehouse, str(inbox), known).awaitTermination()
+        (lead,) = rows_of(warehouse.read("live_winners"), "winner_voix", "margin_voix")
+        states.append((*lead, len(warehouse.latest().parts("live_votes"))))
+    assert states == [(5, None, 1), (9, 4, 1), (9, 4, 2), (11, 2, 1), (11, 1, 2)]
+
+
 def test_votes_count_once_when_a_published_batch_is_replayed(
     spark, warehouse, awkward, tmp_path, monkeypatch
 ):
