@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import product, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tallyhouse.operators.columns import melt
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.merging import union_all
 from tallyhouse.operators.ordering import with_running_total
 from tallyhouse.operators.quantiles import quantile_grids
 from tallyhouse.schemas import DOUBLE, fields
@@ -26,42 +28,82 @@ def varies(column: str) -> Column:
     return F.min(column) < F.max(column)
 
 
+def _scaled(covariance: Column, x_spread: Column, y_spread: Column) -> Column:
+    r = F.try_divide(covariance, x_spread * y_spread)
+    return F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
+
+
+def _spread(column: str) -> Column:
+    return F.when(varies(column), F.stddev_pop(column))
+
+
 def coefficient(x: str, y: str) -> Column:
     """Aggregate: Pearson's r of two columns without nulls; null if either is constant."""
-    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
-    return F.when(varies(x) & varies(y), F.when(F.abs(r) > 1, F.signum(r)).otherwise(r))
+    return _scaled(F.covar_pop(x, y), _spread(x), _spread(y))
 
 
 def pearson(
     rows: DataFrame, left: Sequence[str], right: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Correlate each ``left`` column with each ``right`` one in a single pass.
+    """Correlate each ``left`` column with each ``right`` one, from one pass of co-moments.
 
     Only rows complete in all the columns count. The result has ``left_column``,
     ``right_column``, ``n`` and ``r`` for every group that has such rows.
     """
-    complete = rows.dropna(subset=[*left, *right])
-    lefts = melt(complete, [*by, *right], left, "left_column", "_x")
-    both = melt(lefts, [*by, "left_column", "_x"], right, "right_column", "_y")
-    return both.groupBy(*by, "left_column", "right_column").agg(
-        F.count("*").alias("n"), coefficient("_x", "_y").alias("r")
+    groups = rows.dropna(subset=[*left, *right]).groupBy(*by)
+    moments = groups.agg(
+        F.count("*").alias("n"),
+        F.array(*map(_spread, left)).alias("_left"),
+        F.array(*map(_spread, right)).alias("_right"),
+        F.array(*starmap(F.covar_pop, product(left, right))).alias("_covariances"),
+    )
+    pairs = moments.where("n > 0").select("*", F.posexplode("_covariances").alias("_at", "_xy"))
+    x, y = (F.col("_at") / len(right)).cast("int"), F.col("_at") % len(right)
+    return pairs.select(
+        *by,
+        F.lit(list(left))[x].alias("left_column"),
+        F.lit(list(right))[y].alias("right_column"),
+        "n",
+        _scaled(F.col("_xy"), F.col("_left")[x], F.col("_right")[y]).alias("r"),
     )
 
 
-def average_ranks(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def average_ranks(
+    rows: DataFrame, columns: Sequence[str], shared: Sequence[str] = ()
+) -> DataFrame:
     """Replace the values of complete rows by their ranks from 1. Ties share their mean rank.
 
-    Ranks are worked out per distinct value, so a very common value costs no more than a rare one.
+    Ranks are worked out per distinct value and looked up, so the rows are never multiplied before
+    a shuffle, and a very common value costs no more than a rare one.
+
+    Args:
+        shared: Those of the columns whose values many rows have in common, all at once. They are
+            ranked once per combination, weighted by its rows. The result is the same.
     """
-    complete = rows.select(*columns).dropna()
-    numbered = materialize(complete.withColumn("_row", F.monotonically_increasing_id()))
-    cells = melt(numbered, ["_row"], columns, "_column", "_value")
-    counts = cells.groupBy("_column", "_value").count()
-    rank = F.col("running_total") - (F.col("count") - 1) / 2
-    ranks = with_running_total(counts, ["_column"], ["_value"], "count").withColumn("_rank", rank)
-    ranked = lookup(cells, ranks.select("_column", "_value", "_rank"), ["_column", "_value"])
-    picks = (F.max(F.when(F.col("_column") == name, F.col("_rank"))) for name in columns)
-    return ranked.groupBy("_row").agg(*picks).drop("_row").toDF(*columns)
+    own, key = [name for name in columns if name not in shared], "_combination"
+    combination = F.struct(F.lit(0).alias("_any"), *shared).alias(key)
+    complete = materialize(rows.dropna(subset=list(columns)).select(*own, combination))
+    combinations = materialize(complete.groupBy(key).count()).select("*", f"{key}.*")
+
+    def cells(table: DataFrame, names: Sequence[str]) -> DataFrame:
+        return melt(table, [key, "count"], names, "_column", "_value")
+
+    parts = ((complete.withColumn("count", F.lit(1)), own), (combinations, shared))
+    counted = union_all(cells(table, names) for table, names in parts if names)
+    counts = materialize(counted.groupBy("_column", "_value").agg(F.sum("count").alias("count")))
+    rank = (F.col("running_total") - (F.col("count") - 1) / 2).alias("_rank")
+    totals = with_running_total(counts, ["_column"], ["_value"], "count")
+    ranks = materialize(totals.select("_column", "_value", rank))
+
+    for name in own:
+        table = ranks.where(F.col("_column") == name).select("_value", F.col("_rank").alias(name))
+        valued = complete.withColumn("_value", F.col(name).cast("double")).drop(name)
+        complete = lookup(valued, table, ["_value"])
+    if shared:
+        ranked = lookup(cells(combinations, shared), ranks, ["_column", "_value"])
+        picks = (F.max(F.when(F.col("_column") == n, F.col("_rank"))).alias(n) for n in shared)
+        complete = lookup(complete, ranked.groupBy(key).agg(*picks), [key])
+    return complete.select(*columns)
 
 
 def approximate_ranks(rows: DataFrame, columns: Sequence[str], steps: int = 200) -> DataFrame:
