@@ -17,7 +17,12 @@ from tallyhouse.models.examples import Classifier
 from tallyhouse.models.forest import RandomForest
 from tallyhouse.models.kmeans import RestartedKMeans
 from tallyhouse.operators.columns import available
+from tallyhouse.operators.merging import union_all
 from tallyhouse.session import for_each, side_by_side, small_table
+from tallyhouse.sources.delivery import Delivery
+from tallyhouse.warehouse import mart_tables, marts
+from tallyhouse.warehouse.staging import Staging
+from tallyhouse.warehouse.star import DeliveryStar
 from tallyhouse.warehouse.store import Draft, Release, Table, Warehouse
 
 SUMMARY = "study_summary"
@@ -41,6 +46,7 @@ class StudySettings:
     """What to vary in a study. The hold-out always uses the forest, whichever model scores best."""
 
     years: int = config.STUDY_YEARS
+    max_fit_rows: int = classification.MAX_FIT_ROWS
     models: Mapping[str, Classifier] = field(default_factory=lambda: classification.MODELS)
     forest: RandomForest = RandomForest()
     kmeans: RestartedKMeans = RestartedKMeans()
@@ -67,6 +73,56 @@ def run_study(
     return draft.publish()
 
 
+def study_area(
+    delivery: Delivery,
+    scope: config.Scope,
+    output: Warehouse,
+    settings: StudySettings = StudySettings(),
+) -> Release:
+    """Store one area's feature table, built straight from the sources, and study it on its own."""
+    draft, star = output.draft(), DeliveryStar(Staging(output.spark, delivery, scope))
+    draft.replace(mart_tables.FINAL, marts.final_features(star))
+    return run_study(draft.publish().read(mart_tables.FINAL.name), output, settings)
+
+
+def findings(results: Release) -> DataFrame:
+    """A study's main figures in one long table, each with the number of rows ``n`` behind it.
+
+    Exact figures are in ``value``, and those that depend on a random fit in ``fitted_value``.
+    """
+    summary = results.read(SUMMARY).first()
+    classified, clustered = summary.rows_classified, summary.rows_clustered
+    pair = "concat_ws('|', vote_column, socio_column)"
+    exact = (
+        ("pearson", "pearson_matrix", "true", pair, "n", "max(r)"),
+        ("spearman", "spearman_matrix", "true", pair, "n", "max(rho)"),
+        ("slope", "linear_trends", "true", "x_column", "n", "max(slope)"),
+        ("label_rows", "class_counts", "kept", config.TARGET, classified, "max(row_count)"),
+        ("variance_share", "pca_components", "true", "component", clustered, "max(variance_share)"),
+    )
+    overall, forest = "row_kind = 'accuracy'", "'random_forest'"
+    fitted = (
+        ("mean_accuracy", "compare_models", "true", "model", classified, "max(mean_accuracy)"),
+        ("holdout_accuracy", "forest_report", overall, forest, classified, "max(f1_score)"),
+        ("importance", "feature_importances", "true", "feature", classified, "max(importance)"),
+        ("inertia", "kmeans_elbow", "true", "k", clustered, "max(inertia)"),
+        ("cluster_size", "kmeans_clusters", "true", "cluster_id", clustered, "count(*)"),
+    )
+
+    def listed(column: str, entries: Sequence[tuple]) -> DataFrame:
+        return union_all(
+            results.read(table)
+            .where(condition)
+            .groupBy(F.lit(finding).alias("finding"), F.expr(f"string({item})").alias("item"))
+            .agg(F.expr(f"bigint(max({n})) AS n"), F.expr(f"double({figure}) AS {column}"))
+            for finding, table, condition, item, n, figure in entries
+            if table in results.versions
+        )
+
+    values, fitted_values = listed("value", exact), listed("fitted_value", fitted)
+    return values.unionByName(fitted_values, allowMissingColumns=True)
+
+
 def _store(draft: Draft, name: str, rows: DataFrame) -> DataFrame:
     draft.replace(Table(name, "study"), rows)
     return draft.read(name)
@@ -96,7 +152,8 @@ def _correlate(draft: Draft, rows: DataFrame, settings: StudySettings) -> Figure
 
 
 def _classify(draft: Draft, rows: DataFrame, settings: StudySettings) -> Figures:
-    training = TrainingSet.prepare(rows, available(rows, config.MODEL_FEATURES))
+    features = available(rows, config.MODEL_FEATURES)
+    training = TrainingSet.prepare(rows, features, max_fit_rows=settings.max_fit_rows)
 
     def compare() -> None:
         comparison = classification.Comparison.run(training, settings.models)
@@ -110,6 +167,7 @@ def _classify(draft: Draft, rows: DataFrame, settings: StudySettings) -> Figures
         _store(draft, "feature_importances", importances)
 
     _store(draft, "class_counts", training.classes)
+    _store(draft, "rare_labels", training.rare_labels)
     side_by_side(draft.spark, compare, evaluate)
     accuracy = F.max(F.when(F.col("row_kind") == "accuracy", F.col("f1_score")))
     return {

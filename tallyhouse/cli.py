@@ -19,7 +19,7 @@ from tallyhouse.sources.delivery import SOURCE_SCHEMAS, Delivery
 from tallyhouse.sources.parquet import read_declared
 from tallyhouse.streaming import jobs
 from tallyhouse.streaming.sink import Pace
-from tallyhouse.warehouse import direct_import, load, mart_tables, reports, run_log
+from tallyhouse.warehouse import direct_import, load, mart_tables, model, reports, run_log
 from tallyhouse.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
@@ -32,8 +32,9 @@ Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 def _delivery(args: Namespace) -> Delivery:
     paths = {source: getattr(args, source) for source in SOURCE_SCHEMAS}
+    number = 1 if args.delivery is None else args.delivery
     return Delivery(
-        **paths, number=args.delivery, convert_types=args.convert_types, multiline=args.multiline
+        **paths, number=number, convert_types=args.convert_types, multiline=args.multiline
     )
 
 
@@ -49,6 +50,8 @@ def _init(spark: SparkSession, args: Namespace) -> DataFrame:
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load a delivery into the star schema and bring the marts up to date."""
     warehouse = Warehouse(spark, args.warehouse)
+    if args.delivery is None and any(warehouse.latest().parts(fact.name) for fact in model.FACTS):
+        raise load.DeliveryRefused(f"{args.warehouse} already holds facts; give --delivery.")
     load.load(warehouse, _delivery(args), _scope(args), args.strict)
     return reports.table_totals(mart_tables.refresh_marts(warehouse, args.lag))
 
@@ -66,6 +69,11 @@ def _marts(spark: SparkSession, args: Namespace) -> DataFrame:
     return reports.table_shapes(release, mart_tables.MARTS)
 
 
+def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild the years of the marts that are out of date, and tell what changed."""
+    return reports.mart_changes(mart_tables.refresh_marts(Warehouse(spark, args.warehouse), args.lag))
+
+
 def _import(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy an area's source rows into four flat tables, without validation."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -76,7 +84,7 @@ def _import(spark: SparkSession, args: Namespace) -> DataFrame:
 def _study(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run correlations, classifiers and clustering on the stored feature table."""
     features = Warehouse(spark, args.warehouse).read(mart_tables.FINAL.name)
-    settings = study.StudySettings(years=args.years, clusters=args.clusters)
+    settings = study.StudySettings(args.years, args.max_fit_rows, clusters=args.clusters)
     return study.run_study(features, Warehouse(spark, args.output), settings).read(study.SUMMARY)
 
 
@@ -145,7 +153,7 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 def _add_delivery_options(parser: ArgumentParser) -> None:
     for source in SOURCE_SCHEMAS:
         parser.add_argument(f"--{source}", required=True, metavar="PATH")
-    parser.add_argument("--delivery", type=int, default=1, help="number recorded on written rows")
+    parser.add_argument("--delivery", type=int, help="its number; needed for all but the first")
     parser.add_argument("--convert-types", action="store_true", help="cast to the declared types")
     parser.add_argument("--multiline", action="store_true", help="quoted fields hold line breaks")
     parser.add_argument("--department", help="keep one department")
@@ -178,12 +186,13 @@ def build_parser() -> ArgumentParser:
     command(_init, "warehouse")
     _add_delivery_options(loading := command(_load, "warehouse"))
     loading.add_argument("--strict", action="store_true", help="refuse it if any row is invalid")
-    for sub in (loading, command(_resume, "warehouse"), command(_marts, "warehouse")):
+    for sub in (loading, *(command(run, "warehouse") for run in (_resume, _marts, _refresh))):
         sub.add_argument("--lag", type=int, default=config.CONTEXT_LAG, help="age of the context")
     _add_delivery_options(command(_import, "warehouse"))
 
     sub = command(_study, "warehouse", "output")
     sub.add_argument("--years", type=int, default=config.STUDY_YEARS)
+    sub.add_argument("--max-fit-rows", type=int, default=study.StudySettings.max_fit_rows)
     sub.add_argument("--clusters", type=int, default=clustering.CLUSTERS)
 
     sub = command(_publish, "warehouse", "url")

@@ -7,6 +7,8 @@ beyond that the join is a shuffle in which adaptive execution splits the hot key
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,9 @@ from tallyhouse.scratch import materialize
 # A stored list of this many short keys stays well under Spark's default broadcast threshold.
 FEW_KEYS = 500_000
 
+# This many keys are put to a scan as a list, which makes a join unnecessary.
+LISTED_KEYS = 256
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join on equal keys, in a shape that lets adaptive execution split a hot key.
@@ -38,16 +43,26 @@ class KeySet:
 
     def __init__(self, rows: DataFrame, column: str, few: int = FEW_KEYS):
         self._keys = materialize(rows.select(F.col(column).alias("_key")).dropna().distinct())
-        self._size = self._keys.count()
-        self._few = few
+        length = F.least(F.length("_key"), F.lit(16))
+        spans = self._keys.groupBy(length).agg(F.min("_key"), F.max("_key"), F.count("*")).collect()
+        self._ranges = [(least, greatest) for _, least, greatest, _ in spans]
+        self._size, self._few = sum(size for *_, size in spans), few
+        short = self._size <= min(few, LISTED_KEYS)
+        self._listed = sorted(key for (key,) in self._keys.collect()) if short else None
 
     def keep(self, rows: DataFrame, key: Column) -> DataFrame:
         """Keep the rows whose key is in the set.
 
+        A short set is tested as a list, and any other first by its range for each length of key.
+        If the key is a stored column, both tests reach the scan and let it skip row groups.
+
         A set too large to broadcast usually covers nearly all the rows. A pass over the key
         column then finds the few strangers, and dropping those spares the wide rows a shuffle.
         """
-        keyed = rows.withColumn("_key", key).dropna(subset="_key")
+        if self._listed is not None:
+            return rows.where(key.isin(self._listed))
+        in_range = reduce(or_, (key.between(*ends) for ends in self._ranges))
+        keyed = rows.where(in_range).withColumn("_key", key)
         if self._size > self._few:
             strangers = materialize(self.unknown(keyed.select("_key").distinct(), "_key"))
             if strangers.count() < self._size:

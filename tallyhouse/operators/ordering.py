@@ -95,13 +95,23 @@ class Groups:
     crowded: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], limit: int = CROWDED_ROWS) -> Groups:
-        """Group rows, finding the groups above ``limit`` rows by a pass over the key columns."""
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        limit: int = CROWDED_ROWS,
+        counted_in: DataFrame | None = None,
+    ) -> Groups:
+        """Group rows, finding the groups above ``limit`` rows by a pass over the key columns.
+
+        That pass may read a superset of the rows, ``counted_in``, from before any join. It then
+        reduces a dominant key before its only shuffle.
+        """
         group = F.struct(*keys).alias("_group")
-        large = rows.groupBy(*keys).count().where(F.col("count") > limit).select(group)
+        sizes = (rows if counted_in is None else counted_in).groupBy(*keys).count()
+        large = materialize(sizes.where(F.col("count") > limit).select(group))
         if large.isEmpty():
             return cls(tuple(keys), rows.repartition(*keys))
-        large = materialize(large)
         ordinary, crowded = (
             lookup(rows.select("*", group), large, ["_group"], how).drop("_group")
             for how in ("left_anti", "left_semi")

@@ -29,6 +29,11 @@ def follow_up(data_dir: str) -> Delivery:
     return Delivery.in_folder(data_dir, "update", number=2)
 
 
+def corrections(data_dir: str) -> Delivery:
+    """The four ``_patch`` tables of a data folder, a narrow delivery after the follow-up."""
+    return Delivery.in_folder(data_dir, "patch", number=3)
+
+
 def both_deliveries(data_dir: str) -> list[Delivery]:
     """The first delivery and its follow-up."""
     return [first_delivery(data_dir), follow_up(data_dir)]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.analysis import classification, labels, selection, study
 from tallyhouse.analysis.classification import Holdout, TrainingSet
 from tallyhouse.analysis.clustering import ELBOW_SIZES, Points
-from tallyhouse.config import CLUSTER_FEATURES, MODEL_FEATURES, TARGET
+from tallyhouse.config import CLUSTER_FEATURES, DEFAULT_CITY, MODEL_FEATURES, TARGET, Scope
 from tallyhouse.models.boosting import GradientBoosting
 from tallyhouse.models.forest import RandomForest
 from tallyhouse.models.logistic import Logistic
@@ -159,3 +159,9 @@ def run_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole study on the stored feature table, and give its one-row summary."""
     features = materialize(mart_features_final(spark, data_dir))
     return study.run_study(features, inputs.empty_warehouse(spark)).read(study.SUMMARY)
+
+
+def city_analysis(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_CITY) -> DataFrame:
+    """Run the whole study on one city alone, and list its findings."""
+    output = inputs.empty_warehouse(spark)
+    return study.findings(study.study_area(inputs.first_delivery(data_dir), scope, output))

@@ -10,7 +10,7 @@ from tallyhouse.config import DEFAULT_CITY, Scope
 from tallyhouse.plans import inputs
 from tallyhouse.sources import audit
 from tallyhouse.warehouse import quality
-from tallyhouse.warehouse.staging import CRIME, JOBSEEKERS, TURNOUT, VOTES
+from tallyhouse.warehouse.staging import CRIME, JOBSEEKERS, TURNOUT, VOTES, extract_crime
 
 CITY_LEGISLATIVES = replace(DEFAULT_CITY, elections=("2022_legi_t1", "2022_legi_t2"))
 
@@ -48,6 +48,14 @@ def extract_city_elections(
     return inputs.staging(spark, data_dir, scope).staged(VOTES)
 
 
+def extract_city_crime(
+    spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_CITY
+) -> DataFrame:
+    """The crime history of one city's municipalities, read without the rest of the country's."""
+    city = inputs.staging(spark, data_dir, scope)
+    return extract_crime(spark, city.delivery.crime, city.coverage.known("code_commune"))
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each election's vote rows, and roughly how many stations, places and candidates they name."""
     return quality.election_sizes(stage_votes(spark, data_dir))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.analysis import results
+from tallyhouse.operators.merging import union_all
 from tallyhouse.plans import inputs
 from tallyhouse.warehouse import load, mart_tables, model, reports, run_log
 from tallyhouse.warehouse.star import StoredStar
@@ -69,6 +71,18 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart_tables.refresh_features(warehouse).read(mart_tables.FINAL.name)
 
 
+def refresh_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the seven marts after each later delivery, and tell what changed in which year."""
+    warehouse = inputs.loaded(spark, data_dir).warehouse
+    mart_tables.build_marts(warehouse)
+    changes = []
+    for delivery in (inputs.follow_up(data_dir), inputs.corrections(data_dir)):
+        load.quick_load(warehouse, delivery)
+        report = reports.mart_changes(mart_tables.refresh_marts(warehouse))
+        changes.append(report.select(F.lit(delivery.number).alias("delivery"), "*"))
+    return union_all(changes)
+
+
 def changed_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station results to which the follow-up gave another winner."""
     before = inputs.loaded(spark, data_dir, [model.FACT_VOTES])

@@ -12,7 +12,7 @@ from tallyhouse.operators.columns import literal_name
 from tallyhouse.operators.joins import KeySet
 from tallyhouse.operators.merging import union_all
 from tallyhouse.schemas import JOBSEEKER_HEADERS
-from tallyhouse.session import side_by_side
+from tallyhouse.session import for_each, side_by_side
 from tallyhouse.sources import delimited
 from tallyhouse.sources.delivery import Delivery, is_parquet
 from tallyhouse.warehouse import staging
@@ -36,6 +36,18 @@ def _with_municipality(rows: DataFrame, code: str) -> DataFrame:
     return rows.withColumn("code_commune", padded)
 
 
+def _crime_of(places: DataFrame, crime: DataFrame) -> DataFrame:
+    """The crime rows of some municipalities, matched on the stored code so that the scan skips.
+
+    That code may lack leading zeros, so each municipality is looked for under all its spellings.
+    """
+    code, width = F.col("code_commune"), config.CODE_WIDTHS["code_commune"]
+    tails = F.array(*(F.substr(code, F.lit(start + 1)) for start in range(width + 1)))
+    spellings = F.filter(tails, lambda tail: pad_code(tail, width) == code)
+    known = KeySet(places.select(code).distinct().select(F.explode(spellings)), "col")
+    return _with_municipality(known.keep(crime, F.col("codgeo_2025").cast("string")), "codgeo_2025")
+
+
 def _jobseeker_series(spark: SparkSession, delivery: Delivery) -> DataFrame:
     """The studied series for every sex and age band, under the file's own headers."""
     code, series, category = (
@@ -52,6 +64,22 @@ def _jobseeker_series(spark: SparkSession, delivery: Delivery) -> DataFrame:
     )
 
 
+def area_rows(turnout: DataFrame, delivery: Delivery) -> dict[Table, DataFrame]:
+    """The rows of the other three sources at the stations and municipalities of some turnout."""
+    spark = turnout.sparkSession
+
+    def at_known(place: str, rows: DataFrame) -> DataFrame:
+        return KeySet(turnout, place).keep(rows, F.col(place))
+
+    found = side_by_side(
+        spark,
+        lambda: at_known("id_brut_miom", spark.read.parquet(delivery.votes)),
+        lambda: _crime_of(turnout, spark.read.parquet(delivery.crime)),
+        lambda: at_known("code_commune", _jobseeker_series(spark, delivery)),
+    )
+    return dict(zip((VOTES, CRIME, JOBSEEKERS), found))
+
+
 def import_area(warehouse: Warehouse, delivery: Delivery, scope: Scope = DEFAULT_CITY) -> Release:
     """Replace the four flat tables, rows and schema, by the area's rows as the sources have them.
 
@@ -60,17 +88,8 @@ def import_area(warehouse: Warehouse, delivery: Delivery, scope: Scope = DEFAULT
     spark, draft = warehouse.spark, warehouse.draft()
     turnout = spark.read.parquet(delivery.turnout).where(staging.TURNOUT.wanted(scope))
     draft.replace(TURNOUT, _with_municipality(turnout, "code_commune"))
-
-    def copy(table: Table, rows: DataFrame) -> None:
-        place = _PLACE_COLUMNS[table]
-        draft.replace(table, KeySet(draft.read(TURNOUT.name), place).keep(rows, F.col(place)))
-
-    side_by_side(
-        spark,
-        lambda: copy(VOTES, spark.read.parquet(delivery.votes)),
-        lambda: copy(CRIME, _with_municipality(spark.read.parquet(delivery.crime), "codgeo_2025")),
-        lambda: copy(JOBSEEKERS, _jobseeker_series(spark, delivery)),
-    )
+    tables = area_rows(draft.read(TURNOUT.name), delivery)
+    for_each(spark, lambda table: draft.replace(table, tables[table]), tables)
     return draft.publish()
 
 

@@ -147,8 +147,10 @@ class DeliveryStar(Star):
         return fact.merge(self.reports(fact))
 
     def contests(self) -> Groups:
+        votes = self._staged(FACT_VOTES).drop("candidate_nk")
+        unscreened = self._of_years(self.staging.selected(FACT_VOTES.source))
         # Building the keys is most of the work, and is spread most evenly after the shuffle.
-        return Groups.of(self._staged(FACT_VOTES).drop("candidate_nk"), self.result_key).transform(
+        return Groups.of(votes, self.result_key, counted_in=unscreened).transform(
             lambda rows: FACT_VOTES.merge(rows.withColumn("candidate_nk", candidate_key()))
         )
 

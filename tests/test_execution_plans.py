@@ -2,12 +2,16 @@
 
 import re
 
+from tallyhouse.config import DEFAULT_CITY
 from tallyhouse.operators.ordering import CROWDED_ROWS
+from tallyhouse.plans import inputs
 from tallyhouse.plans.definitions import definition
 from tallyhouse.plans.marts import queries as marts
 from tallyhouse.plans.staging import queries as staging
 from tallyhouse.plans.statistics import queries as statistics
-from tests.support import assert_matches_sql, turnout, vote, write_delivery
+from tallyhouse.warehouse import direct_import
+from tallyhouse.warehouse.staging import CRIME, extract_crime
+from tests.support import assert_matches_sql, crime, rows_of, turnout, vote, write_delivery
 
 
 def plan_of(rows, capsys) -> str:
@@ -21,6 +25,33 @@ def test_a_city_scope_reaches_the_parquet_scan(spark, supplied, capsys):
     assert "In(id_election, [2022_legi_t1,2022_legi_t2])" in plan
 
 
+def pushed_filters(rows, capsys) -> str:
+    return " ".join(re.findall("PushedFilters: (.*)", plan_of(rows, capsys)))
+
+
+def test_a_citys_places_reach_the_national_scans(spark, supplied, capsys):
+    city = inputs.staging(spark, supplied, DEFAULT_CITY)
+    imported = direct_import.area_rows(city.coverage.turnout, city.delivery)
+    extracted = staging.extract_city_crime(spark, supplied)
+    for rows in (city.staged(CRIME), extracted, imported[direct_import.CRIME]):
+        assert re.search(r"(In|EqualTo)\(codgeo_2025", pushed_filters(rows, capsys))
+    assert "In(id_brut_miom" in pushed_filters(imported[direct_import.VOTES], capsys)
+
+
+def test_a_list_of_any_length_reaches_the_crime_scan(spark, tmp_path, capsys):
+    places = ["1004", "01004", "01004", "01005", "69001"]
+    path = write_delivery(tmp_path, crime=[crime(place=place) for place in places]).crime
+    found = extract_crime(spark, path, [f"{number:05}" for number in range(0, 9_000, 2)] * 2)
+    assert "LessThanOrEqual(codgeo_2025,08998)" in pushed_filters(found, capsys)
+    assert rows_of(found, "code_commune") == [("01004",)] * 2
+    assert extract_crime(spark, path, []).collect() == []
+
+
+def test_correlations_do_not_multiply_the_feature_rows(spark, supplied, capsys):
+    plan = plan_of(statistics.correlations_by_election(spark, supplied), capsys)
+    assert "Generate" not in plan[plan.index("Aggregate") : plan.index("\n\n")]
+
+
 def test_staging_the_votes_shuffles_nothing(spark, supplied, capsys):
     assert "partitioning(" not in plan_of(staging.stage_votes(spark, supplied), capsys)
 
