@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import or_empty
-from tallyhouse.llm.html_tree import BLOCKS, BOXES, Element, parse
+from tallyhouse.llm.html_tree import BLOCKS, BOXES, HEADINGS, Element, parse
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize
 
@@ -31,13 +31,13 @@ FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer menu nav object select svg template video".split()
 )
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog menu navigation search".split()
 )
 FURNITURE_NAMES = frozenset(
-    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
-    "consent cookie cookies disqus footer gdpr masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo related replies share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment "
+    "comments consent cookie cookies disqus footer gdpr header masthead menu modal nav navbar "
+    "navigation newsletter notice pager pagination popup promo related replies share sharing "
+    "sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
 
 # A list or box with more than this share of its text in links is a menu.
@@ -85,16 +85,29 @@ def _delete(root: Element, unwanted: Callable[[Element], bool]) -> None:
                 element.has_headline |= child.has_headline
 
 
+def _part_of_the_story(root: Element) -> set[Element]:
+    """The elements that are no furniture whatever their class or id suggests.
+
+    Those are headings, an article's title block, anything in a code listing, and the wrappers of
+    the story, which bear names such as ``has-sidebar``.
+    """
+    story, listings = set(), set()
+    for element in root.elements():
+        children = [child for child in element.children if isinstance(child, Element)]
+        if element.tag in ("pre", "code") or element in listings:
+            listings.update(children)
+        if element.tag in ("article", "main"):
+            story.update(each for each in (element, *children) if each.has_headline)
+        large = element.tag != "header" and 2 * element.chars > root.chars
+        wraps = element.has_main or large and element.has_headline == root.has_headline
+        if wraps or element.tag in HEADINGS:
+            story.add(element)
+    return story | listings
+
+
 def _without_furniture(root: Element) -> Element:
     """Delete what is hidden or marked as furniture."""
-    page_chars = root.chars
-    titles = {
-        child
-        for element in root.elements()
-        if element.tag in ("article", "main")
-        for child in element.children
-        if isinstance(child, Element) and child.has_headline
-    }
+    story = _part_of_the_story(root)
 
     def is_furniture(element: Element) -> bool:
         if element.tag in FURNITURE_TAGS:
@@ -105,13 +118,13 @@ def _without_furniture(root: Element) -> Element:
             hidden = "hidden" in given or _INVISIBLE.search(given.get("style", ""))
             if hidden or given.get("aria-hidden") == "true" or given.get("role") in FURNITURE_ROLES:
                 return True
-            labels = f"{given.get('class', '')} {given.get('id', '')}"
-            names = {word.lower() for word in _NAME_WORD.findall(labels)}
-            named = named or "header" in names or not names.isdisjoint(FURNITURE_NAMES)
-        # A wrapper of the story may bear such a name too, as in class="has-sidebar".
-        large = element.tag == "article" or 2 * element.chars > page_chars
-        story = element.has_main or element.has_headline and large or element in titles
-        return named and not story
+            names = _NAME_WORD.findall(f"{given.get('class', '')} {given.get('id', '')}")
+            marks = FURNITURE_NAMES.intersection(map(str.lower, names))
+            # Readers may well write more than the author did.
+            if "comments" in marks and not (element.has_headline or element.has_main):
+                return True
+            named = named or bool(marks)
+        return named and element not in story
 
     _delete(root, is_furniture)
     return root
@@ -119,7 +132,7 @@ def _without_furniture(root: Element) -> Element:
 
 def _marked_article(root: Element) -> Element | None:
     """The article element that holds the headline or most of the text, or is the only one."""
-    articles = [element for element in root.elements() if element.tag == "article" and element.chars]
+    articles = [each for each in root.elements() if each.tag == "article" and each.chars]
     best = max(articles, key=lambda article: (article.has_headline, article.chars), default=None)
     alone = len(articles) == 1 and not root.has_headline
     return best if best and (best.has_headline or alone or 2 * best.chars > root.chars) else None

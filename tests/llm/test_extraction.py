@@ -46,7 +46,7 @@ def test_malformed_markup_is_read(page, expected):
 
 def test_what_recurs_on_a_host_goes_there_and_nowhere_else(spark, at_scale):
     stories = [prose(40, number) for number in range(12)]
-    rows = [(f"https://www.A.example:80/{n}", unmarked(n, story)) for n, story in enumerate(stories)]
+    rows = [(f"https://www.A.example:80/{n}", unmarked(n, stories[n])) for n in range(12)]
     elsewhere = [(url, unmarked(0, "story")) for url in ("http://b.example/", None, "no url")]
     table = pages(spark, rows + elsewhere)
     assert texts(table) == stories + [f"{SLOGAN} story Tell a friend"] * 3
@@ -60,15 +60,16 @@ def test_copies_and_quoted_paragraphs_are_not_template(spark):
     expected = {
         "copies": [(f"<p>{story}</p>", story)] * 5,
         "near": [(f"<article><p>{story}<p>v{n}</article>", f"{story} v{n}") for n in range(5)],
-        "quotes": [(f"<p>own{n}" + f"<p>{quote}" * (n % 2), f"own{n}" + f" {quote}" * (n % 2)) for n in range(10)],
-        "notice": [(f"<article><p>{prose(9, n)}<p>Join us</article>", prose(9, n)) for n in range(5)],
+        "quotes": [(f"<p>own{n}<p>{quote}", f"own{n} {quote}") for n in range(5)]
+        + [(f"<p>other{n}", f"other{n}") for n in range(5)],
+        "notice": [(f"<article><p>{prose(9, n)}<p>Join us", prose(9, n)) for n in range(5)],
     }
-    rows = [(f"http://{host}.example/", page) for host, cases in expected.items() for page, _ in cases]
+    rows = [(f"//{host}.example/", page) for host, cases in expected.items() for page, _ in cases]
     assert texts(pages(spark, rows)) == [text for cases in expected.values() for _, text in cases]
 
 
 def test_marked_furniture_goes_even_from_a_lone_page(spark):
-    story = "<h1>Title</h1><p>A story with <a href='/x'>a link</a> and more words than the rest.</p>"
+    story = "<h1>Title</h1><p>A story with <a href=/x>a link</a> and more words than the rest.</p>"
     furniture = (
         "<header>Site</header><nav>Menu</nav><aside>Side</aside><form>Search</form>"
         "<div class='top adBox'>Buy</div><p hidden>Hid</p><div role=dialog>Cookies</div>"
@@ -78,7 +79,7 @@ def test_marked_furniture_goes_even_from_a_lone_page(spark):
     layouts = [
         f"{furniture}<article>{story}</article><div>Stray</div>",
         f"<article class='tag-social'>{story}{furniture}</article>",
-        f"<form><div class='has-sidebar'><div>Stray</div><main>{story}</main>{furniture}</div></form>",
+        f"<form><div class='has-sidebar'><div>Stray</div><main>{story}</main>{furniture}</form>",
         f"{furniture}<div>{story}</div><div>Stray</div>",
         "<article>" + story.replace("<h1>", "<header><h1>").replace("</h1>", "</h1></header>"),
     ]
@@ -86,6 +87,16 @@ def test_marked_furniture_goes_even_from_a_lone_page(spark):
     assert texts(pages(spark, [(None, page) for page in layouts])) == [expected] * len(layouts)
 
 
+def test_telling_names_do_not_take_parts_of_the_story(spark):
+    page = (
+        "<div class='no-sidebar'><h2 id='related-work'>Related work</h2>"
+        "<pre>x = 1 <span class='comment'># one</span></pre></div>"
+    )
+    talkative = f"<p>Short</p><div class='comments'>{prose(50, 1)}</div>"
+    found = texts(pages(spark, [(None, page), (None, talkative)]))
+    assert found == ["Related work x = 1 # one", "Short"]
+
+
 def test_odd_tables(spark):
     long, url = prose(150_000, 1), "http://a.example/"
     table = pages(spark, [(url, None), (url, ""), (url, "<div><b>" * 20_000 + long), (None, "x")])
@@ -95,7 +106,7 @@ def test_odd_tables(spark):
 
 
 def test_hosts(spark):
-    urls = ["HTTP://me:pw@WWW.A.example:8/x?y", "ftp://[::1]:2", "https://b.example#top", "/path", None]
+    urls = ["HTTP://me@WWW.A.example:8/x?y", "ftp://[::1]:2", "https://b.example#top", "/x", None]
     hosts = pages(spark, zip(urls, urls)).select("page_id", host_of("url"))
     assert [host for _, host in rows_of(hosts)] == ["a.example", "[::1]", "b.example", None, None]
 
