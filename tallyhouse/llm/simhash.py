@@ -12,7 +12,6 @@ different fingerprints is never expanded into pairs: see ``_midpoint_links``.
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,6 +21,7 @@ from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.expressions import ascii_lower, constant, shingle_hashes, words
 from tallyhouse.llm.golay import nearby_codewords
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.merging import union_all
 from tallyhouse.scratch import materialize
 
 # The first bit and the width of each segment of a fingerprint.
@@ -31,6 +31,9 @@ MAX_DISTANCE = 4
 # A key with more fingerprints than this is searched by midpoints. The result is the same.
 CROWDED_KEY = 8
 
+# The labels of this many fingerprints, those with the most copies, are broadcast.
+HOT_FINGERPRINTS = 10_000
+
 
 def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """One ``fingerprint`` per ``doc_id``: the bits set in over half of its shingles' hashes.
@@ -40,10 +43,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     an id are left out.
     """
     hashes = shingle_hashes(words(ascii_lower("text")), shingle_words)
-    shingles = docs.where(F.isnotnull("doc_id")).select("doc_id", F.explode_outer(hashes).alias("h"))
+    named = docs.where(F.isnotnull("doc_id"))
+    shingles = named.select("doc_id", F.explode_outer(hashes).alias("h")).groupBy("doc_id")
     # Bits n and n + 32 are counted in the two halves of one sum, before the shuffle.
     votes = (F.sum(F.shiftright("h", bit).bitwiseAND(2**32 + 1)) for bit in range(32))
-    counted = shingles.groupBy("doc_id").agg(F.count("h").alias("n"), F.array(*votes).alias("votes"))
+    counted = shingles.agg(F.count("h").alias("n"), F.array(*votes).alias("votes"))
 
     def append(bits: Column, pair: Column) -> Column:
         low, high = (
@@ -116,6 +120,15 @@ def _midpoint_links(nodes: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def _hand_out(prints: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give every copy its fingerprint's label. The largest groups of copies are not shuffled."""
+    largest = labels.where("copies > 1").orderBy(F.desc("copies")).limit(HOT_FINGERPRINTS)
+    hot = F.broadcast(materialize(largest))
+    others = lookup(prints.join(hot, "fingerprint", "left_anti"), labels, ["fingerprint"])
+    labelled = prints.join(hot, "fingerprint").unionByName(others)
+    return labelled.select(*prints.columns, "component_id")
+
+
 def group_fingerprints(
     prints: DataFrame, max_distance: int = 2, crowded_key: int = CROWDED_KEY
 ) -> DataFrame:
@@ -125,18 +138,17 @@ def group_fingerprints(
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must be between 0 and {MAX_DISTANCE}.")
-    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    copies = F.count("*").alias("copies")
+    nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), copies))
     keyed = _with_keys(nodes, max_distance)
     sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     shared = materialize(lookup(keyed, sizes, ["key"], "inner"))
     crowded = F.col("size") > crowded_key
-    links = (
-        _key_links(shared.where(~crowded), max_distance),
-        _midpoint_links(shared.where(crowded).select(*nodes.columns).distinct(), max_distance),
-    )
-    labelled = lookup(nodes, connected_components(reduce(DataFrame.union, links)), ["node"])
+    cloud = shared.where(crowded).select("node", "fingerprint").distinct()
+    links = (_key_links(shared.where(~crowded), max_distance), _midpoint_links(cloud, max_distance))
+    labelled = lookup(nodes, connected_components(union_all(links)), ["node"])
     component = F.coalesce("component", "node").alias("component_id")
-    return lookup(prints, labelled.select("fingerprint", component), ["fingerprint"])
+    return _hand_out(prints, materialize(labelled.select("fingerprint", "copies", component)))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
