@@ -21,7 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.expressions import bind, constant, or_empty, uniform_draw, words
+from tallyhouse.operators.columns import literal_name
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.merging import union_all
 from tallyhouse.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -84,7 +86,8 @@ class Margin:
 
 def _categories(margins: Mapping[str, Margin]) -> dict[str, Column]:
     """The columns that name a document's cell."""
-    columns = (F.col(m.category) if isinstance(m.category, str) else m.category for m in margins.values())
+    given = (margin.category for margin in margins.values())
+    columns = (F.col(each) if isinstance(each, str) else each for each in given)
     return {
         f"by_{name}": F.coalesce(column.cast("string"), F.lit(UNKNOWN)).alias(f"by_{name}")
         for name, column in zip(margins, columns)
@@ -128,6 +131,8 @@ class Mixture:
     ) -> Mixture:
         """Find the rates at which the expected tokens meet all the margins at once.
 
+        Every row counts, repeated or not. An empty table gives a mixture that draws nothing.
+
         Args:
             tokens: A document's weight. Null and negative weights count as 0.
             budget: The size of the mixture, as a multiple of the corpus's tokens.
@@ -161,30 +166,33 @@ class Mixture:
             log.warning("The rates still moved after %d sweeps; see Mixture.report.", max_sweeps)
         return cls(margins, cells.drop("factor", "previous"))
 
-    def sample(self, docs: DataFrame, key: Column | str = "doc_id", seed: int = 42) -> DataFrame:
-        """Draw the mixture: the documents' columns, their ``rate`` and their ``epoch`` from 1.
+    def sample(
+        self, docs: DataFrame, key: Column | str = "doc_id", seed: int = 42, marked: bool = True
+    ) -> DataFrame:
+        """Draw the mixture, ``marked`` with each document's ``rate`` and its ``epoch`` from 1.
 
         A document at rate 2.3 appears twice, and a third time with probability 0.3. The draw
-        depends on the key alone, so rows with equal keys, or null keys, share it. Columns named
-        ``rate`` or ``epoch`` are replaced. Cells that were not fitted are not drawn from.
+        depends on the key alone, so rows with equal keys, or null keys, share it. All columns pass
+        through, but for those that the marks replace. Cells that were not fitted give no rows.
         """
-        categories = _categories(self.margins)
-        kept = F.struct(*(F.col(f"`{name}`") for name in docs.drop("rate", "epoch").columns))
+        categories, marks = _categories(self.margins), ("rate", "epoch") if marked else ()
+        kept = F.struct(*map(literal_name, docs.drop(*marks).columns))
         draw = uniform_draw(key, seed).alias("draw")
         keyed = docs.select(kept.alias("row"), draw, *categories.values())
         rated = lookup(keyed, self.cells.select(*categories, "rate"), list(categories))
         copies = F.ceil(F.col("rate") - F.col("draw")).cast("int")
         epochs = F.when(copies > 0, F.sequence(F.lit(1), copies))
-        return rated.select("row.*", "rate", F.explode(epochs).alias("epoch"))
+        return rated.withColumn("epoch", F.explode(epochs)).select("row.*", *marks)
 
     def report(self) -> DataFrame:
         """Per margin and category: the tokens available, aimed at and expected in the mixture."""
-        parts = (
-            self.cells.groupBy(F.lit(name).alias("margin"), F.col(f"by_{name}").alias("category")).agg(
+
+        def totals(name: str) -> DataFrame:
+            category = F.col(f"by_{name}").alias("category")
+            return self.cells.groupBy(F.lit(name).alias("margin"), category).agg(
                 F.sum("tokens").alias("available"),
                 F.max(f"target_by_{name}").alias("target"),
                 _drawn_tokens().alias("expected"),
             )
-            for name in self.margins
-        )
-        return reduce(DataFrame.unionByName, parts)
+
+        return union_all(map(totals, self.margins))
