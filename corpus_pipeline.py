@@ -25,8 +25,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw documents to the target weights. A null source or language is a category of its own."""
-    packed = docs.selectExpr("doc_id", "text", "lang", "source", "struct(*) AS whole")
-    return recipe.fit_mixture(docs).sample(packed).select("whole.*")
+    return recipe.fit_mixture(docs).sample(docs, marked=False)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
