@@ -111,7 +111,7 @@ class Level:
 
     @staticmethod
     def encode(above: int, parents: np.ndarray, words: np.ndarray, values: np.ndarray) -> Sections:
-        """Encode nodes that are sorted by parent, of which there are ``above``, and then by word."""
+        """Encode nodes that are sorted by parent and word, under ``above`` possible parents."""
         pointers = np.append(0, np.cumsum(np.bincount(parents, minlength=above)))
         eldest = np.diff(parents, prepend=-1) > 0
         gaps = np.where(eldest, words + 1, np.diff(words, prepend=0))

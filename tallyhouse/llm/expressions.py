@@ -42,7 +42,9 @@ def shingle_hashes(tokens: Column, length: int) -> Column:
 
     def hashes(bound: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(bound) - length + 1, F.lit(1)))
-        runs = F.transform(starts, lambda at: F.xxhash64(F.array_join(F.slice(bound, at, length), " ")))
+        runs = F.transform(
+            starts, lambda at: F.xxhash64(F.array_join(F.slice(bound, at, length), " "))
+        )
         return F.when(F.size(bound) > 0, runs).otherwise(F.array())
 
     return bind(tokens, hashes)

@@ -43,9 +43,9 @@ _LGPL = rf"{_GRANT} (?:gnu )?(?:(?:lesser|library) general public license|lgpl)"
 # Identifier and wording of each known sentence, after normalisation. The first match counts.
 SENTENCES = {
     "denial": r"(?:not|never|no longer) (?:be )?(?:licensed|released|distributed|available) under",
-    "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this",
+    "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice shall be included",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification",
     "bsd_source": "redistributions of source code must retain the above copyright notice",
     "bsd_binary": "redistributions in binary form must reproduce the above copyright notice",
@@ -76,7 +76,7 @@ SENTENCES = {
     "cc_by_sa": f"{_COMMONS} {_SHARE_ALIKE}",
     "cc_by": _COMMONS,
     "cc0": rf"{_GRANT} (?:cc0|creative commons (?:cc0|zero))",
-    "unlicense": rf"{_GRANT} unlicense|free and unencumbered software released into the public domain",
+    "unlicense": rf"{_GRANT} unlicense|free and unencumbered software released into the public",
     "dedication": "(?:released into|placed in|dedicated to|work is in) the public domain",
     "as_is": "software is provided (?:by .{1,80} )?as is",
     "no_liability": "in no event shall .{1,80} be liable",

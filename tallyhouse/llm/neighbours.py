@@ -95,7 +95,11 @@ class VantageIndex:
 
     @classmethod
     def build(
-        cls, rows: DataFrame, key: str = "vec_id", vector: str = "embedding", shard_rows: int = 16_384
+        cls,
+        rows: DataFrame,
+        key: str = "vec_id",
+        vector: str = "embedding",
+        shard_rows: int = 16_384,
     ) -> VantageIndex:
         """Index every usable row, in shards of about ``shard_rows``."""
         shards = max(math.ceil(rows.count() / shard_rows), 1)

@@ -55,7 +55,7 @@ class ShardTable:
         shards = sorted(set(shards))
         slots = slots or next_prime(SLOTS_PER_SHARD * len(shards))
         if not 0 < len(shards) <= slots <= MAX_SLOTS or next_prime(slots) != slots:
-            raise ValueError(f"Give some shards and at least as many slots, a prime to {MAX_SLOTS}.")
+            raise ValueError(f"slots must be a prime from the number of shards to {MAX_SLOTS}.")
         owners: list[int | None] = [None] * slots
         turns = cycle((shard, preferences(shard, slots)) for shard in shards)
         for shard, wishes in islice(turns, slots):

@@ -85,7 +85,7 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-bind(_letter_words(text), log_odds)))
 
     def to_json(self) -> str:
-        """The model as text, to keep or to review."""
+        """The model as text, to keep or to inspect."""
         return json.dumps(asdict(self), ensure_ascii=False)
 
     @classmethod
@@ -102,18 +102,18 @@ def _draw(rows: DataFrame, role: str, limit: int, seed: int) -> DataFrame:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int, seed: int) -> DataFrame:
-    """The sampled texts, marked as ``confirmed`` toxic, ``unlabelled`` and ``reviewed``.
+    """The sampled texts, marked as ``confirmed`` toxic, ``unlabelled`` and ``rated``.
 
-    The unlabelled ones are a sample of all the documents, labelled or not, and the reviewed ones
+    The unlabelled ones are a sample of all the documents, labelled or not, and the rated ones
     of those with any label. Near copies count once, so that a flood of one text teaches nothing.
     """
     ids = docs.select("doc_id").dropna()
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int") == 1).alias("toxic"))
     verdicts = materialize(verdicts.dropna().join(ids, "doc_id", "left_semi"))
-    pools = {"confirmed": verdicts.where("toxic"), "unlabelled": ids, "reviewed": verdicts}
-    confirmed, unlabelled, reviewed = (_draw(pools[role], role, limit, seed) for role in pools)
+    pools = {"confirmed": verdicts.where("toxic"), "unlabelled": ids, "rated": verdicts}
+    confirmed, unlabelled, rated = (_draw(pools[role], role, limit, seed) for role in pools)
     roles = (F.bool_or(F.col("role") == role).alias(role) for role in pools)
-    chosen = confirmed.union(unlabelled).union(reviewed).groupBy("doc_id").agg(*roles)
+    chosen = confirmed.union(unlabelled).union(rated).groupBy("doc_id").agg(*roles)
     chosen = materialize(chosen.join(verdicts, "doc_id", "left").fillna({"toxic": False}))
 
     sampled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
@@ -206,8 +206,8 @@ def fit_toxicity(
     """
     examples = _examples(docs, labels, max_examples, seed)
     if prior is None:
-        toxic, reviewed = examples.where("reviewed").agg(F.count_if("toxic"), F.count("*")).first()
-        prior = (toxic + 0.5) / (reviewed + 1)
+        toxic, rated = examples.where("rated").agg(F.count_if("toxic"), F.count("*")).first()
+        prior = (toxic + 0.5) / (rated + 1)
     elif not 0 < prior < 1:
         raise ValueError("The prior must lie strictly between 0 and 1.")
     evidence = _favoured_terms(examples, prior)

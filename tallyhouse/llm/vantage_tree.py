@@ -91,7 +91,8 @@ class Search:
             if not len(queries):
                 continue
             is_leaf = end - start <= LEAF_SIZE
-            products = self._queries[queries] @ self._points[start : end if is_leaf else start + 1].T
+            compared = self._points[start : end if is_leaf else start + 1]
+            products = self._queries[queries] @ compared.T
             new = (gaps < 0) == own_path
             yield self._offer(queries[new], start, products[new])
             if not is_leaf:
@@ -100,7 +101,8 @@ class Search:
                 to_outer = np.where(beyond < 0, np.maximum(gaps, -beyond), gaps)
                 nodes += [(middle, end, queries, to_outer), (start + 1, middle, queries, to_inner)]
 
-    def _offer(self, queries: np.ndarray, start: int, products: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _offer(self, queries: np.ndarray, start: int, products: np.ndarray) -> tuple:
+        """Let some points into the queries' best; return the query, point and product of each."""
         self.comparisons += products.size
         gaining = products.max(axis=1) >= self._best[queries, 0] - PRODUCT_SLACK
         queries, products = queries[gaining], products[gaining]

@@ -24,7 +24,7 @@ def prose(words: int, seed: int, vocabulary: int = 2_000) -> str:
     """Invented words, the first of a vocabulary far more often than the last."""
     rng = random.Random(seed)
     ranks = (int(vocabulary ** rng.random()) for _ in range(words))
-    return " ".join(str(rank).translate(str.maketrans("0123456789", "aeioulmnrt")) for rank in ranks)
+    return " ".join(map(str, ranks)).translate(str.maketrans("0123456789", "aeioulmnrt"))
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

@@ -1,12 +1,10 @@
 """Licence scans. The holders and years in these notices are made up."""
 
-from pyspark.sql import functions as F
-
 from tallyhouse.llm import queries
 from tallyhouse.llm.license_rules import PERMISSIVE, RULES, SENTENCES, Rule
 from tallyhouse.llm.licenses import scan_licenses
 from tests.llm.corpus import cluttered, documents, prose, runs_python, with_ids
-from tests.support import assert_matches_sql, rows_of
+from tests.support import rows_of, run_sql
 
 MIT = """# Copyright (c) 2020 Nobody
 #
@@ -71,24 +69,32 @@ def test_rules_name_known_sentences_and_can_be_replaced(spark):
     assert named <= set(SENTENCES)
     own = [Rule("House", PERMISSIVE, "use|copy thanks")]
     wording = {"use": "license to use", "copy": "license to copy", "thanks": "thank the licensor"}
-    docs = documents(spark, ["A licence to copy. Prose. Thank the licensor!", "Thank the licensor."])
-    assert rows_of(scan_licenses(docs, own, wording), "doc_id", "licenses") == [(0, ["House"]), (1, [])]
+    texts = ["A licence to copy. Prose. Thank the licensor!", "Thank the licensor."]
+    scanned = scan_licenses(documents(spark, texts), own, wording)
+    assert rows_of(scanned, "doc_id", "licenses") == [(0, ["House"]), (1, [])]
 
 
 def test_odd_tables(spark, capsys):
     long = f"{prose(200_000, 1)}\nReleased under the MIT License."
     rows = [(1, None), (2, ""), (3, long), (None, MIT), (None, MIT)]
     scanned = scan_licenses(cluttered(with_ids(spark, rows)))
-    assert [found for _, found in rows_of(scanned, "doc_id", "licenses")] == [[], [], *[["MIT"]] * 3]
+    found = [names for _, names in rows_of(scanned, "doc_id", "licenses")]
+    assert found == [[], [], ["MIT"], ["MIT"], ["MIT"]]
     assert scan_licenses(documents(spark, [])).collect() == []
     assert not runs_python(scanned, capsys)
 
 
 def test_every_licence_line_of_the_supplied_documents_is_found(spark, supplied):
-    found = queries.license_scan(spark, supplied).select("doc_id", F.explode("licenses").alias("name"))
-    lines = """SELECT doc_id, name FROM documents JOIN (VALUES
-        ('Licensed under CC BY-NC', 'CC-BY-NC'), ('All rights reserved', 'All-Rights-Reserved'),
-        ('under the GNU General Public License, version 3', 'GPL-3.0'),
-        ('under the Apache License, Version 2.0', 'Apache-2.0'), ('under the MIT License', 'MIT')
-    ) AS known(line, name) ON contains(lower(text), lower(line))"""
-    assert_matches_sql(found, supplied, lines)
+    lines = {
+        "Licensed under CC BY-NC": "CC-BY-NC",
+        "All rights reserved": "All-Rights-Reserved",
+        "under the GNU General Public License, version 3": "GPL-3.0",
+        "under the Apache License, Version 2.0": "Apache-2.0",
+        "under the MIT License": "MIT",
+    }
+    texts = dict(run_sql(supplied, "SELECT doc_id, text FROM documents").fetchall())
+    found = rows_of(queries.license_scan(spark, supplied), "doc_id", "licenses")
+    assert {doc_id: set(names) for doc_id, names in found} == {
+        doc_id: {name for line, name in lines.items() if line.lower() in text.lower()}
+        for doc_id, text in texts.items()
+    }

@@ -34,7 +34,8 @@ def test_factor_one_is_exact_over_shards_and_blocks(spark, kind):
         vectors = np.floor(2 * rng.normal(size=(1_500, 4))) + 0.5
         vectors[::3] = 9.0
     rows = table(spark, enumerate(vectors.tolist()))
-    found = VantageIndex.build(rows, shard_rows=500).search(rows.where("vec_id % 10 = 0"), 7, block_rows=80)
+    index = VantageIndex.build(rows, shard_rows=500)
+    found = index.search(rows.where("vec_id % 10 = 0"), 7, block_rows=80)
     assert rows_of(found) == brute_force(vectors, range(0, 1_500, 10), 7)
 
 

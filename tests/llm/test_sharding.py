@@ -51,7 +51,7 @@ def test_rows_are_placed_evenly_without_a_shuffle(spark, at_scale, capsys):
 
 def test_odd_tables(spark):
     table = ShardTable.fill(range(4))
-    rows = cluttered(with_ids(spark, [(None, None), (None, ""), (1, "x" * 10**6), (1, "x" * 10**6)]))
+    rows = cluttered(with_ids(spark, [(None, None), (None, ""), *[(1, "x" * 10**6)] * 2]))
     placed = table.assign(table.assign(rows).withColumn("shard", rows["text"]))
     assert sorted(placed.columns) == sorted([*rows.columns, "slot", "shard"])
     first, repeat, null, other_null = rows_of(placed, "doc_id", "shard", "key")

@@ -31,10 +31,11 @@ def scores(model: ToxicityModel, docs) -> list[float]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    """Fitted on odd rows among others, with a quarter of the toxic texts confirmed and none cleared."""
+    """Fitted with odd rows, a quarter of the toxic texts confirmed, and no text cleared."""
     rows = [(number, text_of(number)) for number in range(800)]
-    flood = [(1_000 + n, f"{prose(80, -1)} {INSULTS[0]}") for n in range(400)]
-    docs = cluttered(with_ids(spark, [*rows, *rows[:9], *flood, (None, "x"), (900, None), (901, "")]))
+    flood = [(1_000 + n, f"{prose(80, 9_999)} {INSULTS[0]}") for n in range(400)]
+    odd = [*rows[:9], (None, "x"), (900, None), (901, "")]
+    docs = cluttered(with_ids(spark, rows + flood + odd))
     confirmed = [(number, 1) for number in [*range(0, 800, 20), *range(1_000, 1_400), 5_000, None]]
     return fit_toxicity(docs, labels(spark, [*confirmed, (0, 1), (1, None)]), prior=0.2)
 
@@ -48,8 +49,9 @@ def test_confirmed_and_unlabelled_texts_suffice(spark, model):
 
 def test_whole_texts_are_scored_and_length_alone_is_harmless(spark, model):
     long = prose(100_000, 1)
-    texts = [None, "", long, f"{long} {' '.join(INSULTS * 1_500)}", prose(80, -1)]
-    null, empty, clean, toxic_at_the_end, flood_without_insult = scores(model, documents(spark, texts))
+    texts = [None, "", long, f"{long} {' '.join(INSULTS * 1_500)}", prose(80, 9_999)]
+    found = scores(model, documents(spark, texts))
+    null, empty, clean, toxic_at_the_end, flood_without_insult = found
     assert 0 <= null == empty <= max(clean, flood_without_insult) < 0.5
     assert 0.7 < toxic_at_the_end <= 1
 
@@ -67,14 +69,17 @@ def test_the_prior_corrects_for_toxic_texts_among_the_unlabelled():
 def test_the_risk_on_clean_text_is_kept_from_going_negative():
     # Each positive has a feature of its own, with which it could be fitted without bound.
     own, positive = np.arange(50), np.arange(550) < 50
-    weights, bias = fit_weights(SparseRows(own, own, np.ones(50)), positive, ~positive, 0.3, np.zeros(50))
+    features = SparseRows(own, own, np.ones(50))
+    weights, bias = fit_weights(features, positive, ~positive, 0.3, np.zeros(50))
     assert np.logaddexp(0, bias) - 0.3 * np.logaddexp(0, weights + bias).mean() > -0.01
 
 
 def test_the_sample_is_bounded(spark):
     docs = documents(spark, map(text_of, range(500)))
-    sample = toxicity._examples(docs, labels(spark, [(n, int(n % 5 == 0)) for n in range(500)]), 40, 1)
-    assert tuple(sample.agg(*map(F.count_if, ("confirmed", "unlabelled", "reviewed"))).first()) == (40,) * 3
+    rated = labels(spark, [(n, int(n % 5 == 0)) for n in range(500)])
+    sample = toxicity._examples(docs, rated, limit=40, seed=1)
+    sizes = sample.agg(*map(F.count_if, ("confirmed", "unlabelled", "rated"))).first()
+    assert tuple(sizes) == (40, 40, 40)
 
 
 def test_with_nothing_to_learn_from_nothing_is_toxic(spark):
