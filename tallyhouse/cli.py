@@ -71,7 +71,8 @@ def _marts(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rebuild the years of the marts that are out of date, and tell what changed."""
-    return reports.mart_changes(mart_tables.refresh_marts(Warehouse(spark, args.warehouse), args.lag))
+    warehouse = Warehouse(spark, args.warehouse)
+    return reports.mart_changes(mart_tables.refresh_marts(warehouse, args.lag))
 
 
 def _import(spark: SparkSession, args: Namespace) -> DataFrame:

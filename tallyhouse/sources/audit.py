@@ -157,7 +157,7 @@ def _probe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def audit_files(spark: SparkSession, paths: Sequence[str] | DataFrame) -> DataFrame:
-    """Tell of each file or folder of files whether it is ``missing``, ``unreadable`` or ``readable``.
+    """Tell of each file or folder whether it is ``missing``, ``unreadable`` or ``readable``.
 
     The paths come as a list or as a one-column table. Parquet is known by its extension; anything
     else is read as semicolon-separated text. A source that is corrupt or has no data row is
@@ -165,9 +165,10 @@ def audit_files(spark: SparkSession, paths: Sequence[str] | DataFrame) -> DataFr
 
     The executors open the files, through Arrow's file systems, and read only their start.
     """
-    listed = paths if isinstance(paths, DataFrame) else small_table(spark, zip(paths), "path string")
+    if not isinstance(paths, DataFrame):
+        paths = small_table(spark, zip(paths), "path string")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    uris = listed.toDF("path").dropna().select(files.qualified(spark, F.col("path")).alias("uri"))
+    uris = paths.toDF("path").dropna().select(files.qualified(spark, F.col("path")).alias("uri"))
     findings = uris.repartition(tasks, "uri").mapInArrow(_probe_all, from_arrow_schema(_FINDINGS))
     names = F.coalesce("columns", split_fields("header"))
     count = F.array_size(names).alias("column_count")

@@ -171,7 +171,8 @@ def test_audit_reads_folders_and_hidden_names_among_any_number_of_paths(spark, t
     names = ["_2012.csv", *(f"{number} %20.csv" for number in range(count - 3))]
     paths = lay_out(tmp_path, dict.fromkeys(names, "id\n1"))
     paths += [f"file://{tmp_path}/parts.csv/", os.path.relpath(tmp_path / "parts.parquet")]
-    expected = [(name, "readable", ["id"]) for name in sorted([*names, "parts.csv", "parts.parquet"])]
+    every = sorted([*names, "parts.csv", "parts.parquet"])
+    expected = [(name, "readable", ["id"]) for name in every]
     for given in (paths, small_table(spark, zip(paths), "location string")):
         report = audit.audit_files(spark, given)
         assert rows_of(report, "file_name", "status", "column_names") == expected

@@ -45,7 +45,8 @@ def test_a_table_without_a_year_column_is_stored_by_its_elections_year(spark, wa
 
 
 def test_files_are_sized_by_their_rows_and_not_by_the_writing_tasks(spark, warehouse, configure):
-    rows = spark.range(60_000, numPartitions=12).selectExpr("int(id % 3) AS annee", "md5(string(id))")
+    numbers = spark.range(60_000, numPartitions=12)
+    rows = numbers.selectExpr("int(id % 3) AS annee", "md5(string(id))")
     draft = warehouse.draft()
     draft.replace(YEARLY, rows)
     assert len(draft.read("yearly").inputFiles()) == 3

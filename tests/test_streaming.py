@@ -52,9 +52,10 @@ def test_a_one_row_batch_writes_one_row(spark, warehouse, tmp_path):
     assert rows_of(warehouse.read("live_turnout"), "votants") == [(1,)] * 499 + [(7,)]
 
 
-def test_compaction_keeps_the_parts_few_and_the_leader_right(spark, warehouse, tmp_path, monkeypatch):
+def test_compaction_keeps_parts_few_and_the_leader_right(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(sink, "COMPACTION", 2)
-    known, inbox = write_delivery(tmp_path, turnout=[turnout()]).read(spark, "turnout"), tmp_path / "in"
+    known = write_delivery(tmp_path, turnout=[turnout()]).read(spark, "turnout")
+    inbox = tmp_path / "inbox"
     states = []
     for number, instalment in enumerate([("a", 5), ("b", 9), ("a", None), ("a", 6), ("b", 1)]):
         write_source(inbox / str(number), "votes", [vote(*instalment)])
