@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 6 * 2**20
+BLOCK_BYTES = 4 * 2**20
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker would otherwise keep its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
@@ -18,7 +25,9 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Record
         if len(ends):
             marks = np.linspace(0, ends[-1], ends[-1] // BLOCK_BYTES + 2)
             cuts = np.unique(np.searchsorted(ends, marks, "right"))
-            yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]))
+            for start, end in pairwise(cuts):
+                yield batch[start:end]
+                release_memory()
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -28,3 +37,8 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     for column in columns:
         changed[1:] |= column[1:] != column[:-1]
     return np.flatnonzero(changed)
+
+
+def run_numbers(starts: np.ndarray, length: int) -> np.ndarray:
+    """The run that each of ``length`` rows belongs to, given where the runs begin."""
+    return np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(starts, append=length))

@@ -24,18 +24,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import run_starts
+from tallyhouse.llm.batches import release_memory, run_numbers, run_starts
 from tallyhouse.llm.elias_fano import Trie
 from tallyhouse.llm.trigram_shards import (
     CHUNK,
     QUANTUM,
     Smoothing,
-    build_trie,
     by_shard,
     merge_tallies,
     pack,
     tally,
     token_values,
+    trie_levels,
     trigrams,
     unpack,
 )
@@ -51,19 +51,47 @@ def _tallies(
     batches: Iterator[pa.RecordBatch], numberer: Numberer, shards: int
 ) -> Iterator[pa.RecordBatch]:
     for _, tokens, starts in numberer(batches):
-        counted = tally(np.vstack([trigrams(tokens, starts), np.ones_like(tokens)]))
+        counted = np.vstack(tally(trigrams(tokens, starts), np.ones_like(tokens)), dtype=np.int32)
         owners, parts = zip(*by_shard(counted, shards))
         packed = [pack(counted.take(part, axis=1)) for part in parts]
         yield pa.record_batch({"shard": owners, "tally": packed})
 
 
+def _tries(
+    batches: Iterator[pa.RecordBatch],
+    unigrams: Unigrams,
+    end: int,
+    smoothing: Smoothing,
+    folder: str | None,
+) -> Iterator[pa.RecordBatch]:
+    """Turn tallies that are sorted by shard into one trie per shard."""
+    rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["tally"]))
+    for shard, group in groupby(rows, lambda row: row[0]):
+        grams, counts = merge_tallies(packed.as_py() for _, packed in group)
+        release_memory()
+        image, path = Trie.encode(trie_levels(grams, counts, unigrams, end, smoothing)), None
+        if folder:
+            # Every attempt writes a file of its own, and only one attempt's row is kept.
+            Path(path := f"{folder}/{shard}-{uuid.uuid4().hex}.trie").write_bytes(image)
+        yield pa.record_batch(
+            {
+                "shard": [shard],
+                "tokens": [counts.sum()],
+                "path": pa.array([path], pa.string()),
+                "image": pa.array([None if path else image], pa.binary()),
+            }
+        )
+        del grams, counts, image
+        release_memory()
+
+
 def _questions(
     batches: Iterator[pa.RecordBatch], numberer: Numberer, shards: int
 ) -> Iterator[pa.RecordBatch]:
     """Per block and shard: the trigrams in text order, and which texts own how many of them."""
     for block, tokens, starts in numberer(batches):
         grams = trigrams(tokens, starts)
-        text_of = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(tokens)))
+        text_of = run_numbers(starts, len(tokens))
         keys, variants = block["key"].to_numpy(), block["variant"].to_numpy()
         names = np.array([keys >> 32, keys, variants]).astype(np.int32)
         rows = []
@@ -99,6 +127,7 @@ def _answers(
             opened = {shard: Trie(stored["image"] or np.memmap(stored["path"], mode="r"))}
             continue
         for grams, (high, low, variants, sizes) in _chunks(group):
+            release_memory()
             values = token_values(opened.get(shard), grams, unigrams, smoothing)
             yield pa.record_batch(
                 {
@@ -164,24 +193,7 @@ class LanguageModel:
         end = words.where(F.col("hash") == F.xxhash64(F.lit(END))).agg(F.min("id")).first()[0]
         shards = max(math.ceil(unigrams.total / shard_tokens), MIN_SHARDS)
         folder = _mounted_folder(docs.sparkSession)
-
-        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["tally"]))
-            for shard, group in groupby(rows, lambda row: row[0]):
-                counted = merge_tallies(packed.as_py() for _, packed in group)
-                image, path = build_trie(counted, unigrams, end, smoothing), None
-                if folder:
-                    # Every attempt writes a file of its own, and only one attempt's row is kept.
-                    Path(path := f"{folder}/{shard}-{uuid.uuid4().hex}.trie").write_bytes(image)
-                yield pa.record_batch(
-                    {
-                        "shard": [shard],
-                        "tokens": [counted[3].sum()],
-                        "path": pa.array([path], pa.string()),
-                        "image": pa.array([None if path else image], pa.binary()),
-                    }
-                )
-
+        build = partial(_tries, unigrams=unigrams, end=end, smoothing=smoothing, folder=folder)
         count = partial(_tallies, numberer=vocabulary.numberer, shards=shards)
         tries = (
             vocabulary.prepare(docs)

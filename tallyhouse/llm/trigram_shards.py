@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import zstandard
 
-from tallyhouse.llm.batches import run_starts
+from tallyhouse.llm.batches import run_numbers, run_starts
 from tallyhouse.llm.elias_fano import Trie
 from tallyhouse.llm.vocabulary import Unigrams
 
@@ -27,7 +27,7 @@ from tallyhouse.llm.vocabulary import Unigrams
 QUANTUM = 2**-7
 
 # How many unpacked n-grams a task lets pile up before it works on them.
-CHUNK = 2**20
+CHUNK = 2**19
 
 
 @dataclass(frozen=True)
@@ -79,24 +79,27 @@ def by_shard(grams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]
     return zip(owners[order[starts]].tolist(), np.split(order, starts[1:]))
 
 
-def tally(counted: np.ndarray) -> np.ndarray:
-    """Sort trigrams that have a count in a fourth row, and add up the counts of equal ones."""
-    _, pairs = np.unique(counted[0].astype(np.int64) << 32 | counted[1], return_inverse=True)
-    counted = counted.take(np.argsort(pairs << 32 | counted[2]), axis=1)
-    starts = run_starts(*counted[:3])
-    totals = np.add.reduceat(counted[3], starts, dtype=np.int64)
-    return np.vstack([counted[:3].take(starts, axis=1), totals])
+def tally(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort trigrams, and add up the counts of equal ones."""
+    keys = grams[0].astype(np.int64) << 32 | grams[1]
+    order = np.argsort(keys)
+    keys = np.cumsum(np.diff(keys[order], prepend=-1) > 0) << 32 | grams[2][order]
+    order = order[np.argsort(keys)]
+    grams = grams.take(order, axis=1)
+    starts = run_starts(*grams)
+    return grams.take(starts, axis=1), np.add.reduceat(counts[order], starts, dtype=np.int64)
 
 
-def merge_tallies(packed: Iterable[bytes]) -> np.ndarray:
+def merge_tallies(packed: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Add up packed tallies, in memory that follows the number of different trigrams."""
-    parts, waiting = [np.empty((4, 0), np.int32)], 0
+    parts, waiting = [], 0
     for part in packed:
-        parts.append(unpack(part, 4))
-        waiting += parts[-1].shape[1]
-        if waiting > max(2 * CHUNK, parts[0].shape[1]):
-            parts, waiting = [tally(np.hstack(parts))], 0
-    return tally(np.hstack(parts))
+        columns = unpack(part, 4)
+        parts.append((columns[:3], columns[3]))
+        waiting += columns.shape[1]
+        if waiting > max(4 * CHUNK, len(parts[0][1])):
+            parts, waiting = [tally(*map(np.hstack, zip(*parts)))], 0
+    return tally(*map(np.hstack, zip(*parts)))
 
 
 def _quantised(probability: np.ndarray) -> np.ndarray:
@@ -109,33 +112,33 @@ def _single_words(ids: np.ndarray, unigrams: Unigrams, smoothing: Smoothing) ->
     return unigrams.probability(counts), smoothing.bigram / (np.sqrt(counts) + smoothing.bigram)
 
 
-def build_trie(counted: np.ndarray, unigrams: Unigrams, end: int, smoothing: Smoothing) -> bytes:
-    """The trie of one shard's tallied trigrams."""
-    last, previous, earlier, counts = counted
-    pairs = run_starts(last, previous)
-    pair_of = np.repeat(np.arange(len(pairs)), np.diff(pairs, append=len(counts)))
-    pair_counts = np.add.reduceat(counts, pairs)
-    last, previous = last[pairs], previous[pairs]
-    words, word_of = np.unique(last, return_inverse=True)
-
-    alone, word_weight = _single_words(words, unigrams, smoothing)
-    context = unigrams.count(previous)
-    worth = smoothing.bigram * np.sqrt(context)
-    after_one = (pair_counts + worth * alone[word_of]) / (context + worth)
-    # A text's first word has the end token, whose weight it shares, as its only context.
-    pair_weight = np.where(last == end, 1, smoothing.trigram / (pair_counts + smoothing.trigram))
-    already_paid = worth / (context + worth)
-    weights = word_weight[word_of] * pair_weight / already_paid
-    inner = (previous != end)[pair_of]
+def trie_levels(
+    grams: np.ndarray, counts: np.ndarray, unigrams: Unigrams, end: int, smoothing: Smoothing
+) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The parent, word and value of each node of the trie of one shard's tallied trigrams."""
+    pairs = run_starts(grams[0], grams[1])
+    last, previous = grams[:2].take(pairs, axis=1)
+    firsts = run_starts(last)
+    word_of, pair_of = run_numbers(firsts, len(pairs)), run_numbers(pairs, len(counts))
+    alone, word_weight = _single_words(last[firsts], unigrams, smoothing)
+
+    def of_pairs(seen: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each pair's probability, and its back-off weights over the one already charged."""
+        worth = smoothing.bigram * np.sqrt(context)
+        weights = word_weight[word_of] * (context / worth + 1)
+        # A text's first word has the end token, whose weight it shares, as its only context.
+        weights /= 1 + seen / smoothing.trigram * (last != end)
+        return (seen + worth * alone[word_of]) / (context + worth), weights
+
+    after_one, weights = of_pairs(np.add.reduceat(counts, pairs), unigrams.count(previous))
+    inner = grams[1] != end
     pair_of = pair_of[inner]
     after_two = after_one[pair_of] + counts[inner] / smoothing.trigram
-    return Trie.encode(
-        [
-            (np.zeros(len(words), np.int64), words, _quantised(alone * word_weight)),
-            (word_of, previous, _quantised(after_one * weights)),
-            (pair_of, earlier[inner], _quantised(after_two * weights[pair_of])),
-        ]
-    )
+    return [
+        (np.zeros(len(firsts), np.int32), last[firsts], _quantised(alone * word_weight)),
+        (word_of, previous, _quantised(after_one * weights)),
+        (pair_of, grams[2][inner], _quantised(after_two * weights[pair_of])),
+    ]
 
 
 def token_values(

@@ -58,7 +58,11 @@ class Unigrams:
         return int(np.diff(self.firsts) @ self.counts[:-1])
 
     def count(self, ids: np.ndarray) -> np.ndarray:
-        return self.counts[np.searchsorted(self.firsts, ids, "right") - 1]
+        """The count of each word. Most tokens are of the first words, which are read directly."""
+        direct = np.repeat(self.counts, np.diff(np.minimum(self.firsts, 2**17), append=2**17))
+        counts, rare = direct.take(ids, mode="clip"), np.flatnonzero(ids >= len(direct))
+        counts[rare] = self.counts[np.searchsorted(self.firsts, ids[rare], "right") - 1]
+        return counts
 
     def probability(self, counts: np.ndarray) -> np.ndarray:
         """The smoothed probability of words with these counts."""
@@ -69,7 +73,9 @@ def _find(hashes: np.ndarray, ids: np.ndarray, wanted: np.ndarray, absent: int)
     """The id of each wanted hash among sorted hashes."""
     if not len(hashes):
         return np.full(len(wanted), absent, np.int32)
-    at = np.minimum(np.searchsorted(hashes, wanted), len(hashes) - 1)
+    # Searching in ascending order keeps to the processor's caches.
+    order, at = np.argsort(wanted), np.empty(len(wanted), np.int64)
+    at[order] = np.minimum(np.searchsorted(hashes, wanted[order]), len(hashes) - 1)
     return np.where(hashes[at] == wanted, ids[at], absent).astype(np.int32)
 
 
@@ -89,20 +95,22 @@ class Numberer:
         self, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
         """Each block of prepared texts, with its tokens' numbers and where each text's begin."""
-        unknown = self.unigrams.distinct
-        for block in blocks(batches, "text"):
-            trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(block["text"]))
-            split = pc.ascii_split_whitespace(trimmed)
-            coded = split.flatten().cast(pa.large_binary()).dictionary_encode()
-            distinct = [*coded.dictionary.to_numpy(zero_copy_only=False), END.encode()]
-            hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct, repeat(HASH_SEED)), np.uint64)
-            tables = (self.frequent.value, _by_hash(*block["rare"].flatten().flatten()))
-            ids = np.minimum(*(_find(*table, hashes.view(np.int64), unknown) for table in tables))
-            # A wordless text splits into one empty word, which is its end token already.
-            worded = pc.binary_length(trimmed).to_numpy() > 0
-            lengths = split.value_lengths().to_numpy()
-            tokens = np.insert(ids[coded.indices.to_numpy()], np.cumsum(lengths)[worded], ids[-1])
-            yield block, tokens, np.cumsum(lengths + worded) - (lengths + worded)
+        return ((block, *self._number(block)) for block in blocks(batches, "text"))
+
+    def _number(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(block["text"]))
+        split = pc.ascii_split_whitespace(trimmed)
+        coded = split.flatten().cast(pa.binary()).dictionary_encode()
+        distinct = [*coded.dictionary.to_numpy(zero_copy_only=False), END.encode()]
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct, repeat(HASH_SEED)), np.uint64)
+        wanted, unknown = hashes.view(np.int64), self.unigrams.distinct
+        tables = (self.frequent.value, _by_hash(*block["rare"].flatten().flatten()))
+        ids = np.minimum(*(_find(*table, wanted, unknown) for table in tables))
+        # A wordless text splits into one empty word, which is its end token already.
+        worded = pc.binary_length(trimmed).to_numpy() > 0
+        lengths = split.value_lengths().to_numpy()
+        tokens = np.insert(ids[coded.indices.to_numpy()], np.cumsum(lengths)[worded], ids[-1])
+        return tokens, np.cumsum(lengths + worded) - (lengths + worded)
 
 
 def _word_hash() -> Column:
