@@ -11,10 +11,11 @@ On other stores they travel as rows, and are read in place from those.
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import groupby
 from pathlib import Path
@@ -42,6 +43,7 @@ from tallyhouse.llm.trigram_shards import (
 from tallyhouse.llm.vocabulary import BROADCAST_WORDS, END, Numberer, Unigrams, Vocabulary
 from tallyhouse.operators.joins import lookup
 from tallyhouse.scratch import materialize, scratch_path, shuffles_released
+from tallyhouse.sources import files
 
 SHARD_TOKENS = 2_000_000
 MIN_SHARDS = 64
@@ -119,7 +121,7 @@ def _answers(
     batches: Iterator[pa.RecordBatch], unigrams: Unigrams, smoothing: Smoothing
 ) -> Iterator[pa.RecordBatch]:
     """Answer questions that are sorted by shard, each shard's trie coming before them."""
-    rows = (row for batch in batches for at in range(len(batch)) for row in batch[at : at + 1].to_pylist())
+    rows = (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
     opened: dict[int, Trie] = {}
     for (shard, asking), group in groupby(rows, lambda row: (row["shard"], bool(row["grams"]))):
         if not asking:
@@ -138,15 +140,18 @@ def _answers(
             )
 
 
-def _unigram_scores(batches: Iterator[pa.RecordBatch], numberer: Numberer) -> Iterator[pa.RecordBatch]:
+def _unigram_scores(
+    batches: Iterator[pa.RecordBatch], numberer: Numberer
+) -> Iterator[pa.RecordBatch]:
     for block, tokens, starts in numberer(batches):
         counts = numberer.unigrams.count(tokens)
+        alone = np.log10(numberer.unigrams.probability(counts))
         yield pa.record_batch(
             {
                 **{name: block[name] for name in ("key", "variant", "doc_id")},
                 "n_tokens": np.diff(starts, append=len(tokens)),
                 "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
-                "base_score": np.add.reduceat(np.log10(numberer.unigrams.probability(counts)), starts),
+                "base_score": np.add.reduceat(alone, starts),
             }
         )
 
@@ -165,7 +170,7 @@ class LanguageModel:
     """A vocabulary and the ``tries`` of a number of ``shards``.
 
     Attributes:
-        tries: Per ``shard``, its training ``tokens``, and its trie's ``path`` or else its ``image``.
+        tries: Per ``shard``, its training ``tokens`` and its trie's ``path`` or ``image``.
     """
 
     vocabulary: Vocabulary
@@ -205,6 +210,27 @@ class LanguageModel:
         with shuffles_released(docs.sparkSession):
             return cls(vocabulary, materialize(tries), shards, smoothing)
 
+    def save(self, path: str) -> None:
+        """Write the model into a new folder. A fitted model lasts only as long as its session."""
+
+        @F.arrow_udf("binary")
+        def contents(paths: pa.Array) -> pa.Array:
+            return pa.array((p and Path(p).read_bytes() for p in paths.to_pylist()), pa.binary())
+
+        inline = {"image": F.coalesce("image", contents("path")), "path": F.expr("string(NULL)")}
+        spread = self.tries.repartition(self.shards, "shard")
+        spread.withColumns(inline).write.parquet(files.join(path, "tries"))
+        self.vocabulary.words.write.parquet(files.join(path, "words"))
+        settings = json.dumps({"shards": self.shards, **asdict(self.smoothing)})
+        files.write_new_text(spread.sparkSession, files.join(path, "model.json"), settings)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that ``save`` wrote."""
+        settings = json.loads(files.read_text(spark, files.join(path, "model.json")))
+        words, tries = (spark.read.parquet(files.join(path, name)) for name in ("words", "tries"))
+        return cls(Vocabulary.of(words), tries, settings.pop("shards"), Smoothing(**settings))
+
     def _partial_sums(self, texts: DataFrame) -> DataFrame:
         """The ``quanta`` that each shard adds to each text."""
         numberer = self.vocabulary.numberer
@@ -239,7 +265,9 @@ class LanguageModel:
             "base_score double",
         )
         figures = singles.drop(*row).columns
-        once = singles.groupBy(row).agg(*(F.min(n).alias(n) for n in figures), F.count("*").alias("copies"))
+        same = (F.min(name).alias(name) for name in figures)
+        once = singles.groupBy(row).agg(*same, F.count("*").alias("copies"))
         sums = self._partial_sums(texts).groupBy(row).agg(F.sum("quanta").alias("quanta"))
-        score = F.col("quanta") / F.col("copies") * QUANTUM
+        # Rounding must not lift a near-certain text above a probability of one.
+        score = F.least(F.col("quanta") / F.col("copies") * QUANTUM, F.lit(0.0))
         return once.join(sums, row).select(*figures, score.alias("score"))

@@ -40,8 +40,8 @@ PSEUDO_COUNT = 0.1
 class Unigrams:
     """The count of every word number; one more number stands for all unknown words.
 
-    Numbers follow the counts, so these are runs: ``counts[i]`` holds from ``firsts[i]`` on. A corpus
-    of N tokens has fewer than the square root of 2N different counts.
+    Numbers follow the counts, so these are runs: ``counts[i]`` holds from ``firsts[i]`` on.
+    A corpus of N tokens has fewer than the square root of 2N different counts.
     """
 
     firsts: np.ndarray
@@ -158,7 +158,8 @@ class Vocabulary:
         if self.numberer.unigrams.distinct <= self.broadcast_words:
             return texts.withColumn("rare", F.lit(None).cast("array<struct<hash:bigint,id:int>>"))
         row = ["key", "variant"]
-        held = texts.select(*row, F.explode(F.array_distinct(words(ascii_lower("text")))).alias("word"))
+        word = F.explode(F.array_distinct(words(ascii_lower("text")))).alias("word")
+        held = texts.select(*row, word)
         rare = self.words.where(F.col("id") >= self.broadcast_words)
         found = lookup(held.select(*row, _word_hash()), rare, ["hash"], "inner")
         listed = found.groupBy(row).agg(F.collect_set(F.struct("hash", "id")).alias("rare"))

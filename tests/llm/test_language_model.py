@@ -18,15 +18,17 @@ from tests.llm.corpus import ODD_TEXTS, cluttered, documents, prose, with_ids
 from tests.support import rows_of, run_sql
 
 END = b""
-TRAINING = [*ODD_TEXTS, "hot pair " * 4_000, *(prose(n % 70, n, vocabulary=300) for n in range(300))]
-SCORED = [*TRAINING[:30], "unseen a unseen e a", prose(120_000, 1), *(prose(40, -n) for n in range(30))]
+TRAINING = [*ODD_TEXTS, "hot pair " * 4_000, *(prose(n % 70, n, 300) for n in range(300))]
+UNSEEN = ["unseen a unseen e a", prose(120_000, 1), *(prose(40, n) for n in range(300, 330))]
+SCORED = TRAINING[:30] + UNSEEN
 
 
 class Counted:
     """The same model without shards, folding or rounding."""
 
     def __init__(self, texts):
-        self.counts = Counter(gram[n:] for text in texts for gram in self.grams(text) for n in range(3))
+        grams = (gram for text in texts for gram in self.grams(text))
+        self.counts = Counter(gram[start:] for gram in grams for start in range(3))
         singles = [count for gram, count in self.counts.items() if len(gram) == 1]
         self.total, self.distinct = sum(singles), len(singles)
 
@@ -51,7 +53,8 @@ class Counted:
         known = sum((w,) in self.counts for _, _, w in grams)
         base = sum(math.log10(self.alone(w)) for _, _, w in grams)
         score = sum(math.log10(self.after(*gram)) for gram in grams)
-        return len(grams), known, pytest.approx(base), pytest.approx(score, abs=len(grams) * QUANTUM / 2)
+        rounding = len(grams) * QUANTUM / 2
+        return len(grams), known, pytest.approx(base), pytest.approx(score, abs=rounding)
 
 
 @settings(deadline=None, database=None, derandomize=True)
@@ -112,6 +115,12 @@ def test_the_layout_changes_no_score(spark, scores, at_scale, monkeypatch):
     assert rows_of(other.score(documents(spark, SCORED))) == scores
 
 
+def test_a_saved_model_scores_alike(spark, model, scores, tmp_path):
+    model.save(str(tmp_path))
+    loaded = LanguageModel.load(spark, str(tmp_path))
+    assert rows_of(loaded.score(documents(spark, SCORED))) == scores
+
+
 def test_odd_tables(spark, model):
     rows = [(-(2**40), "e a"), (0, "e"), (5, "a e"), (5, "a e"), (5, "e e e"), (None, "e")]
     counted = Counted(TRAINING)
