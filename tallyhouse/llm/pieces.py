@@ -6,7 +6,7 @@ therefore has a single possible last token. An Aho-Corasick automaton lists the
 each position, the one compatible with the last token before it goes into the table, and the ids
 are read off backwards. Time is linear in the text, however long its words are.
 
-Both operators work row by row on Arrow batches and never shuffle.
+The operators work row by row on Arrow batches and never shuffle.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import blocks
@@ -163,8 +163,8 @@ class Encoder:
         return ids.tobytes()
 
     def _encode_block(self, texts: pa.Array) -> pa.Array:
-        spaced = (raw and self._prefix + _as_text(raw).replace(SPACE, " ") for raw in texts.tolist())
-        encoded = [text and text.encode() for text in spaced]
+        spaced = (_as_text(raw).replace(SPACE, " ") for raw in texts.to_pylist())
+        encoded = [(self._prefix + text).encode() if text else b"" for text in spaced]
         bounds = np.cumsum([0, *map(len, encoded)])
         data = np.frombuffer(b"".join(encoded), np.uint8)
         is_cut = np.zeros(len(data) + 1, bool)
@@ -236,3 +236,20 @@ def decode(ids: Column | str, model: PieceModel) -> Column:
         yield from map(Decoder(model), batches)
 
     return piece_text(ids)
+
+
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Each row's ``doc_id``, the ``ids`` of its ``text``, and what those are ``decoded`` to.
+
+    Unlike ``decode(encode(...))`` this takes one Python worker per task, and returns small blocks.
+    Null and repeated ids pass through, a null text is an empty one, other columns are ignored.
+    """
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, decoder = Encoder(model), Decoder(model)
+        for block in blocks(batches, "text"):
+            ids = encoder(block["text"])
+            yield pa.record_batch({"doc_id": block["doc_id"], "ids": ids, "decoded": decoder(ids)})
+
+    texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("text"))
+    return texts.mapInArrow(both_ways, "doc_id bigint, ids array<int>, decoded string")

@@ -68,11 +68,10 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     The model is read from ``tokenizer_dir``, by default the folder in ``TOKENIZER_DIR``.
     """
     model = PieceModel.read(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    encoded = docs.select("doc_id", pieces.encode("text", model).alias("ids"))
-    return encoded.select(
+    return pieces.round_trip(docs, model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )

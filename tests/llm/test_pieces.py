@@ -10,7 +10,6 @@ import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from tallyhouse.llm import batches, pieces, queries, recipe
 from tallyhouse.llm.piece_model import PieceModel
@@ -69,12 +68,19 @@ def test_the_table_holds_the_last_token_of_every_prefix(library, encoder):
 
 def test_any_ids_decode_alike_and_foreign_ones_to_null(spark, model, library):
     rng, special = random.Random(2), [0, 1, 2, 35, 259, 28_705, *(3 + b for b in "▁é".encode())]
-    lists = [rng.choices([*special, rng.randrange(32_000)], k=rng.randint(1, 6)) for _ in range(3_000)]
-    table = small_table(spark, enumerate([*lists, [], None, [None], [-1], [32_000]]), "n int, ids array<int>")
+    lists = [rng.choices([*special, rng.randrange(32_000)], k=1 + n % 6) for n in range(3_000)]
+    odd = [[], None, [None], [-1], [32_000]]
+    table = small_table(spark, enumerate(lists + odd), "n int, ids array<int>")
     decoded = [text for _, text in rows_of(table.select("n", pieces.decode("ids", model)))]
     assert decoded == [*library.decode(lists), "", None, None, None, None]
 
 
+def test_decoding_undoes_encoding(spark, model):
+    both_ways = pieces.decode(pieces.encode("text", model), model)
+    back = documents(spark, ODD_TEXTS).select("doc_id", both_ways)
+    assert [text for _, text in rows_of(back)] == [text or "" for text in ODD_TEXTS]
+
+
 def test_odd_tables(spark, library):
     texts = [*ODD_TEXTS, prose(100_000, 1), "ab" * 100_000, " " * 50_001]
     rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
@@ -92,4 +98,5 @@ def test_other_kinds_of_model_are_refused(path, tmp_path):
 
 def test_the_supplied_documents(spark, supplied, library):
     rows = run_sql(supplied, "SELECT doc_id, text FROM documents ORDER BY 1").fetchall()
-    assert rows_of(queries.piece_round_trip(spark, supplied)) == [digests(library, *row) for row in rows]
+    expected = [digests(library, *row) for row in rows]
+    assert rows_of(queries.piece_round_trip(spark, supplied)) == expected
