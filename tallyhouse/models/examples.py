@@ -18,7 +18,7 @@ PREDICTION = "predicted_index"
 
 # A fit runs hundreds of jobs, so tasks must be worth starting, yet fit an executor's memory.
 # Between these two sizes, the number of tasks and their rows grow at the same rate.
-SMALL_TASK_ROWS = 10_000
+SMALL_TASK_ROWS = 40_000
 LARGE_TASK_ROWS = 500_000
 
 
