@@ -8,7 +8,6 @@ holds which column. Files stay splittable, so a very large one is still read by
 from __future__ import annotations
 
 import logging
-import posixpath
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,9 +17,9 @@ from pyspark.sql.types import ArrayType, StructType
 from tallyhouse.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN
 from tallyhouse.operators.joins import lookup
 from tallyhouse.schemas import JOBSEEKER_HEADERS, TEXT, fields
-from tallyhouse.scratch import materialize, scratch_path, store_report
+from tallyhouse.scratch import materialize, store_report
 from tallyhouse.sources import files
-from tallyhouse.sources.delimited import CSV_OPTIONS, SEPARATOR
+from tallyhouse.sources.delimited import CSV_OPTIONS, SEPARATOR, UNHIDDEN, visible
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +30,6 @@ SKIPPED_FILES = StructType(fields(TEXT, "file_name") + fields(ArrayType(TEXT), "
 # A line without any such character is blank to Spark's CSV source.
 NOT_BLANK = r"[^\x00-\x20]"
 
-# Spark passes over files named ``_…`` or ``.…``, so those are read from copies with this prefix.
-_UNHIDDEN = "tallyhouse-copy-of-"
 _PATH = "_metadata.file_path"
 _FIELD_PATTERN = rf'("(?:[^"]++|"")*+"|[^{SEPARATOR}]*){SEPARATOR}'
 
@@ -51,17 +48,7 @@ def split_fields(line: Column | str) -> Column:
 def file_name(path: Column | str) -> Column:
     """The plain name of a file, from the percent-encoded path that Spark reports for it."""
     name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(name, f"^{_UNHIDDEN}", "")
-
-
-def _readable_paths(spark: SparkSession, source: str | Sequence[str]) -> list[str]:
-    """What to give Spark's readers so that they see all of a folder, or all the listed files."""
-    paths = [source, *files.hidden_files(spark, source)] if isinstance(source, str) else [*source]
-    for at, path in enumerate(paths):
-        if path != source and (name := posixpath.basename(path)).startswith(("_", ".")):
-            paths[at] = scratch_path(spark, _UNHIDDEN + name)
-            files.copy(spark, path, paths[at])
-    return list(map(files.literal, paths))
+    return F.regexp_replace(name, f"^{UNHIDDEN}", "")
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -97,7 +84,10 @@ class Archive:
         report_path: str | None = None,
     ):
         self._spark, self._columns = spark, list(headers)
-        self._paths = _readable_paths(spark, source)
+        if isinstance(source, str):
+            self._paths = [source, *visible(spark, files.hidden_files(spark, source))]
+        else:
+            self._paths = visible(spark, source)
         wanted = F.lit(list(headers.values()))
         self._layouts = materialize(
             _headers(spark.read.text(self._paths)).select(

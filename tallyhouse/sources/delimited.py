@@ -5,12 +5,15 @@ For folders in which every file has a layout of its own, see ``tallyhouse.source
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.operators.columns import SchemaMismatch, literal_name
+from tallyhouse.scratch import scratch_path
+from tallyhouse.sources import files
 
 SEPARATOR = ";"
 
@@ -23,6 +26,23 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spark passes over files named ``_…`` or ``.…``, so those are read from copies with this prefix.
+UNHIDDEN = "tallyhouse-copy-of-"
+
+
+def visible(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The paths under which Spark's readers will see the given files."""
+    paths = list(paths)
+    for at, path in enumerate(paths):
+        if (name := posixpath.basename(path)).startswith(("_", ".")):
+            paths[at] = scratch_path(spark, UNHIDDEN + name)
+            files.copy(spark, path, paths[at])
+    return list(map(files.literal, paths))
+
+
+def _with_hidden(spark: SparkSession, path: str) -> list[str]:
+    return [path, *visible(spark, files.hidden_files(spark, path, "*.csv"))]
+
 
 def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
     return spark.read.options(
@@ -45,7 +65,7 @@ def read_by_header(
         multiline: Allow line breaks in quoted fields. Spark cannot split such files, so a
             large source must then come as many files.
     """
-    rows = _reader(spark, multiline).csv(path)
+    rows = _reader(spark, multiline).csv(_with_hidden(spark, path))
     if missing := [header for header in headers.values() if header not in rows.columns]:
         raise SchemaMismatch(f"{path} lacks the headers: {', '.join(missing)}")
     return rows.select(*(literal_name(header).alias(name) for name, header in headers.items()))
@@ -58,11 +78,12 @@ def read_inferred(
 
     Columns in ``keep_text`` stay text, which protects codes such as ``01004`` or ``2E001``.
     """
-    inferred = _reader(spark, multiline).csv(path, inferSchema=True).schema
+    paths = _with_hidden(spark, path)
+    inferred = _reader(spark, multiline).csv(paths, inferSchema=True).schema
     schema = StructType(
         [
             StructField(field.name, StringType()) if field.name in keep_text else field
             for field in inferred
         ]
     )
-    return _reader(spark, multiline).csv(path, schema=schema)
+    return _reader(spark, multiline).csv(paths, schema=schema)

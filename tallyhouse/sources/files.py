@@ -47,11 +47,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def hidden_files(spark: SparkSession, folder: str) -> list[str]:
-    """The non-empty files of a folder whose names Spark's readers pass over."""
-    system, pattern = _locate(spark, join(folder, "[_.]*"))
-    entries = system.globStatus(pattern) or []
-    return [entry.getPath().toString() for entry in entries if entry.isFile() and entry.getLen()]
+def hidden_files(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The files of a folder that Spark's readers pass over, but for empty markers and checksums."""
+    system, location = _locate(spark, join(folder, f"[_.]{pattern}"))
+    entries = system.globStatus(location) or []
+    paths = (entry.getPath().toString() for entry in entries if entry.isFile() and entry.getLen())
+    return [path for path in paths if not path.endswith(".crc")]
 
 
 def copy(spark: SparkSession, source: str, target: str) -> None:

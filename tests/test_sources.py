@@ -51,6 +51,12 @@ def test_delimited_columns_are_picked_by_header(spark, tmp_path):
         delimited.read_by_header(spark, path, {"period": "Date"})
 
 
+def test_a_delimited_folder_includes_files_with_hidden_names(spark, tmp_path):
+    lay_out(tmp_path, {"2011.csv": "n\n1", "_2012.csv": "n\n2", "_notes": "no table"})
+    assert rows_of(delimited.read_by_header(spark, str(tmp_path), {"n": "n"})) == [("1",), ("2",)]
+    assert rows_of(delimited.read_inferred(spark, str(tmp_path))) == [(1,), (2,)]
+
+
 def test_inference_spares_the_columns_kept_as_text(spark, tmp_path):
     (path,) = lay_out(tmp_path, {"a.csv": "code;n;share\n01004;007;1.5\n"})
     assert rows_of(delimited.read_inferred(spark, path, ["code"])) == [("01004", 7, 1.5)]
