@@ -5,8 +5,9 @@ Every component of a signature takes the few smallest of them under its own rand
 them back into text order and hashes that tuple. Two texts agree on a component only if they share
 those k-mers, as many times and in the same order, so agreement falls as edit distance grows.
 
-The orderings are rotations of one ring of hash values. Each is uniformly random, yet a text is
-sorted once for all of them, and a component costs a binary search instead of a pass over the text.
+The range of hash values is cut into one bin per component (Li, Owen and Zhang 2012). A component
+orders the k-mers of its own bin first, and all others after them by a hash of its own. So a text is
+sorted once, and only a short text, whose bins run out, is gone through again for a component.
 Everything is one column expression: there is no shuffle, so no key can be hot.
 """
 
@@ -45,24 +46,40 @@ def _sorted_kmers(text: Column | str, k: int) -> Column:
     return F.sort_array(bind(padded, kmers))
 
 
-def _ring(kmers: Column, seed: int) -> Column:
+def _numbered(kmers: Column, seed: int) -> Column:
     """Hash each k-mer together with its occurrence number, and sort by that hash."""
 
-    def numbered(entry: Column, index: Column) -> Column:
+    def rehashed(entry: Column, index: Column) -> Column:
         repeated = _hash_of(F.get(kmers, index - 1)) == _hash_of(entry)
         first = count_below(kmers, entry - _position_of(entry))
         occurrence = F.when(repeated, index - first).otherwise(0)
         return _entry(F.xxhash64(F.lit(seed), _hash_of(entry), occurrence), _position_of(entry))
 
-    return F.sort_array(F.transform(kmers, numbered))
+    return F.sort_array(F.transform(kmers, rehashed))
 
 
-def _tuple_hash(ring: Column, first: Column, picks: int) -> Column:
-    """Hash the ``picks`` k-mers from one place of the ring on, in the order of the text."""
-    chosen = (ring[(first + step) % F.size(ring)] for step in range(picks))
-    by_position = (F.shiftleft(_position_of(entry), 32) + _hash_of(entry) for entry in chosen)
-    in_text_order = F.sort_array(F.array(*by_position))
-    return F.hash(F.transform(in_text_order, lambda entry: entry.bitwiseAND(2**32 - 1)))
+def _smallest(kmers: Column, component: Column, bin_width: int, picks: int) -> Column:
+    """The first ``picks`` of the sorted k-mers in one component's ordering."""
+    start = component * bin_width
+    in_bin = F.filter(
+        F.slice(kmers, count_below(kmers, start) + 1, picks), lambda e: e - start < bin_width
+    )
+
+    def filled(found: Column) -> Column:
+        others = F.transform(
+            F.filter(kmers, lambda entry: ~F.array_contains(found, entry)),
+            lambda entry: _entry(F.xxhash64(component, _hash_of(entry)), _position_of(entry)),
+        )
+        topped_up = F.slice(F.concat(found, F.sort_array(others)), 1, picks)
+        return F.when(F.size(found) == picks, found).otherwise(topped_up)
+
+    return bind(in_bin, filled)
+
+
+def _tuple_hash(chosen: Column) -> Column:
+    """Hash some k-mers in the order of the text."""
+    by_position = F.transform(chosen, lambda e: F.shiftleft(_position_of(e), 32) + _hash_of(e))
+    return F.hash(F.transform(F.sort_array(by_position), lambda e: e.bitwiseAND(2**32 - 1)))
 
 
 def order_minhash(
@@ -80,16 +97,15 @@ def order_minhash(
     """
     if min(k, picks, components) < 1:
         raise ValueError("k, picks and components must be at least 1.")
-    turn = (2**63 - 1) // components
-
-    def signature(ring: Column) -> Column:
-        def component(number: Column) -> Column:
-            first = count_below(ring, number * turn)
-            return bind(first, lambda bound: _tuple_hash(ring, bound, picks))
+    bin_width = (2**32 - 1) // components << POSITION_BITS
 
-        return F.transform(F.sequence(F.lit(0), F.lit(components - 1)), component)
+    def signature(kmers: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.lit(components - 1)),
+            lambda component: _tuple_hash(_smallest(kmers, component, bin_width, picks)),
+        )
 
-    return bind(bind(_sorted_kmers(text, k), lambda kmers: _ring(kmers, seed)), signature)
+    return bind(bind(_sorted_kmers(text, k), lambda kmers: _numbered(kmers, seed)), signature)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:

@@ -30,10 +30,15 @@ def chosen_tuples(text: str | None, k: int, picks: int, components: int) -> list
         parts = struct.pack("<i", 42), struct.pack("<q", kmer), struct.pack("<i", seen[kmer])
         numbered.append((at + 1, chained(*parts) >> 32))
         seen[kmer] += 1
-    tuples = []
-    for start in range(0, components * (turn := (2**63 - 1) // components), turn):
-        ranked = sorted(numbered, key=lambda each: ((each[1] << 31 | each[0]) - start) % 2**63)
-        tuples.append([value for _, value in sorted((ranked * picks)[:picks])])
+    width, tuples = (2**32 - 1) // components, []
+    for component in range(components):
+        ranked = sorted(
+            (0, value, at)
+            if value // width == component
+            else (1, chained(struct.pack("<i", component), struct.pack("<q", value)) >> 32, at)
+            for at, value in numbered
+        )
+        tuples.append([value for _, value, _ in sorted(ranked[:picks], key=lambda each: each[2])])
     return tuples
 
 
@@ -42,7 +47,8 @@ def test_signatures_hash_the_smallest_numbered_kmers_in_text_order(spark, k, pic
     texts = [*ODD_TEXTS, prose(300, 1), prose(300, 2, vocabulary=4), "x y " * 40]
     rows = [(text, chosen_tuples(text, k, picks, 16)) for text in texts]
     table = small_table(spark, rows, "text string, tuples array<array<bigint>>")
-    both = table.select(order_minhash("text", k, picks, 16), F.transform("tuples", lambda t: F.hash(t)))
+    hashed = F.transform("tuples", lambda chosen: F.hash(chosen))
+    both = table.select(order_minhash("text", k, picks, 16), hashed)
     for signature, expected in both.collect():
         assert signature == expected
 
