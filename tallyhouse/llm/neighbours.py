@@ -115,7 +115,7 @@ class VantageIndex:
         key: str = "vec_id",
         vector: str = "embedding",
         skip_own_id: bool = True,
-        block_rows: int = 2_048,
+        block_rows: int = 8_192,
     ) -> DataFrame:
         """Each query's ``count`` nearest: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
