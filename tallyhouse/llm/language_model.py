@@ -203,7 +203,7 @@ class LanguageModel:
         tries = (
             vocabulary.prepare(docs)
             .mapInArrow(count, "shard bigint, tally binary")
-            .repartition(shards, "shard")
+            .repartitionById(shards, F.col("shard").cast("int"))
             .sortWithinPartitions("shard")
             .mapInArrow(build, "shard bigint, tokens bigint, path string, image binary")
         )
@@ -244,7 +244,7 @@ class LanguageModel:
         return (
             tries.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
             .unionByName(routed.withColumn("lane", lane), allowMissingColumns=True)
-            .repartition(self.shards, "shard", "lane")
+            .repartitionById(self.shards, (F.col("shard") + F.col("lane")).cast("int"))
             .sortWithinPartitions("shard", F.isnotnull("grams"))
             .mapInArrow(answer, "key bigint, variant int, quanta bigint")
         )
