@@ -4,6 +4,8 @@ The model holds every n-gram of its corpus, so it is never in one place. Tasks n
 texts and send each shard its n-grams as one compressed row. To train, those rows are tallies, and
 a shard's rows become its trie. To score, they are questions, which the shard's trie answers with
 one partial sum per text. A shard that owns a very frequent pair of words answers in several lanes.
+With many shards those rows would be tiny, so they first go to runs of shards, which gather them and
+deal them out again.
 
 Where the shared folder is a mounted file system, tries are files there that tasks map into memory.
 On other stores they travel as rows, and are read in place from those.
@@ -14,10 +16,10 @@ from __future__ import annotations
 import json
 import math
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import groupby
+from itertools import groupby, starmap
 from pathlib import Path
 
 import numpy as np
@@ -25,20 +27,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.batches import release_memory, run_numbers, run_starts
+from tallyhouse.llm.batches import release_memory
 from tallyhouse.llm.elias_fano import Trie
 from tallyhouse.llm.trigram_shards import (
-    CHUNK,
     QUANTUM,
     Smoothing,
-    by_shard,
+    as_halves,
+    deal_questions,
+    deal_tally,
+    from_halves,
+    in_chunks,
     merge_tallies,
-    pack,
+    open_questions,
+    open_tally,
     tally,
     token_values,
     trie_levels,
     trigrams,
-    unpack,
 )
 from tallyhouse.llm.vocabulary import BROADCAST_WORDS, END, Numberer, Unigrams, Vocabulary
 from tallyhouse.operators.joins import lookup
@@ -48,29 +53,81 @@ from tallyhouse.sources import files
 SHARD_TOKENS = 2_000_000
 MIN_SHARDS = 64
 
+# A task deals its n-grams out to at most this many runs of shards.
+FAN_OUT = 256
 
-def _tallies(
-    batches: Iterator[pa.RecordBatch], numberer: Numberer, shards: int
-) -> Iterator[pa.RecordBatch]:
-    for _, tokens, starts in numberer(batches):
-        counted = np.vstack(tally(trigrams(tokens, starts), np.ones_like(tokens)), dtype=np.int32)
-        owners, parts = zip(*by_shard(counted, shards))
-        packed = [pack(counted.take(part, axis=1)) for part in parts]
-        yield pa.record_batch({"shard": owners, "tally": packed})
+Batches = Iterator[pa.RecordBatch]
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    for batch in batches:
+        for start in range(0, len(batch), 32):
+            yield from batch.slice(start, 32).to_pylist()
+
+
+def _to_shards(
+    texts: DataFrame, shards: int, schema: str, read: Callable, gather: Callable, deal: Callable
+) -> DataFrame:
+    """Rows of packed n-grams that each belong to one ``shard``, in as many hops as that takes.
+
+    Args:
+        read: Turns a task's texts into chunks of n-grams.
+        gather: Turns the rows that a task got from the hop before into such chunks again.
+        deal: Cuts a chunk into one row per run of shards.
+    """
+
+    def hop(batches: Batches, chunks: Callable, span: int) -> Batches:
+        for chunk in chunks(batches):
+            yield pa.RecordBatch.from_pylist(deal(*chunk, shards, span))
+
+    span = 1
+    while span * FAN_OUT < shards:
+        span *= FAN_OUT
+    rows = texts.mapInArrow(partial(hop, chunks=read, span=span), schema)
+    while span > 1:
+        # Blocks may be cut differently when a task is run again, but its n-grams stay the same.
+        rows = rows.withColumn("task", (F.col("shard") + F.spark_partition_id() % span).cast("int"))
+        span //= FAN_OUT
+        relay = partial(hop, chunks=lambda batches: gather(_rows(batches)), span=span)
+        rows = rows.repartitionById(shards, "task").mapInArrow(relay, schema)
+    return rows
+
+
+def _tallies(texts: DataFrame, numberer: Numberer, shards: int) -> DataFrame:
+    """Each shard's trigram counts, added up within every block and again at every hop."""
+
+    def read(batches: Batches) -> Iterator[tuple]:
+        for _, tokens, starts in numberer(batches):
+            yield tally(trigrams(tokens, starts), np.ones_like(tokens))
+
+    def gather(rows: Iterator[dict]) -> Iterator[tuple]:
+        return starmap(tally, in_chunks(map(open_tally, rows)))
+
+    return _to_shards(texts, shards, "shard bigint, tally binary", read, gather, deal_tally)
+
+
+def _questions(texts: DataFrame, numberer: Numberer, shards: int) -> DataFrame:
+    """The trigrams that each shard is asked about, with the texts they belong to."""
+
+    def read(batches: Batches) -> Iterator[tuple]:
+        for block, tokens, starts in numberer(batches):
+            names = *as_halves(block["key"].to_numpy()), block["variant"].to_numpy()
+            owners = np.array([*names, np.diff(starts, append=len(tokens))], np.int32)
+            yield trigrams(tokens, starts), owners
+
+    def gather(rows: Iterator[dict]) -> Iterator[tuple]:
+        return in_chunks(map(open_questions, rows))
+
+    schema = "shard bigint, grams binary, owners binary"
+    return _to_shards(texts, shards, schema, read, gather, deal_questions)
 
 
 def _tries(
-    batches: Iterator[pa.RecordBatch],
-    unigrams: Unigrams,
-    end: int,
-    smoothing: Smoothing,
-    folder: str | None,
-) -> Iterator[pa.RecordBatch]:
-    """Turn tallies that are sorted by shard into one trie per shard."""
-    rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["tally"]))
-    for shard, group in groupby(rows, lambda row: row[0]):
-        grams, counts = merge_tallies(packed.as_py() for _, packed in group)
-        release_memory()
+    batches: Batches, unigrams: Unigrams, end: int, smoothing: Smoothing, folder: str | None
+) -> Batches:
+    """Turn the tallies of one shard into its trie."""
+    for shard, rows in groupby(_rows(batches), lambda row: row["shard"]):
+        grams, counts = merge_tallies(rows)
         image, path = Trie.encode(trie_levels(grams, counts, unigrams, end, smoothing)), None
         if folder:
             # Every attempt writes a file of its own, and only one attempt's row is kept.
@@ -87,62 +144,23 @@ def _tries(
         release_memory()
 
 
-def _questions(
-    batches: Iterator[pa.RecordBatch], numberer: Numberer, shards: int
-) -> Iterator[pa.RecordBatch]:
-    """Per block and shard: the trigrams in text order, and which texts own how many of them."""
-    for block, tokens, starts in numberer(batches):
-        grams = trigrams(tokens, starts)
-        text_of = run_numbers(starts, len(tokens))
-        keys, variants = block["key"].to_numpy(), block["variant"].to_numpy()
-        names = np.array([keys >> 32, keys, variants]).astype(np.int32)
-        rows = []
-        for shard, part in by_shard(grams, shards):
-            runs = run_starts(texts := text_of[part])
-            owners = pack([*names[:, texts[runs]], np.diff(runs, append=len(part))])
-            rows.append({"shard": shard, "grams": pack(grams.take(part, axis=1)), "owners": owners})
-        yield pa.RecordBatch.from_pylist(rows)
-
-
-def _chunks(questions: Iterable[dict]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    grams, owners, size = [], [], 0
-    for question in questions:
-        grams.append(unpack(question["grams"], 3))
-        owners.append(unpack(question["owners"], 4))
-        size += grams[-1].shape[1]
-        if size >= CHUNK:
-            yield np.hstack(grams), np.hstack(owners)
-            grams, owners, size = [], [], 0
-    if size:
-        yield np.hstack(grams), np.hstack(owners)
-
-
-def _answers(
-    batches: Iterator[pa.RecordBatch], unigrams: Unigrams, smoothing: Smoothing
-) -> Iterator[pa.RecordBatch]:
+def _answers(batches: Batches, unigrams: Unigrams, smoothing: Smoothing) -> Batches:
     """Answer questions that are sorted by shard, each shard's trie coming before them."""
-    rows = (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
     opened: dict[int, Trie] = {}
-    for (shard, asking), group in groupby(rows, lambda row: (row["shard"], bool(row["grams"]))):
+    groups = groupby(_rows(batches), lambda row: (row["shard"], bool(row["grams"])))
+    for (shard, asking), rows in groups:
         if not asking:
-            stored = next(group)
+            stored = next(rows)
             opened = {shard: Trie(stored["image"] or np.memmap(stored["path"], mode="r"))}
             continue
-        for grams, (high, low, variants, sizes) in _chunks(group):
-            release_memory()
+        for grams, (high, low, variants, sizes) in in_chunks(map(open_questions, rows)):
             values = token_values(opened.get(shard), grams, unigrams, smoothing)
-            yield pa.record_batch(
-                {
-                    "key": high.astype(np.int64) << 32 | low.view(np.uint32),
-                    "variant": variants,
-                    "quanta": np.add.reduceat(values, np.cumsum(sizes) - sizes, dtype=np.int64),
-                }
-            )
-
-
-def _unigram_scores(
-    batches: Iterator[pa.RecordBatch], numberer: Numberer
-) -> Iterator[pa.RecordBatch]:
+            quanta = np.add.reduceat(values, np.cumsum(sizes) - sizes, dtype=np.int64)
+            keys = from_halves(high, low)
+            yield pa.record_batch({"key": keys, "variant": variants, "quanta": quanta})
+
+
+def _unigram_scores(batches: Batches, numberer: Numberer) -> Batches:
     for block, tokens, starts in numberer(batches):
         counts = numberer.unigrams.count(tokens)
         alone = np.log10(numberer.unigrams.probability(counts))
@@ -199,12 +217,9 @@ class LanguageModel:
         shards = max(math.ceil(unigrams.total / shard_tokens), MIN_SHARDS)
         folder = _mounted_folder(docs.sparkSession)
         build = partial(_tries, unigrams=unigrams, end=end, smoothing=smoothing, folder=folder)
-        count = partial(_tallies, numberer=vocabulary.numberer, shards=shards)
         tries = (
-            vocabulary.prepare(docs)
-            .mapInArrow(count, "shard bigint, tally binary")
+            _tallies(vocabulary.prepare(docs), vocabulary.numberer, shards)
             .repartitionById(shards, F.col("shard").cast("int"))
-            .sortWithinPartitions("shard")
             .mapInArrow(build, "shard bigint, tokens bigint, path string, image binary")
         )
         with shuffles_released(docs.sparkSession):
@@ -236,9 +251,9 @@ class LanguageModel:
         numberer = self.vocabulary.numberer
         lanes = F.ceil(F.col("tokens") / (2 * max(numberer.unigrams.total, 1) / self.shards))
         tries = self.tries.withColumn("lanes", lanes)
-        ask = partial(_questions, numberer=numberer, shards=self.shards)
-        questions = texts.mapInArrow(ask, "shard bigint, grams binary, owners binary")
-        lane = F.pmod(F.xxhash64("owners"), F.coalesce("lanes", F.lit(self.shards)))
+        questions = _questions(texts, numberer, self.shards)
+        questions = questions.withColumn("lane", F.spark_partition_id())
+        lane = F.pmod("lane", F.coalesce("lanes", F.lit(self.shards)))
         routed = lookup(questions, materialize(tries.select("shard", "lanes")), ["shard"])
         answer = partial(_answers, unigrams=numberer.unigrams, smoothing=self.smoothing)
         return (

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import zstandard
 
-from tallyhouse.llm.batches import run_numbers, run_starts
+from tallyhouse.llm.batches import release_memory, run_numbers, run_starts
 from tallyhouse.llm.elias_fano import Trie
 from tallyhouse.llm.vocabulary import Unigrams
 
@@ -61,6 +61,16 @@ def unpack(packed: bytes, columns: int) -> np.ndarray:
     return np.stack([planes[:, byte] for byte in range(4)], axis=-1).view("<i4")[..., 0]
 
 
+def as_halves(values: np.ndarray) -> np.ndarray:
+    """The high and the low 32 bits of some integers, for packing."""
+    return np.array([values >> 32, values]).astype(np.int32)
+
+
+def from_halves(high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """The integers that ``as_halves`` split."""
+    return high.astype(np.int64) << 32 | low.view(np.uint32)
+
+
 def trigrams(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Each token above the two before it. Before a text's first word stand two end tokens."""
     previous = np.roll(tokens, 1)
@@ -69,11 +79,12 @@ def trigrams(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.array([tokens, previous, earlier])
 
 
-def by_shard(grams: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard that owns some of the n-grams, with their indices in order."""
+def by_shard(grams: np.ndarray, shards: int, span: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Per run of ``span`` shards that owns n-grams: its first shard, and their indices in order."""
     pairs = grams[0].astype(np.uint64) << 32 | grams[1].astype(np.uint64)
     # Fibonacci hashing: the multiplier is 2^64 over the golden ratio.
     owners = ((pairs * 0x9E3779B97F4A7C15 >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
+    owners -= owners % span
     order = np.argsort(owners, kind="stable")
     starts = run_starts(owners[order])
     return zip(owners[order[starts]].tolist(), np.split(order, starts[1:]))
@@ -90,16 +101,69 @@ def tally(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return grams.take(starts, axis=1), np.add.reduceat(counts[order], starts, dtype=np.int64)
 
 
-def merge_tallies(packed: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Add up packed tallies, in memory that follows the number of different trigrams."""
+def deal_tally(grams: np.ndarray, counts: np.ndarray, shards: int, span: int) -> list[dict]:
+    """One row per run of shards with its part of a tally."""
+    counted = np.vstack([grams, *as_halves(counts)])
+    return [
+        {"shard": shard, "tally": pack(counted.take(part, axis=1))}
+        for shard, part in by_shard(grams, shards, span)
+    ]
+
+
+def open_tally(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The trigrams and counts of a row that ``deal_tally`` made."""
+    columns = unpack(row["tally"], 5)
+    return columns[:3], from_halves(*columns[3:])
+
+
+def deal_questions(grams: np.ndarray, owners: np.ndarray, shards: int, span: int) -> list[dict]:
+    """One row per run of shards with its trigrams, and which texts own how many of them.
+
+    Trigrams are in text order. ``owners`` has three rows that name the texts, and one of counts.
+    """
+    text_of, rows = np.repeat(np.arange(owners.shape[1], dtype=np.int32), owners[3]), []
+    for shard, part in by_shard(grams, shards, span):
+        runs = run_starts(texts := text_of[part])
+        owned = pack([*owners[:3, texts[runs]], np.diff(runs, append=len(part))])
+        rows.append({"shard": shard, "grams": pack(grams.take(part, axis=1)), "owners": owned})
+    return rows
+
+
+def open_questions(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The trigrams and owners of a row that ``deal_questions`` made."""
+    return unpack(row["grams"], 3), unpack(row["owners"], 4)
+
+
+def _joined(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
+    """Join pairs of arrays into one pair, and empty their list to free them."""
+    joined = tuple(map(np.hstack, zip(*parts)))
+    parts.clear()
+    release_memory()
+    return joined
+
+
+def in_chunks(opened: Iterable[tuple]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Join opened rows of either kind into chunks of about ``CHUNK`` trigrams."""
+    waiting, size = [], 0
+    for arrays in opened:
+        waiting.append(arrays)
+        size += arrays[0].shape[1]
+        if size >= CHUNK:
+            yield _joined(waiting)
+            size = 0
+    if waiting:
+        yield _joined(waiting)
+
+
+def merge_tallies(rows: Iterable[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """Add up tallies, in memory that follows the number of different trigrams."""
     parts, waiting = [], 0
-    for part in packed:
-        columns = unpack(part, 4)
-        parts.append((columns[:3], columns[3]))
-        waiting += columns.shape[1]
+    for grams, counts in in_chunks(map(open_tally, rows)):
+        parts.append((grams, counts))
+        waiting += len(counts)
         if waiting > max(4 * CHUNK, len(parts[0][1])):
-            parts, waiting = [tally(*map(np.hstack, zip(*parts)))], 0
-    return tally(*map(np.hstack, zip(*parts)))
+            parts, waiting = [tally(*_joined(parts))], 0
+    return tally(*_joined(parts))
 
 
 def _quantised(probability: np.ndarray) -> np.ndarray:

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import blocks
@@ -28,8 +28,8 @@ from tallyhouse.scratch import materialize
 # At twelve bytes a word, the broadcast never exceeds 48 MiB.
 BROADCAST_WORDS = 2**22
 
-# The end token is the empty word, which no text holds. The seed is that of Spark's xxhash64.
-END = ""
+# No lower-cased text holds this word. The seed is that of Spark's xxhash64.
+END = "END"
 HASH_SEED = 42
 
 # What every word's count is raised by, so that unknown words keep some probability.
@@ -84,6 +84,16 @@ def _by_hash(hashes: pa.Array, ids: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[order], ids.to_numpy()[order]
 
 
+def _hashed_words(texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+    """Each text's tokens, every token's index among the distinct ones, and the hashes of those."""
+    ended = pc.binary_join_element_wise(pc.ascii_lower(texts), END, " ")
+    split = pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(ended))
+    coded = split.flatten().cast(pa.binary()).dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct, repeat(HASH_SEED)), np.uint64)
+    return split, coded.indices.to_numpy(), hashes.view(np.int64)
+
+
 @dataclass(frozen=True)
 class Numberer:
     """The part of a vocabulary that tasks use."""
@@ -97,24 +107,20 @@ class Numberer:
         """Each block of prepared texts, with its tokens' numbers and where each text's begin."""
         return ((block, *self._number(block)) for block in blocks(batches, "text"))
 
+    def misses(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The ``hash`` of each word that is not broadcast, once per text that holds it."""
+        for block in blocks(batches, "text"):
+            split, codes, hashes = _hashed_words(block["text"])
+            missed = (_find(*self.frequent.value, hashes, -1) < 0)[codes]
+            found = [split.value_parent_indices().to_numpy()[missed], hashes[codes[missed]]]
+            texts, rare = np.unique(found, axis=1)
+            yield block.select(["key", "variant"]).take(texts).append_column("hash", pa.array(rare))
+
     def _number(self, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(block["text"]))
-        split = pc.ascii_split_whitespace(trimmed)
-        coded = split.flatten().cast(pa.binary()).dictionary_encode()
-        distinct = [*coded.dictionary.to_numpy(zero_copy_only=False), END.encode()]
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct, repeat(HASH_SEED)), np.uint64)
-        wanted, unknown = hashes.view(np.int64), self.unigrams.distinct
+        split, codes, hashes = _hashed_words(block["text"])
         tables = (self.frequent.value, _by_hash(*block["rare"].flatten().flatten()))
-        ids = np.minimum(*(_find(*table, wanted, unknown) for table in tables))
-        # A wordless text splits into one empty word, which is its end token already.
-        worded = pc.binary_length(trimmed).to_numpy() > 0
-        lengths = split.value_lengths().to_numpy()
-        tokens = np.insert(ids[coded.indices.to_numpy()], np.cumsum(lengths)[worded], ids[-1])
-        return tokens, np.cumsum(lengths + worded) - (lengths + worded)
-
-
-def _word_hash() -> Column:
-    return F.xxhash64("word").alias("hash")
+        ids = np.minimum(*(_find(*table, hashes, self.unigrams.distinct) for table in tables))
+        return ids[codes], split.offsets.to_numpy()[:-1]
 
 
 @dataclass(frozen=True)
@@ -129,7 +135,7 @@ class Vocabulary:
     def count(docs: DataFrame) -> DataFrame:
         """The table of words of all the ``text`` values. Counts are reduced before the shuffle."""
         tokens = F.explode(F.concat(words(ascii_lower("text")), F.array(F.lit(END)))).alias("word")
-        counts = docs.select(tokens).groupBy(_word_hash()).count()
+        counts = docs.select(tokens).groupBy(F.xxhash64("word").alias("hash")).count()
         numbered, _ = with_position(counts, [F.desc("count"), "hash"], "id")
         return numbered.withColumn("id", F.col("id").cast("int"))
 
@@ -158,9 +164,8 @@ class Vocabulary:
         if self.numberer.unigrams.distinct <= self.broadcast_words:
             return texts.withColumn("rare", F.lit(None).cast("array<struct<hash:bigint,id:int>>"))
         row = ["key", "variant"]
-        word = F.explode(F.array_distinct(words(ascii_lower("text")))).alias("word")
-        held = texts.select(*row, word)
+        held = texts.mapInArrow(self.numberer.misses, "key bigint, variant int, hash bigint")
         rare = self.words.where(F.col("id") >= self.broadcast_words)
-        found = lookup(held.select(*row, _word_hash()), rare, ["hash"], "inner")
+        found = lookup(held, rare, ["hash"], "inner")
         listed = found.groupBy(row).agg(F.collect_set(F.struct("hash", "id")).alias("rare"))
         return lookup(texts, materialize(listed), row)

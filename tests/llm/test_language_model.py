@@ -19,7 +19,7 @@ from tests.support import rows_of, run_sql
 
 END = b""
 TRAINING = [*ODD_TEXTS, "hot pair " * 4_000, *(prose(n % 70, n, 300) for n in range(300))]
-UNSEEN = ["unseen a unseen e a", prose(120_000, 1), *(prose(40, n) for n in range(300, 330))]
+UNSEEN = ["unseen a END e a", prose(120_000, 1), *(prose(40, n) for n in range(300, 330))]
 SCORED = TRAINING[:30] + UNSEEN
 
 
@@ -107,10 +107,10 @@ def test_scores_equal_those_of_plain_counts(model, scores):
 def test_the_layout_changes_no_score(spark, scores, at_scale, monkeypatch):
     monkeypatch.setattr(language_model, "_mounted_folder", lambda spark: None)
     monkeypatch.setattr(batches, "BLOCK_BYTES", 4_000)
-    for module in (language_model, trigram_shards):
-        monkeypatch.setattr(module, "CHUNK", 20)
+    monkeypatch.setattr(language_model, "FAN_OUT", 5)
+    monkeypatch.setattr(trigram_shards, "CHUNK", 20)
     docs = documents(spark, TRAINING).repartition(3)
-    other = LanguageModel.fit(docs, shard_tokens=250, broadcast_words=20)
+    other = LanguageModel.fit(docs, shard_tokens=250, broadcast_words=3)
     assert other.shards > language_model.MIN_SHARDS
     assert rows_of(other.score(documents(spark, SCORED))) == scores
 
