@@ -2,9 +2,12 @@
 
 What a site repeats on many of its pages is template, whatever its markup. A first pass hashes every
 block-level subtree of every page, Spark counts the hashes per host, and a second pass deletes the
-subtrees that recur. Counting cannot see furniture that changes from page to page, such as adverts
-and reader comments, nor anything on a host with one or two pages, so elements that are marked as
-furniture go too, and of what remains only the article is kept.
+subtrees that recur. Adverts and reader comments change their words from page to page but keep their
+place, so the subtrees beside an article are also hashed, counted and deleted by that place. Pages
+whose article plainly stands out thereby clean those whose article is short.
+
+Counting sees nothing on a host with one or two pages, so elements that are marked as furniture go
+too, and of what remains only the article is kept.
 """
 
 from __future__ import annotations
@@ -43,6 +46,9 @@ FURNITURE_NAMES = frozenset(
 # A list or box with more than this share of its text in links is a menu.
 MENU_LINK_SHARE = 0.7
 
+# Counted like a subtree on every page whose article stands out, to tell how many those are.
+_STANDS_OUT = 0
+
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -57,11 +63,22 @@ class TemplateRule:
         box_share: The least share, for layout elements such as ``div``.
         prose_share: The least share for paragraphs, lists and the like. It is higher, since
             articles quote one another and come in near copies.
+        place_share: For a place beside the article, the least share of the articles that stand
+            out, which are those whose text below the headline is most of their page.
     """
 
     pages: int = 3
     box_share: float = 0.2
     prose_share: float = 0.8
+    place_share: float = 0.5
+
+
+def _hash(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode()) - 2**63
+
+
+def _attributes(element: Element) -> dict[str, str]:
+    return {m[0].lower(): "".join(m[1:]) for m in _ATTRIBUTE.findall(element.attributes)}
 
 
 def _delete(root: Element, unwanted: Callable[[Element], bool]) -> None:
@@ -114,7 +131,7 @@ def _without_furniture(root: Element) -> Element:
             return not element.has_main
         named = element.tag in ("form", "header")
         if element.attributes:
-            given = {m[0].lower(): "".join(m[1:]) for m in _ATTRIBUTE.findall(element.attributes)}
+            given = _attributes(element)
             hidden = "hidden" in given or _INVISIBLE.search(given.get("style", ""))
             if hidden or given.get("aria-hidden") == "true" or given.get("role") in FURNITURE_ROLES:
                 return True
@@ -138,57 +155,113 @@ def _marked_article(root: Element) -> Element | None:
     return best if best and (best.has_headline or alone or 2 * best.chars > root.chars) else None
 
 
+def _is_headline(element: Element) -> bool:
+    return element.tag == "h1"
+
+
 def _is_menu(element: Element) -> bool:
     listing = element.tag in BOXES or element.tag in ("ul", "ol", "table", "td")
     linked = element.link_chars > MENU_LINK_SHARE * element.chars
     return listing and linked and not element.has_headline
 
 
-def _article_text(root: Element) -> str:
-    """The text of the marked article, or of the smallest main box with most of the page's text."""
+def _article(root: Element) -> Element:
+    """The marked article, or the smallest main box with most of the page's text, without menus.
+
+    A box that holds only the headline is no article, however short the story after it.
+    """
     _delete(root, _is_menu)
     if article := _marked_article(root):
-        return article.text()
+        return article
+    least = max(root.chars / 2, _chars_within(root, _is_headline))
     holders = (
         element
         for element in reversed(root.elements())
         if (element.has_headline or element.tag == "main")
         and (element.tag in BOXES or element.tag == "td")
-        and 2 * element.chars > root.chars
+        and element.chars > least
     )
-    return next(holders, root).text()
+    return next(holders, root)
 
 
-def _summary(page: str) -> dict:
-    """The hash of a page's article, and those of its block-level subtrees."""
-    root = parse(page)
-    subtrees = {part.digest for part in root.elements() if part.chars and part.tag in BLOCKS}
-    article = xxhash.xxh64_intdigest(_article_text(_without_furniture(root)).encode()) - 2**63
-    return {"article": article, "subtrees": list(subtrees)}
+def _places(root: Element) -> dict[Element, int]:
+    """The subtrees that branch off the way to a headline, each with the hash of its own way there.
+
+    A step is an element's name, first class and id. Ids lose their digits, which number posts.
+    """
+    places, way = {}, [(root, 0)] if root.has_headline else []
+    for element, so_far in way:
+        for child in element.children:
+            if isinstance(child, Element) and child.chars and not _is_headline(child):
+                given = _attributes(child)
+                names = given.get("class", "").split()[:1], _NAME_WORD.findall(given.get("id", ""))
+                place = _hash(f"{so_far} {child.tag} {names}")
+                if child.has_headline:
+                    way.append((child, place))
+                else:
+                    places[child] = place
+    return places
 
 
-def _recurring_chars(top: Element, recurs: Callable[[Element], bool]) -> int:
+def _chars_within(top: Element, chosen: Callable[[Element], bool]) -> int:
+    """How much of a subtree's text lies in the chosen elements."""
     total, waiting = 0, [top]
     while waiting:
         element = waiting.pop()
-        if recurs(element):
+        if chosen(element):
             total += element.chars
         else:
             waiting.extend(child for child in element.children if isinstance(child, Element))
     return total
 
 
-def _main_text(page: str, shares: Mapping[int, float], rule: TemplateRule) -> str:
+def _summary(page: str) -> dict:
+    """The hash of a page's article, and those of its block-level subtrees and of their places."""
+    root = parse(page)
+    subtrees = {part.digest for part in root.elements() if part.chars and part.tag in BLOCKS}
+    places = _places(root)
+    article = _article(_without_furniture(root))
+    story = article.chars - _chars_within(article, _is_headline)
+    if article.has_headline and 2 * story > root.chars:
+        inside = {places[element] for element in article.elements() if element in places}
+        subtrees |= {_STANDS_OUT, *places.values()} - inside
+    return {"article": _hash(article.text()), "subtrees": list(subtrees)}
+
+
+def _delete_by_place(root: Element, shares: Mapping[int, float], rule: TemplateRule) -> None:
+    """Delete what stands where the host has no articles, unless only a headline would be left."""
+    least = rule.place_share * shares.get(_STANDS_OUT, 1.0)
+    beside = {part for part, place in _places(root).items() if shares.get(place, -1.0) >= least}
+    if _chars_within(root, lambda part: part in beside or _is_headline(part)) < root.chars:
+        _delete(root, beside.__contains__)
+
+
+def _delete_by_words(root: Element, shares: Mapping[int, float], rule: TemplateRule) -> None:
+    """Delete the subtrees that the host repeats word for word.
+
+    An article that mostly recurs may be one of several near copies, so it keeps its prose. If its
+    headline is its own, it is more likely just short, and loses boxes that nearly all pages have.
+    """
+
     def recurs(element: Element) -> bool:
         least = rule.box_share if element.tag in BOXES else rule.prose_share
         return shares.get(element.digest, -1.0) >= least
 
-    root = _without_furniture(parse(page))
+    def is_standing_box(element: Element) -> bool:
+        return element.tag in BOXES and shares.get(element.digest, -1.0) >= rule.prose_share
+
     article = _marked_article(root)
-    # An article that mostly recurs is one of several near copies, not template.
-    if not article or 2 * _recurring_chars(article, recurs) <= article.chars:
+    if not article or 2 * _chars_within(article, recurs) <= article.chars:
         _delete(root, recurs)
-    return _article_text(root)
+    elif any(_is_headline(part) and part.digest not in shares for part in article.elements()):
+        _delete(root, is_standing_box)
+
+
+def _main_text(page: str, shares: Mapping[int, float], rule: TemplateRule) -> str:
+    root = parse(page)
+    _delete_by_place(root, shares, rule)
+    _delete_by_words(_without_furniture(root), shares, rule)
+    return _article(root).text()
 
 
 def host_of(url: Column | str) -> Column:

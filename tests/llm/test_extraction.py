@@ -68,6 +68,37 @@ def test_copies_and_quoted_paragraphs_are_not_template(spark):
     assert texts(pages(spark, rows)) == [text for cases in expected.values() for _, text in cases]
 
 
+@pytest.mark.parametrize("named", [True, False])
+def test_unmarked_furniture_whose_words_change_goes_by_its_place(spark, named):
+    def page(number: int, story: str, remark_words: int) -> str:
+        boxes = [prose(12, 100 + number), story, f"<p>{prose(remark_words, 200 + number)}"]
+        names = [f" class='c{n}' id='n{number}'" if named else "" for n in range(len(boxes))]
+        return "<div>" + "".join(f"<div{name}>{box}</div>" for name, box in zip(names, boxes))
+
+    # Long stories with short remarks, then a very short story and one that its readers outwrite.
+    sizes = [(150, 10)] * 6 + [(2, 10), (60, 400)]
+    stories = [(f"Title {n}", prose(words, n)) for n, (words, _) in enumerate(sizes)]
+    rows = [page(n, "<h1>%s</h1><p>%s" % stories[n], size[1]) for n, size in enumerate(sizes)]
+    expected = list(map(" ".join, stories))
+    # Pages of the same host that are laid out otherwise keep their story.
+    rows += ["<div><div><h1>Split</h1></div><div>layout</div>", "<div><div>No headline</div>"]
+    expected += ["Split layout", "No headline"]
+    assert texts(pages(spark, [("//a.example/", row) for row in rows])) == expected
+
+
+def test_a_story_in_a_box_apart_from_its_headline_is_never_template(spark):
+    stories = [(prose(9, 50 + n), prose(2 if n < 8 else 200, n)) for n in range(10)]
+    layout = "<div><div class=t><h1>%s</h1></div><div class=b>%s</div></div>"
+    found = texts(pages(spark, [("//a.example/", layout % story) for story in stories]))
+    assert found == list(map(" ".join, stories))
+
+
+def test_a_short_article_loses_a_notice_longer_than_itself(spark):
+    layout = f"<article><h1>Title %d</h1><p>Brief</p><div>{prose(40, 1)}</div></article>"
+    table = pages(spark, [("//a.example/", layout % n) for n in range(5)])
+    assert texts(table) == [f"Title {n} Brief" for n in range(5)]
+
+
 def test_marked_furniture_goes_even_from_a_lone_page(spark):
     story = "<h1>Title</h1><p>A story with <a href=/x>a link</a> and more words than the rest.</p>"
     furniture = (
