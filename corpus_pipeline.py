@@ -2,6 +2,9 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. The
 folder ``sf_dir`` holds ``documents.parquet`` and the toxicity labels in ``labels.parquet``.
+
+Every stage reads whole texts, however long, and turns an empty table into an empty one. All but
+the last pass every column through unchanged, whatever its name.
 """
 
 from __future__ import annotations
@@ -13,23 +16,39 @@ from tallyhouse.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that score below the toxicity threshold, null and empty texts included."""
+    """Keep the documents that score below the toxicity threshold, null and empty texts included.
+
+    A score that equals the threshold goes. Only the text decides, so repeated rows stay or go
+    together, and a null in any other column changes nothing.
+    """
     labels = recipe.read_table(spark, sf_dir, "labels")
     return docs.where(recipe.toxicity_score(docs, labels) < recipe.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies; wordless texts are one."""
+    """Keep one row, that with the smallest id, of each group of copies.
+
+    Null, empty and blank texts form one group. Of rows that tie on their id, always the same one
+    stays. Rows without an id go.
+    """
     return simhash.drop_near_duplicates(docs, recipe.SHINGLE_WORDS, recipe.MAX_BIT_DISTANCE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw documents to the target weights. A null source or language is a category of its own."""
+    """Draw documents to the target weights, none more often than it was given.
+
+    A null source or language is a category of its own, and a null or empty text weighs one token.
+    Rows with equal ids, or null ids, share their draw.
+    """
     return recipe.fit_mixture(docs).sample(docs, marked=False)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each document into its piece ids, none for a null text, and decode them as a check."""
+    """Turn each document into its piece ids, and decode them as a check.
+
+    Every row gives one row, repeated or not, under its ``doc_id``, null or not. A null or empty
+    text has no ids. Other columns are left behind.
+    """
     return recipe.tokenized(docs)
 
 
