@@ -8,6 +8,9 @@ joined on these keys, verified by their true distance, and their links closed in
 
 Nothing is capped. Copies collapse to one fingerprint before the search, and a key shared by many
 different fingerprints is never expanded into pairs: see ``_midpoint_links``.
+
+Tables that grow with the corpus are joined by merging. Spark would judge them by their stored size
+and broadcast them, though a few megabytes of fingerprints expand into a gigabyte of keys.
 """
 
 from __future__ import annotations
@@ -97,7 +100,7 @@ def _key_links(keyed: DataFrame, max_distance: int) -> DataFrame:
     """Join fingerprints on their keys and keep those that are truly near."""
     others = keyed.select("key", F.col("node").alias("other"), F.col("fingerprint").alias("theirs"))
     near = (F.col("node") > F.col("other")) & _within("fingerprint", "theirs", max_distance)
-    return keyed.join(others, "key").where(near).select("node", "other")
+    return keyed.join(others.hint("merge"), "key").where(near).select("node", "other")
 
 
 def _midpoint_links(nodes: DataFrame, max_distance: int) -> DataFrame:
@@ -124,7 +127,8 @@ def _hand_out(prints: DataFrame, labels: DataFrame) -> DataFrame:
     """Give every copy its fingerprint's label. The largest groups of copies are not shuffled."""
     largest = labels.where("copies > 1").orderBy(F.desc("copies")).limit(HOT_FINGERPRINTS)
     hot = F.broadcast(materialize(largest))
-    others = lookup(prints.join(hot, "fingerprint", "left_anti"), labels, ["fingerprint"])
+    rest = prints.join(hot, "fingerprint", "left_anti")
+    others = lookup(rest, labels.hint("merge"), ["fingerprint"])
     labelled = prints.join(hot, "fingerprint").unionByName(others)
     return labelled.select(*prints.columns, "component_id")
 
@@ -142,11 +146,11 @@ def group_fingerprints(
     nodes = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), copies))
     keyed = _with_keys(nodes, max_distance)
     sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared = materialize(lookup(keyed, sizes, ["key"], "inner"))
+    shared = materialize(lookup(keyed, sizes.hint("merge"), ["key"], "inner"))
     crowded = F.col("size") > crowded_key
     cloud = shared.where(crowded).select("node", "fingerprint").distinct()
     links = (_key_links(shared.where(~crowded), max_distance), _midpoint_links(cloud, max_distance))
-    labelled = lookup(nodes, connected_components(union_all(links)), ["node"])
+    labelled = lookup(nodes, connected_components(union_all(links)).hint("merge"), ["node"])
     component = F.coalesce("component", "node").alias("component_id")
     return _hand_out(prints, materialize(labelled.select("fingerprint", "copies", component)))
 

@@ -72,6 +72,20 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, distance, crowded_key)
     assert rows_of(groups, "doc_id", "component_id") == expected
 
 
+def test_tables_that_grow_with_the_corpus_are_never_broadcast(spark, monkeypatch, capsys):
+    store = simhash.materialize
+
+    def explained(rows):
+        rows.explain()
+        return store(rows)
+
+    monkeypatch.setattr(simhash, "materialize", explained)
+    prints = spark.range(200).selectExpr("id AS doc_id", "xxhash64(id DIV 2) AS fingerprint")
+    groups = simhash.group_fingerprints(prints)
+    assert "Broadcast" not in capsys.readouterr().out
+    assert rows_of(groups, "doc_id", "component_id") == [(n, n - n % 2) for n in range(200)]
+
+
 def test_a_long_chain_and_a_hub_each_become_one_component(spark, at_scale):
     chain = random.Random(2).sample(range(300), 300)
     links = [*zip(chain, chain[1:]), *((999, n) for n in range(500, 900)), (400, 400), (None, 3)]
