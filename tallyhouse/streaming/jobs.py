@@ -6,6 +6,7 @@ A file whose name starts with ``_`` or ``.`` counts as still being written, unti
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import cache
 from urllib.parse import unquote
 
@@ -15,9 +16,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallyhouse import config, schemas
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import sieve
 from tallyhouse.operators.merging import merge_latest, union_all
-from tallyhouse.operators.ordering import Groups
+from tallyhouse.operators.ordering import Groups, in_ranges
 from tallyhouse.schemas import BIGINT, DOUBLE, INT, RESULT_KEY, TEXT, fields
 from tallyhouse.scratch import materialize
 from tallyhouse.sources import archive, files
@@ -46,8 +47,11 @@ LIVE_TURNOUT = _live_table(
     fields(TEXT, *RESULT_KEY),
     fields(INT, *schemas.TURNOUT_COUNTS) + fields(DOUBLE, *schemas.TURNOUT_RATIOS),
 )
-LIVE_VOTES = _live_table(
-    "live_votes", "sum({0})", fields(TEXT, *FACT_VOTES.natural_key), fields(BIGINT, "voix")
+LIVE_VOTES = replace(
+    _live_table(
+        "live_votes", "sum({0})", fields(TEXT, *FACT_VOTES.natural_key), fields(BIGINT, "voix")
+    ),
+    rebalanced=False,
 )
 LIVE_WINNERS = _live_table(
     "live_winners",
@@ -90,24 +94,27 @@ def follow_station_winners(
     """Add vote instalments up in ``live_votes``, and keep each station's lead in ``live_winners``.
 
     Only stations and elections of the fixed turnout table count, and only the stations that a
-    batch touches are ranked again.
+    batch may have touched are ranked again.
     """
     coverage = Coverage(raw_turnout)
 
+    def added_up(instalments: DataFrame) -> DataFrame:
+        return folded(instalments, LIVE_VOTES.fold)
+
     def apply_batch(draft: Draft, raw: DataFrame, number: int) -> None:
         known = coverage.of_known_elections(coverage.screen(staging.VOTES, raw))
         counts = staging.VOTES.stage(known).fillna({"voix": 0})
-        batch = materialize(folded(counts, LIVE_VOTES.fold), draft.spark)
-        absorb(draft, LIVE_VOTES, batch, number)
-        stored = draft.read(LIVE_VOTES.name, rows_per_year(batch))
+        batch = materialize(counts.select(*FACT_VOTES.natural_key, "voix"), draft.spark)
+        absorb(draft, LIVE_VOTES, added_up(in_ranges(batch, FACT_VOTES.natural_key)), number)
+        stored = draft.read(LIVE_VOTES.name, rows_per_year(batch), fold=False)
         for name in RESULT_KEY:
             stored = stored.where(F.col(name).between(*batch.agg(F.min(name), F.max(name)).first()))
-        touched = materialize(batch.select(*RESULT_KEY).distinct())
-        votes = materialize(lookup(stored, touched, RESULT_KEY, "left_semi"))
-        totals = votes.groupBy(*RESULT_KEY).agg(F.sum("voix").alias("total_voix"))
-        leaders = marts.leaders(Groups.of(votes, RESULT_KEY), "candidate_nk")
-        leaders = leaders.join(totals, list(RESULT_KEY)).drop("runnerup_voix")
-        absorb(draft, LIVE_WINNERS, leaders, number)
+        touched, _ = sieve(stored, batch, RESULT_KEY)
+        # Adding up, totalling and ranking all share the one shuffle by station.
+        contests = Groups.of(touched, RESULT_KEY).transform(added_up).with_total("voix", "total")
+        leaders = marts.leaders(contests, "candidate_nk", "total")
+        leaders = leaders.drop("runnerup_voix", "runnerup_total", "margin_total")
+        absorb(draft, LIVE_WINNERS, leaders.withColumnRenamed("winner_total", "total_voix"), number)
 
     stream = pace.reader(warehouse.spark).schema(schemas.VOTES).parquet(inbox)
     return start(stream, warehouse, [LIVE_WINNERS, LIVE_VOTES], apply_batch, pace)

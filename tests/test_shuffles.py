@@ -96,6 +96,15 @@ def test_a_value_that_moves_to_a_null_column_changes_the_digest(spark):
     assert rows.select(reports._digest(["a", "b"])).distinct().count() == 3
 
 
+def test_a_batch_shuffles_the_stored_votes_once(spark, warehouse, delivery, tmp_path, written):
+    write_source(tmp_path / "inbox" / "first", "votes", VOTES)
+    known = delivery.read(spark, "turnout")
+    jobs.follow_station_winners(warehouse, str(tmp_path / "inbox"), known).awaitTermination()
+    plans = [plan for plan in written.values() if "/live_votes/" in plan]
+    assert shuffles_of("candidate_nk", *plans) == 1
+    assert rows_of(warehouse.read("live_winners"), "winner_voix", "total_voix") == [(11, 20)]
+
+
 def test_crowded_and_ordinary_groups_get_their_totals(spark):
     rows = small_table(spark, [("a", 1), ("a", 2), ("a", 3), ("b", 4)], "g string, n int")
     groups = ordering.Groups.of(rows, ["g"], limit=2).with_total("n", "all")
