@@ -109,3 +109,10 @@ def test_crowded_and_ordinary_groups_get_their_totals(spark):
     rows = small_table(spark, [("a", 1), ("a", 2), ("a", 3), ("b", 4)], "g string, n int")
     groups = ordering.Groups.of(rows, ["g"], limit=2).with_total("n", "all")
     assert rows_of(groups.ranked(["n"]), "n", "all") == [(1, 6), (2, 6), (3, 6), (4, 4)]
+
+
+def test_a_refused_delivery_is_not_staged(warehouse, tmp_path):
+    faulty = write_delivery(tmp_path, turnout=[turnout(), turnout("soon")], votes=VOTES)
+    with pytest.raises(load.DeliveryRefused, match="1 in rejected_turnout"):
+        load.load(warehouse, faulty, strict=True)
+    assert not files.exists(warehouse.spark, warehouse.path("stg"))
