@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, sieve
 from tallyhouse.operators.merging import merge_repeats
 from tallyhouse.operators.ordering import Groups
 from tallyhouse.schemas import RESULT_KEY
@@ -67,7 +67,9 @@ def changed_winners(before: Release, after: Release, delivery: int) -> DataFrame
     releases = {"old": before, "new": after}
 
     def winners(age: str) -> DataFrame:
-        votes = lookup(releases[age].read(FACT_VOTES.name), touched, result, "left_semi")
+        possible, _ = sieve(releases[age].read(FACT_VOTES.name), touched, result)
+        votes = lookup(possible, touched, result, "left_semi")
+        votes = materialize(votes.select(*result, candidate, "voix"))
         top = marts.leaders(Groups.of(votes, result), candidate)
         picks = (F.col(f"winner_{name}").alias(f"{age}_{name}") for name in (candidate, "voix"))
         return top.select(*result, *picks)
