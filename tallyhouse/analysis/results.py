@@ -32,7 +32,9 @@ def candidate_ranking(star: Star) -> DataFrame:
 def municipality_winners(star: Star) -> DataFrame:
     """Each municipality's leading candidate and margin once its stations' votes are added up."""
     area = [*star.link(ELECTION), "code_commune"]
-    votes = star.describe(star.reports(FACT_VOTES), STATION, ["code_commune"])
+    # Stored, the stations are worked out once and their size is known before any vote is shuffled.
+    stations = materialize(star.members(STATION, ["code_commune"]))
+    votes = lookup(star.reports(FACT_VOTES), stations, star.link(STATION))
     votes = votes.where(F.isnotnull("code_commune"))
     sums = materialize(merge_repeats(votes, [*area, star.candidate], ["voix"], summed=["voix"]))
     totals = votes.groupBy(*area).agg(

@@ -116,3 +116,9 @@ def test_a_refused_delivery_is_not_staged(warehouse, tmp_path):
     with pytest.raises(load.DeliveryRefused, match="1 in rejected_turnout"):
         load.load(warehouse, faulty, strict=True)
     assert not files.exists(warehouse.spark, warehouse.path("stg"))
+
+
+def test_municipal_sums_look_up_stored_stations(spark, delivery, tmp_path):
+    winners = marts.municipality_winners(spark, str(tmp_path))
+    assert "turnout_raw" not in plan_of(winners)
+    assert rows_of(winners, "winner_voix", "total_voix") == [(11, 20)]
