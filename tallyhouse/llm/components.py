@@ -3,6 +3,9 @@
 Each step finds every node's smallest neighbour with an aggregate that reduces before the shuffle,
 and hands it on by a join whose hot keys adaptive execution splits. No neighbourhood is ever
 gathered, the number of links never grows, and a chain takes logarithmically many steps.
+
+The joins merge. Stored links look small enough to broadcast long after they have ceased to be, and
+the driver would hold two such tables for every step.
 """
 
 from __future__ import annotations
@@ -15,7 +18,8 @@ from tallyhouse.scratch import materialize
 
 
 def _smallest_parents(links: DataFrame, name: str) -> DataFrame:
-    return links.groupBy(F.col("node").alias(name)).agg(F.min("parent").alias("smallest"))
+    smallest = links.groupBy(F.col("node").alias(name)).agg(F.min("parent").alias("smallest"))
+    return smallest.hint("merge")
 
 
 def _large_star(links: DataFrame) -> DataFrame:
