@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import joins, merging, ordering
+from tallyhouse.operators import joins, merging, ordering, splits
 from tallyhouse.plans.marts import queries as marts
 from tallyhouse.session import small_table
 from tallyhouse.sources import files
@@ -122,3 +122,10 @@ def test_municipal_sums_look_up_stored_stations(spark, delivery, tmp_path):
     winners = marts.municipality_winners(spark, str(tmp_path))
     assert "turnout_raw" not in plan_of(winners)
     assert rows_of(winners, "winner_voix", "total_voix") == [(11, 20)]
+
+
+def test_a_stratified_sample_shuffles_its_rows_once(spark, written):
+    rows = spark.range(1_000).selectExpr("id", "int(id < 4) AS label", "sqrt(id) AS feature")
+    sample = splits.stratified_sample(rows, "label", ["id"], 100, seed=1)
+    assert shuffles_of("feature", *written.values(), plan_of(sample)) == 1
+    assert dict(sample.groupBy("label").count().collect()) == {0: 94, 1: 4}
