@@ -129,3 +129,20 @@ def test_a_stratified_sample_shuffles_its_rows_once(spark, written):
     sample = splits.stratified_sample(rows, "label", ["id"], 100, seed=1)
     assert shuffles_of("feature", *written.values(), plan_of(sample)) == 1
     assert dict(sample.groupBy("label").count().collect()) == {0: 94, 1: 4}
+
+
+@pytest.mark.parametrize("batch, limit, most", [(10_000, 1_000, 8), (7, 60, 200)])
+def test_a_shortlist_has_the_leaders_and_sizes_of_all_rows(spark, configure, batch, limit, most):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": batch})
+    rows = spark.range(0, 200, 1, 1).selectExpr(
+        "if(id = 9, 9, nullif(least(id % 4, 2), 1)) AS station",
+        "if(id % 4 = 0 AND id > 0, NULL, nullif(id * 7 % 11, 5) - 4) AS votes",
+        "nullif(id, 14) AS candidate",
+    )
+    ahead = ordering.shortlist(rows, ["station"], "votes", "candidate", "rivals")
+    kept = ordering.Groups.of(ahead, ["station"], limit, counted_in=rows)
+    short = ordering.Groups(kept.keys, kept.ordinary, kept.crowded, weight="rivals")
+    wanted = [F.desc("votes"), "candidate"], ["candidate", "votes"], ("first", "second")
+    whole = ordering.Groups(("station",), rows).top_two(*wanted)
+    assert sorted(short.top_two(*wanted).collect(), key=str) == sorted(whole.collect(), key=str)
+    assert ahead.count() <= most
