@@ -146,3 +146,14 @@ def test_a_shortlist_has_the_leaders_and_sizes_of_all_rows(spark, configure, bat
     whole = ordering.Groups(("station",), rows).top_two(*wanted)
     assert sorted(short.top_two(*wanted).collect(), key=str) == sorted(whole.collect(), key=str)
     assert ahead.count() <= most
+
+
+def test_a_recount_of_many_candidates_does_not_fill_the_sieve(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 1)
+    sizes, absent = [], merging.absent_from
+    monkeypatch.setattr(merging, "absent_from", lambda *s: sizes.append(s[0].count()) or absent(*s))
+    stored = spark.range(5_000).selectExpr("id DIV 500 AS station", "id AS k", "'old' AS v")
+    batch = stored.where("k < 499").withColumn("v", F.lit("new"))
+    counts = merging.upsert(stored, batch, ["station", "k"], ["station"]).groupBy("v").count()
+    assert dict(counts.collect()) == {"old": 4_501, "new": 499}
+    assert sizes == [500]
