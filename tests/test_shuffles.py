@@ -157,3 +157,17 @@ def test_a_recount_of_many_candidates_does_not_fill_the_sieve(spark, monkeypatch
     counts = merging.upsert(stored, batch, ["station", "k"], ["station"]).groupBy("v").count()
     assert dict(counts.collect()) == {"old": 4_501, "new": 499}
     assert sizes == [500]
+
+
+def test_votes_are_neither_copied_nor_shuffled_to_stations(warehouse, delivery, written, at_scale):
+    release = load.quick_load(warehouse, delivery, [FACT_VOTES])
+    (plan,) = [plan for plan in written.values() if "no_panneau#" in plan]
+    assert not re.search(r"Input .*no_panneau#.*\nArguments: hashpartitioning\(id_brut_miom", plan)
+    assert rows_of(release.read(FACT_VOTES.name), "voix") == [(9,), (11,)]
+
+
+def test_a_contest_too_large_for_a_task_is_split(warehouse, delivery, written, monkeypatch):
+    monkeypatch.setattr(merge, "MOST_TASK_ROWS", 2)
+    release = load.quick_load(warehouse, delivery, [FACT_VOTES])
+    assert any("rangepartitioning(annee" in plan for plan in written.values())
+    assert rows_of(release.read(FACT_VOTES.name), "voix") == [(9,), (11,)]
