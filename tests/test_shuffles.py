@@ -11,7 +11,7 @@ from tallyhouse.plans.marts import queries as marts
 from tallyhouse.session import small_table
 from tallyhouse.sources import files
 from tallyhouse.streaming import jobs
-from tallyhouse.warehouse import load, mart_tables, merge, reports
+from tallyhouse.warehouse import integrity, load, mart_tables, merge, reports
 from tallyhouse.warehouse.model import FACT_VOTES
 from tallyhouse.warehouse.star import StoredStar
 from tests.support import crime, rows_of, turnout, vote, write_delivery, write_source
@@ -171,3 +171,10 @@ def test_a_contest_too_large_for_a_task_is_split(warehouse, delivery, written, m
     release = load.quick_load(warehouse, delivery, [FACT_VOTES])
     assert any("rangepartitioning(annee" in plan for plan in written.values())
     assert rows_of(release.read(FACT_VOTES.name), "voix") == [(9,), (11,)]
+
+
+def test_fact_keys_are_dealt_out_before_they_are_counted(warehouse, delivery):
+    found = integrity.violations(load.quick_load(warehouse, delivery, [FACT_VOTES]), FACT_VOTES)
+    keys = r"election_id#\d+L, bureau_id#\d+L, candidate_id#\d+L"
+    assert re.search(rf"Exchange\nInput \[3\]: \[{keys}\]", plan_of(found))
+    assert found.collect() == []
