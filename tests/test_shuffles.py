@@ -178,3 +178,8 @@ def test_fact_keys_are_dealt_out_before_they_are_counted(warehouse, delivery):
     keys = r"election_id#\d+L, bureau_id#\d+L, candidate_id#\d+L"
     assert re.search(rf"Exchange\nInput \[3\]: \[{keys}\]", plan_of(found))
     assert found.collect() == []
+
+
+def test_tables_are_stored_with_zstandard(warehouse, delivery):
+    stored = load.quick_load(warehouse, delivery, [FACT_VOTES]).read(FACT_VOTES.name)
+    assert {name.split(".")[-2] for name in stored.inputFiles()} == {"zstd"}
