@@ -183,3 +183,12 @@ def test_fact_keys_are_dealt_out_before_they_are_counted(warehouse, delivery):
 def test_tables_are_stored_with_zstandard(warehouse, delivery):
     stored = load.quick_load(warehouse, delivery, [FACT_VOTES]).read(FACT_VOTES.name)
     assert {name.split(".")[-2] for name in stored.inputFiles()} == {"zstd"}
+
+
+def test_feature_rows_meet_both_contexts_in_one_shuffle(warehouse, delivery, written, configure):
+    load.quick_load(warehouse, delivery)
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    release = mart_tables.build_marts(warehouse)
+    assert shuffles_of("inscrits", *(plan for plan in written.values() if "delinq_" in plan)) == 1
+    last = (release.read(mart.name) for mart in (mart_tables.FEATURES_CRIME, mart_tables.FINAL))
+    assert [(len(rows.columns), rows.count()) for rows in last] == [(32, 1), (35, 1)]
