@@ -192,3 +192,11 @@ def test_feature_rows_meet_both_contexts_in_one_shuffle(warehouse, delivery, wri
     assert shuffles_of("inscrits", *(plan for plan in written.values() if "delinq_" in plan)) == 1
     last = (release.read(mart.name) for mart in (mart_tables.FEATURES_CRIME, mart_tables.FINAL))
     assert [(len(rows.columns), rows.count()) for rows in last] == [(32, 1), (35, 1)]
+
+
+def test_facts_get_their_natural_keys_without_sorting(warehouse, delivery, monkeypatch):
+    star = StoredStar(load.quick_load(warehouse, delivery, [FACT_VOTES]))
+    monkeypatch.setattr(merge, "MANY_MEMBERS", 0)
+    rows = star.with_natural_keys(FACT_VOTES)
+    assert len(re.findall(r"\) ShuffledHashJoin", plan_of(rows))) == 2
+    assert rows_of(rows, "candidate_nk", "voix") == [("a||||||", 11), ("b||||||", 9)]
