@@ -168,6 +168,7 @@ def test_votes_are_neither_copied_nor_shuffled_to_stations(warehouse, delivery,
 
 def test_a_contest_too_large_for_a_task_is_split(warehouse, delivery, written, monkeypatch):
     monkeypatch.setattr(merge, "MOST_TASK_ROWS", 2)
+    monkeypatch.setattr(ordering, "MOST_TASK_ROWS", 2)
     release = load.quick_load(warehouse, delivery, [FACT_VOTES])
     assert any("rangepartitioning(annee" in plan for plan in written.values())
     assert rows_of(release.read(FACT_VOTES.name), "voix") == [(9,), (11,)]
