@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tallyhouse.llm import components, queries, simhash
+from tallyhouse.llm import queries, simhash
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.golay import nearby_codewords
 from tallyhouse.session import small_table
@@ -114,13 +114,13 @@ def test_the_supplied_documents(spark, supplied):
 
 
 def test_links_are_never_broadcast(spark, monkeypatch, capsys):
-    store = components.materialize
+    store = simhash.materialize
 
     def explained(rows):
         rows.explain()
         return store(rows)
 
-    monkeypatch.setattr(components, "materialize", explained)
+    monkeypatch.setattr("tallyhouse.llm.components.materialize", explained)
     found = connected_components(spark.range(3).selectExpr("id", "id + 1 AS next"))
     assert "Broadcast" not in capsys.readouterr().out
     assert rows_of(found) == [(1, 0), (2, 0), (3, 0)]
