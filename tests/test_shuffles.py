@@ -201,3 +201,13 @@ def test_facts_get_their_natural_keys_without_sorting(warehouse, delivery, monke
     rows = star.with_natural_keys(FACT_VOTES)
     assert len(re.findall(r"\) ShuffledHashJoin", plan_of(rows))) == 2
     assert rows_of(rows, "candidate_nk", "voix") == [("a||||||", 11), ("b||||||", 9)]
+
+
+def test_a_stratified_sample_takes_each_labels_first_rows_without_storing_any(spark, written):
+    rows = spark.range(9_000).selectExpr("id", "nullif(int(id < 3000), 1) AS label")
+    sample = splits.stratified_sample(rows, "label", ["id"], 1_000, seed=1)
+    assert not written
+    line = rows.orderBy(F.xxhash64("id", F.lit(1))).collect()
+    for label, quota in ((0, 700), (None, 400)):
+        first = [(row.id,) for row in line if row.label == label][:quota]
+        assert rows_of(sample.where(F.col("label").eqNullSafe(label)), "id") == sorted(first)
