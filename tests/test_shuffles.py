@@ -211,3 +211,25 @@ def test_a_stratified_sample_takes_each_labels_first_rows_without_storing_any(sp
     for label, quota in ((0, 700), (None, 400)):
         first = [(row.id,) for row in line if row.label == label][:quota]
         assert rows_of(sample.where(F.col("label").eqNullSafe(label)), "id") == sorted(first)
+
+
+@pytest.mark.parametrize("limit, shuffled", [(0, 100), (1, 10), (5, 10), (50, 2)])
+def test_only_rows_with_rare_keys_are_shuffled_to_their_table(spark, monkeypatch, limit, shuffled):
+    sizes, lookup = [], joins.lookup
+    monkeypatch.setattr(joins, "COMMON_KEYS", limit)
+    monkeypatch.setattr(joins, "lookup", lambda *s: sizes.append(s[0].count()) or lookup(*s))
+    rows = spark.range(100).selectExpr("id", "nullif(least(id, 10), 3) AS k")
+    table = spark.range(1, 20).selectExpr("id AS k", "-id AS v")
+    found = joins.lookup_common_first(rows, table, ["k"])
+    assert rows_of(found, "id", "k", "v") == rows_of(rows.join(table, "k"), "id", "k", "v")
+    assert sizes == [shuffled]
+
+
+def test_a_load_leaves_the_votes_of_common_candidates_in_place(warehouse, delivery, monkeypatch):
+    moved, lookup = [], joins.lookup
+    monkeypatch.setattr(joins, "COMMON_KEYS", 1)
+    monkeypatch.setattr(merge, "COMMON_KEYS", 1)
+    monkeypatch.setattr(joins, "lookup", lambda *s: moved.append(s[0].count()) or lookup(*s))
+    votes = StoredStar(load.load(warehouse, delivery)).with_natural_keys(FACT_VOTES)
+    assert rows_of(votes, "candidate_nk", "voix") == [("a||||||", 11), ("b||||||", 9)]
+    assert moved == [1]
