@@ -233,3 +233,14 @@ def test_a_load_leaves_the_votes_of_common_candidates_in_place(warehouse, delive
     votes = StoredStar(load.load(warehouse, delivery)).with_natural_keys(FACT_VOTES)
     assert rows_of(votes, "candidate_nk", "voix") == [("a||||||", 11), ("b||||||", 9)]
     assert moved == [1]
+
+
+def test_a_quick_load_reads_crime_once_and_finds_its_units_unsorted(warehouse, tmp_path, written):
+    units = [crime(unite_de_compte=unit, nombre=n) for n, unit in enumerate(["a", "b", None])]
+    sources = write_delivery(tmp_path, turnout=[turnout()], crime=[*units, crime(offence="Vols")])
+    release = load.quick_load(warehouse, sources)
+    assert sum("crime_raw" in plan or "codgeo_2025#" in plan for plan in written.values()) == 1
+    assert not any("SortAggregate" in plan for at, plan in written.items() if "/dim_offence/" in at)
+    found = rows_of(release.read("dim_offence"), "indicateur", "unite_de_compte")
+    assert found == [("Cambriolages de logement", "b"), ("Vols", None)]
+    assert {row.nombre for row in release.read("fact_crime").collect()} == {2, None}
