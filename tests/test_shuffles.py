@@ -244,3 +244,10 @@ def test_a_quick_load_reads_crime_once_and_finds_its_units_unsorted(warehouse, t
     found = rows_of(release.read("dim_offence"), "indicateur", "unite_de_compte")
     assert found == [("Cambriolages de logement", "b"), ("Vols", None)]
     assert {row.nombre for row in release.read("fact_crime").collect()} == {2, None}
+
+
+def test_the_top_two_of_ordinary_groups_take_one_sort_and_no_other_buffer(spark):
+    rows = small_table(spark, [("a", 1), ("a", 3), ("a", 2), (None, 4)], "g string, n int")
+    top = ordering.Groups.of(rows, ["g"]).top_two([F.desc("n")], ["n"], ("first", "second"))
+    assert re.findall(r"\d\) (Sort\w*|\w+Aggregate)", plan_of(top)) == ["Sort"]
+    assert set(map(tuple, top.collect())) == {("a", 3, 3, 2), (None, 1, 4, None)}
