@@ -251,3 +251,13 @@ def test_the_top_two_of_ordinary_groups_take_one_sort_and_no_other_buffer(spark)
     top = ordering.Groups.of(rows, ["g"]).top_two([F.desc("n")], ["n"], ("first", "second"))
     assert re.findall(r"\d\) (Sort\w*|\w+Aggregate)", plan_of(top)) == ["Sort"]
     assert set(map(tuple, top.collect())) == {("a", 3, 3, 2), (None, 1, 4, None)}
+
+
+def test_ranking_tasks_do_not_also_join_the_turnout(
+    spark, delivery, tmp_path, at_scale, monkeypatch
+):
+    monkeypatch.setattr(ordering, "task_count", lambda *_: 20)
+    features = marts.mart_features(spark, str(tmp_path))
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(features))
+    assert any("nb_candidates#" in columns and "inscrits#" not in columns for columns in moved)
+    assert rows_of(features, "nb_candidates") == [(2,)]
