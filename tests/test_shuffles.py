@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import joins, merging, ordering, splits
+from tallyhouse.operators import correlation, joins, merging, ordering, splits
 from tallyhouse.plans.marts import queries as marts
 from tallyhouse.session import small_table
 from tallyhouse.sources import files
@@ -261,3 +261,39 @@ def test_ranking_tasks_do_not_also_join_the_turnout(
     moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(features))
     assert any("nb_candidates#" in columns and "inscrits#" not in columns for columns in moved)
     assert rows_of(features, "nb_candidates") == [(2,)]
+
+
+def test_ranks_are_looked_up_unsorted_in_tasks_of_bounded_size(
+    spark, at_scale, written, monkeypatch
+):
+    monkeypatch.setattr(joins, "COMMON_KEYS", 10)
+    monkeypatch.setattr(ordering, "MOST_TASK_ROWS", 100)
+    rows = spark.range(2_600).selectExpr("id / 7 AS own", "id DIV 4 AS a", "-(id DIV 4) / 3 AS b")
+    ranks = correlation.average_ranks(rows, rows.columns, shared=["a", "b"])
+    lookups = "\n".join(plan for plan in [*written.values(), plan_of(ranks)] if "_their_" in plan)
+    assert "SortMergeJoin" not in lookups
+    # There are 2,600 rows, and 1,300 values in their 650 combinations.
+    assert set(re.findall(r"hashpartitioning\(.*, (\d+)\), [A-Z]", lookups)) == {"26", "13"}
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", lookups)
+    assert not any("_combination#" in columns and "_column#" in columns for columns in moved)
+    tied = [n // 4 * 4 + 2.5 for n in range(2_600)]
+    assert rows_of(ranks) == [(n + 1, rank, 2_601 - rank) for n, rank in enumerate(tied)]
+
+
+def test_a_counted_lookup_puts_no_common_key_into_one_task(spark, monkeypatch):
+    monkeypatch.setattr(joins, "COMMON_KEYS", 10)
+    rows = spark.range(0, 2_000, 1, 20).selectExpr("id", "least(id, 500) AS k")
+    table = rows.groupBy("k").count().withColumn("v", -F.col("k"))
+    found = joins.lookup_counted(rows, table, ["k"], tasks=10)
+    assert rows_of(found) == [(n, min(n, 500), -min(n, 500)) for n in range(2_000)]
+    assert max(size for _, size in found.groupBy(F.spark_partition_id()).count().collect()) <= 100
+
+
+@pytest.mark.parametrize("limit", [0, 2, 50])
+def test_a_counted_lookup_tells_keys_of_equal_hash_apart(spark, monkeypatch, limit):
+    monkeypatch.setattr(joins, "COMMON_KEYS", limit)
+    monkeypatch.setattr(F, "xxhash64", lambda key: F.col(key) % 2)
+    rows = spark.range(100).selectExpr("id", "nullif(least(id, 10), 3) AS k")
+    table = rows.where("id > 0").groupBy("k").count().withColumn("v", -F.col("k"))
+    found = joins.lookup_counted(rows, table, ["k"], tasks=3)
+    assert rows_of(found) == rows_of(rows.join(table, "k"), "id", "k", "v")
